@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import is_blank, is_padded
+from strata.operators.history import previous_value
+from strata.operators.ordering import SortKey
 
 
 def _any(preds: Sequence[Column]) -> Column:
@@ -110,13 +112,10 @@ def check_domain(df: DataFrame, col: str, allowed: Sequence[str]) -> DataFrame:
 
 
 def check_overlap(
-    df: DataFrame, key: str, start: str, end: str, order_cols: Sequence, prev_name: str = "prev_end_dt"
+    df: DataFrame, key: str, start: str, end: str, order: Sequence[SortKey], prev_name: str = "prev_end_dt"
 ) -> DataFrame:
     """Versions starting on or before the preceding version's non-NULL end."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(key).orderBy(*order_cols)
-    with_prev = df.withColumn(prev_name, F.lag(F.col(end)).over(w))
+    with_prev = df.withColumn(prev_name, previous_value([key], end, order))
     return with_prev.where(F.col(prev_name).isNotNull() & (F.col(start) <= F.col(prev_name)))
 
 
