@@ -108,7 +108,7 @@ def parse_int_date(c: ColumnOrName, strict: bool = True) -> Column:
     """
     col = _c(c)
     text = col.cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, F.lit("yyyyMMdd"))
+    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
     unusable = col.isNull() | (col == 0) | (F.length(text) != 8)
     return F.when(unusable, F.lit(None).cast("date")).otherwise(parsed)
 
