@@ -3,8 +3,7 @@
 One pass per table computes the row count, exact NULL counts and a
 HyperLogLog sketch estimate of distinct values for every column (DataSketches
 HLL with 2^14 buckets: relative standard error about 0.8%, so a 5% error is
-beyond six standard errors).  Columns
-whose estimate is small are then counted exactly in a second pass over just
+beyond six standard errors).  Columns whose estimate is small are then counted exactly in a second pass over just
 those columns, whose distinct values are few by construction, so a small
 count is never an estimate.  Only one row of statistics per table and one
 number per small column reach the driver.
@@ -20,15 +19,29 @@ from strata.operators.quality import stacked_values
 PROFILE_DDL = "table_name string, column_name string, n_rows bigint, n_nulls bigint, approx_distinct double"
 
 
+def _sketch_input(name: str, data_type: str):
+    """A value the sketch accepts that is equal exactly when the column values are."""
+    c = F.col(name)
+    if data_type == "date":
+        return F.unix_date(c)
+    if data_type.startswith("timestamp"):
+        return F.unix_micros(c.cast("timestamp"))
+    if data_type in ("int", "bigint", "string", "binary"):
+        return c
+    return c.cast("string")
+
+
 def column_profile(
     df: DataFrame, table_name: str, lg_buckets: int = 14, exact_below: int = 1000
 ) -> list[tuple[str, str, int, int, float]]:
     """Profile rows ``(table, column, n_rows, n_nulls, approx_distinct)`` of one table."""
     cols = df.columns
+    types = dict(df.dtypes)
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(cols):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"_z{i}"))
-        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_buckets)).alias(f"_d{i}"))
+        sketch = F.hll_sketch_agg(_sketch_input(c, types[c]), lg_buckets)
+        aggs.append(F.hll_sketch_estimate(sketch).alias(f"_d{i}"))
     stats = df.agg(*aggs).first()
     estimates = {c: float(stats[f"_d{i}"]) for i, c in enumerate(cols)}
     small = [c for c in cols if estimates[c] < exact_below]
