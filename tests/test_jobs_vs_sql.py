@@ -1,0 +1,97 @@
+"""Every job with reference SQL gives the same rows as DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import data_dir, duck_rows, same_rows
+from strata import jobs
+from strata.plans import checks, gold, gold_checks, profiling, refresh, reports, silver
+
+CASES = [
+    (jobs.silver_customers, silver.SILVER_CUSTOMERS_SQL),
+    (jobs.silver_products, silver.SILVER_PRODUCTS_SQL),
+    (jobs.silver_sales, silver.SILVER_SALES_SQL),
+    (jobs.silver_demographics, silver.SILVER_DEMOGRAPHICS_SQL),
+    (jobs.silver_locations, silver.SILVER_LOCATIONS_SQL),
+    (jobs.silver_categories, silver.SILVER_CATEGORIES_SQL),
+    (jobs.load_silver, silver.LOAD_SILVER_SQL),
+    (jobs.dim_customers, gold.DIM_CUSTOMERS_SQL),
+    (jobs.dim_products, gold.DIM_PRODUCTS_SQL),
+    (jobs.fact_sales, gold.FACT_SALES_SQL),
+    (jobs.build_gold, gold.BUILD_GOLD_SQL),
+    (jobs.sales_star_join, gold.SALES_STAR_JOIN_SQL),
+    (jobs.key_checks, checks.KEY_CHECKS_SQL),
+    (jobs.padding_checks, checks.PADDING_CHECKS_SQL),
+    (jobs.domain_checks, checks.DOMAIN_CHECKS_SQL),
+    (jobs.category_blank_check, checks.CATEGORY_BLANK_CHECK_SQL),
+    (jobs.customer_date_check, checks.CUSTOMER_DATE_CHECK_SQL),
+    (jobs.product_date_check, checks.PRODUCT_DATE_CHECK_SQL),
+    (jobs.product_history_overlap, checks.PRODUCT_HISTORY_OVERLAP_SQL),
+    (jobs.product_category_orphans, checks.PRODUCT_CATEGORY_ORPHANS_SQL),
+    (jobs.sales_date_check, checks.SALES_DATE_CHECK_SQL),
+    (jobs.sales_measure_check, checks.SALES_MEASURE_CHECK_SQL),
+    (jobs.sales_orphan_products, checks.SALES_ORPHAN_PRODUCTS_SQL),
+    (jobs.sales_orphan_customers, checks.SALES_ORPHAN_CUSTOMERS_SQL),
+    (jobs.demographics_birthdate_check, checks.DEMOGRAPHICS_BIRTHDATE_CHECK_SQL),
+    (jobs.demographics_orphans, checks.DEMOGRAPHICS_ORPHANS_SQL),
+    (jobs.location_orphans, checks.LOCATION_ORPHANS_SQL),
+    (jobs.orphan_counts, checks.ORPHAN_COUNTS_SQL),
+    (jobs.silver_checks_summary, checks.SILVER_CHECKS_SUMMARY_SQL),
+    (jobs.customer_fanout_check, gold_checks.CUSTOMER_FANOUT_CHECK_SQL),
+    (jobs.gender_resolution_preview, gold_checks.GENDER_RESOLUTION_PREVIEW_SQL),
+    (jobs.fact_missing_customers, gold_checks.FACT_MISSING_CUSTOMERS_SQL),
+    (jobs.gold_checks_summary, gold_checks.GOLD_CHECKS_SUMMARY_SQL),
+    (jobs.sales_by_category_month, reports.SALES_BY_CATEGORY_MONTH_SQL),
+    (jobs.sales_by_country_year, reports.SALES_BY_COUNTRY_YEAR_SQL),
+    (jobs.top_customers_by_sales, reports.TOP_CUSTOMERS_BY_SALES_SQL),
+    (jobs.bronze_key_profile, profiling.BRONZE_KEY_PROFILE_SQL),
+    (jobs.bronze_padding_profile, profiling.BRONZE_PADDING_PROFILE_SQL),
+    (jobs.customer_version_ranks, profiling.CUSTOMER_VERSION_RANKS_SQL),
+    (jobs.product_cost_check, profiling.PRODUCT_COST_CHECK_SQL),
+    (jobs.product_date_profile, profiling.PRODUCT_DATE_PROFILE_SQL),
+    (jobs.product_end_date_preview, profiling.PRODUCT_END_DATE_PREVIEW_SQL),
+    (jobs.sales_not_in_silver, profiling.SALES_NOT_IN_SILVER_SQL),
+    (jobs.raw_order_date_profile, profiling.RAW_ORDER_DATE_PROFILE_SQL),
+    (jobs.raw_date_order_check, profiling.RAW_DATE_ORDER_CHECK_SQL),
+    (jobs.measure_profile, profiling.MEASURE_PROFILE_SQL),
+    (jobs.sales_repair_preview, profiling.SALES_REPAIR_PREVIEW_SQL),
+    (jobs.demographics_not_in_customers, profiling.DEMOGRAPHICS_NOT_IN_CUSTOMERS_SQL),
+    (jobs.locations_not_in_customers, profiling.LOCATIONS_NOT_IN_CUSTOMERS_SQL),
+    (jobs.birthdate_range, profiling.BIRTHDATE_RANGE_SQL),
+    (jobs.distinct_code_profile, profiling.DISTINCT_CODE_PROFILE_SQL),
+    (jobs.gender_mapping_preview, profiling.GENDER_MAPPING_PREVIEW_SQL),
+    (jobs.country_mapping_preview, profiling.COUNTRY_MAPPING_PREVIEW_SQL),
+    (jobs.warehouse_refresh, refresh.WAREHOUSE_REFRESH_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_job_matches_reference_sql(spark, scale, job, sql):
+    tables = data_dir(scale)
+    assert same_rows(job(spark, tables), duck_rows(tables, sql))
+
+
+def test_silver_summary_reports_all_checks(spark):
+    summary = jobs.silver_checks_summary(spark, data_dir("sf0.001")).collect()
+    assert sorted(r["check_id"] for r in summary) == sorted(f"Q{i}" for i in range(1, 35))
+
+
+def test_bronze_profile_summary_covers_all_probes(spark):
+    summary = jobs.bronze_profile_summary(spark, data_dir("sf0.001")).collect()
+    assert sorted(r["probe_id"] for r in summary) == sorted(f"B{i}" for i in range(1, 36))
+
+
+def test_column_profile_is_close_and_exact_when_small(spark):
+    tables = data_dir("sf0.01")
+    got = {(r[0], r[1]): r for r in jobs.approx_column_profile(spark, tables).collect()}
+    for (table, column), row in got.items():
+        exact = duck_rows(
+            tables, f"SELECT count(*), count(*) - count({column}), count(DISTINCT {column}) FROM {table}"
+        )[0]
+        assert (row["n_rows"], row["n_nulls"]) == (exact[0], exact[1])
+        if exact[2] < 100:
+            assert row["approx_distinct"] == exact[2]
+        else:
+            assert abs(row["approx_distinct"] - exact[2]) <= 0.05 * exact[2]
