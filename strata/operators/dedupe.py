@@ -1,4 +1,4 @@
-"""Deduplication: the first row per key, and ranks within a key.
+"""Deduplication: the first row per key.
 
 ``keep_first`` is written as an aggregate (``min`` over a struct whose order is
 the requested one) rather than a window: Spark pre-aggregates it on the map
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.ordering import SortKey
@@ -36,8 +36,3 @@ def keep_first(df: DataFrame, key_cols: Sequence[str], order: Sequence[SortKey])
     by_name = {c: F.col(f"_best._row.{c}") for c in payload}
     return picked.select(*[F.col(c) if c in key_cols else by_name[c].alias(c) for c in df.columns])
 
-
-def rank_within(df: DataFrame, key_cols: Sequence[str], order: Sequence[SortKey], name: str) -> DataFrame:
-    """Add ``name``: the 1-based position of each row among rows of its key."""
-    w = Window.partitionBy(*key_cols).orderBy(*[k.sort_column() for k in order])
-    return df.withColumn(name, F.row_number().over(w).cast("bigint"))

@@ -1,37 +1,38 @@
-"""Versioned entities (type-2 history): validity windows and neighbour checks."""
+"""Versioned entities (type-2 history): validity windows and neighbour values.
+
+Neighbours are found by position in a parallel global numbering (see
+``numbering.with_neighbour``) rather than by a window per entity key, so one
+entity with a very long history, or a NULL key shared by many rows, never
+lands whole in one task.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.numbering import with_neighbour
 from strata.operators.ordering import SortKey
 
 
-def _window(key_cols: Sequence[Column | str], order: Sequence[SortKey]):
-    return Window.partitionBy(*key_cols).orderBy(*[k.sort_column() for k in order])
-
-
-def next_start_minus_one(key_cols: Sequence[Column | str], start: str, order: Sequence[SortKey]) -> Column:
-    """End date of a version: the next version's start minus one day.
+def validity_windows(
+    df: DataFrame, key_cols: Sequence[str], start: str, order: Sequence[SortKey], end: str
+) -> DataFrame:
+    """Set ``end`` to the next version's start minus one day (the source end is discarded).
 
     NULL for the last version of a key, or when the next start is NULL.
     """
-    return F.date_sub(F.lead(F.col(start)).over(_window(key_cols, order)), 1)
+    with_next = with_neighbour(df, key_cols, order, {start: "_next_start"}, 1)
+    return with_next.withColumn(end, F.date_sub(F.col("_next_start"), 1)).drop("_next_start")
 
 
-def validity_windows(
-    df: DataFrame, key_cols: Sequence[Column | str], start: str, order: Sequence[SortKey], end: str
+def previous_value(
+    df: DataFrame, key_cols: Sequence[str], order: Sequence[SortKey], value: str, name: str
 ) -> DataFrame:
-    """Replace ``end`` by the rebuilt end date (the source end date is discarded)."""
-    return df.withColumn(end, next_start_minus_one(key_cols, start, order))
-
-
-def previous_value(key_cols: Sequence[Column | str], value: str, order: Sequence[SortKey]) -> Column:
-    """The value of the preceding row of the same key (NULL for the first)."""
-    return F.lag(F.col(value)).over(_window(key_cols, order))
+    """Add ``name``: ``value`` of the preceding row of the same key (NULL for the first)."""
+    return with_neighbour(df, key_cols, order, {value: name}, -1)
 
 
 def current_rows(df: DataFrame, end: str) -> DataFrame:

@@ -68,3 +68,70 @@ def number_rows(
     base = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), pid + 1)
     numbered = laid_out.select((base + local + 1).alias(name), *[F.col(c) for c in df.columns])
     return Numbered(numbered, running)
+
+
+def _total_order(df: DataFrame, key_cols: Sequence[str], order: Sequence[SortKey]) -> list[SortKey]:
+    """Keys (ascending, NULLs last), then ``order``, then every other column: a total order."""
+    used = set(key_cols) | {k.name for k in order}
+    rest = [SortKey(c) for c in df.columns if c not in used]
+    return [SortKey(k) for k in key_cols] + list(order) + rest
+
+
+def _same_key(key_cols: Sequence[str], prefix: str):
+    cond = None
+    for i, k in enumerate(key_cols):
+        c = F.col(k).eqNullSafe(F.col(f"{prefix}{i}"))
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def with_neighbour(
+    df: DataFrame,
+    key_cols: Sequence[str],
+    order: Sequence[SortKey],
+    values: dict[str, str],
+    offset: int,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add columns holding values of the row ``offset`` places away within the same key.
+
+    ``values`` maps a source column to the new column's name; ``offset`` 1 is
+    the next row (``lead``), -1 the previous one (``lag``).  NULL keys form one
+    group, as in ``PARTITION BY``.  Instead of a window per key (one task per
+    key), rows are numbered in parallel and joined to their neighbour on the
+    unique position, so a key holding most rows is spread over all tasks.
+    """
+    numbered = number_rows(df, _total_order(df, key_cols, order), "_pos", partitions).df
+    other = numbered.select(
+        (F.col("_pos") - offset).alias("_pos"),
+        *[F.col(k).alias(f"_nk{i}") for i, k in enumerate(key_cols)],
+        *[F.col(src).alias(f"_nv{j}") for j, src in enumerate(values)],
+    )
+    joined = numbered.join(other, "_pos", "left")
+    same = _same_key(key_cols, "_nk")
+    added = [F.when(same, F.col(f"_nv{j}")).alias(name) for j, name in enumerate(values.values())]
+    return joined.select(*[F.col(c) for c in df.columns], *added)
+
+
+def rank_by_position(
+    df: DataFrame, key_cols: Sequence[str], order: Sequence[SortKey], name: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``name``: 1-based rank of each row within its key, in ``order``.
+
+    rank = position - first position of the key + 1.  The first position is
+    taken per (partition, key) and then per key, tables with at most one row
+    per partition a key spans, and joined back on (partition, key), so no key
+    is ever gathered into one task.
+    """
+    numbered = number_rows(df, _total_order(df, key_cols, order), "_pos", partitions).df
+    rows = numbered.withColumn("_pid", F.spark_partition_id())
+    local = rows.groupBy("_pid", *key_cols).agg(F.min("_pos").alias("_local_first"))
+    renamed = local.select(*[F.col(k).alias(f"_gk{i}") for i, k in enumerate(key_cols)], "_local_first")
+    first = renamed.groupBy(*[f"_gk{i}" for i in range(len(key_cols))]).agg(F.min("_local_first").alias("_first"))
+    per_part = local.join(first, _same_key(key_cols, "_gk"), "inner").select(
+        F.col("_pid").alias("_tp"), *[F.col(k).alias(f"_tk{i}") for i, k in enumerate(key_cols)], "_first"
+    )
+    cond = (F.col("_pid") == F.col("_tp")) & _same_key(key_cols, "_tk")
+    joined = rows.join(per_part, cond, "inner")
+    rank = (F.col("_pos") - F.col("_first") + 1).cast("bigint").alias(name)
+    return joined.select(*[F.col(c) for c in df.columns], rank)

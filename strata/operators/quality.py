@@ -115,7 +115,7 @@ def check_overlap(
     df: DataFrame, key: str, start: str, end: str, order: Sequence[SortKey], prev_name: str = "prev_end_dt"
 ) -> DataFrame:
     """Versions starting on or before the preceding version's non-NULL end."""
-    with_prev = df.withColumn(prev_name, previous_value([key], end, order))
+    with_prev = previous_value(df, [key], order, end, prev_name)
     return with_prev.where(F.col(prev_name).isNotNull() & (F.col(start) <= F.col(prev_name)))
 
 

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from strata.operators.dedupe import keep_first, rank_within
+from strata.operators.dedupe import keep_first
 from strata.operators.history import validity_windows
 from strata.operators.joins import not_in, orphans
-from strata.operators.numbering import number_rows
+from strata.operators.numbering import number_rows, rank_by_position, with_neighbour
 from strata.operators.ordering import asc, desc_nulls_first, keys
 
 D = dt.date
@@ -22,14 +22,14 @@ def test_keep_first_prefers_undated_and_drops_null_keys(spark):
     df = spark.createDataFrame(rows, "id bigint, v string, d date")
     out = keep_first(df, ["id"], [desc_nulls_first("d"), asc("v")])
     assert sorted(tuple(r) for r in out.collect()) == [(1, "c", None), (2, "e", D(2020, 1, 1))]
-    ranked = rank_within(df.where("id is not null"), ["id"], [desc_nulls_first("d"), asc("v")], "rn")
+    ranked = rank_by_position(df.where("id is not null"), ["id"], [desc_nulls_first("d"), asc("v")], "rn")
     assert [r["v"] for r in ranked.where("id = 1").orderBy("rn").collect()] == ["c", "b", "a"]
 
 
 def test_validity_windows(spark):
     rows = [("K", D(2019, 3, 1), 1), ("K", D(2020, 3, 1), 2), ("L", D(2020, 1, 1), 3), ("L", None, 4)]
     df = spark.createDataFrame(rows, "k string, s date, id bigint")
-    out = validity_windows(df, [F.col("k")], "s", [asc("s"), asc("id")], "e")
+    out = validity_windows(df, ["k"], "s", [asc("s"), asc("id")], "e")
     got = {r["id"]: r["e"] for r in out.collect()}
     assert got == {1: D(2020, 2, 29), 2: None, 3: None, 4: None}
 
@@ -71,3 +71,22 @@ def test_not_in_follows_sql_null_rules(spark):
     assert not_in(child, "k", with_null, "k").count() == 0
     assert [r[0] for r in not_in(child, "k", plain, "k").collect()] == [2]
     assert not_in(child, "k", empty, "k").count() == 3
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 9])
+def test_position_neighbours_and_ranks_match_windows(spark, partitions):
+    # One hot key holding most rows, a NULL key group, and exact repeats.
+    rows = [(0 if i % 3 else (None if i % 7 == 0 else i % 5), i % 17, f"v{i % 4}") for i in range(400)]
+    rows += rows[:25]
+    df = spark.createDataFrame(rows, "k int, s int, v string")
+    order = [asc("s"), asc("v")]
+    w = Window.partitionBy("k").orderBy(*[o.sort_column() for o in order])
+    cases = [
+        (with_neighbour(df, ["k"], order, {"s": "x"}, 1, partitions), F.lead("s").over(w)),
+        (with_neighbour(df, ["k"], order, {"v": "x"}, -1, partitions), F.lag("v").over(w)),
+        (rank_by_position(df, ["k"], order, "x", partitions), F.row_number().over(w).cast("bigint")),
+    ]
+    for got, window_value in cases:
+        expected = df.select("k", "s", "v", window_value.alias("x"))
+        got = got.select("k", "s", "v", "x")
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
