@@ -104,13 +104,23 @@ def parse_int_date(c: ColumnOrName, strict: bool = True) -> Column:
 
     NULL when the value is NULL, 0, or its decimal text is not 8 characters.
     An 8-character value that is no real date fails the query when ``strict``
-    (ANSI ``to_date``), and gives NULL otherwise.
+    (ANSI ``make_date``/``to_date``), and gives NULL otherwise.  Positive values
+    are split arithmetically (no string formatting or pattern parsing per row);
+    a negative 8-character value can be no date and goes through ``to_date``.
     """
     col = _c(c)
-    text = col.cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    unusable = col.isNull() | (col == 0) | (F.length(text) != 8)
-    return F.when(unusable, F.lit(None).cast("date")).otherwise(parsed)
+    eight_chars = col.between(10_000_000, 99_999_999) | col.between(-9_999_999, -1_000_000)
+    if not strict:
+        parsed = F.try_to_date(col.cast("string"), "yyyyMMdd")
+        return F.when(eight_chars, parsed).otherwise(F.lit(None).cast("date"))
+    year = F.call_function("div", col, F.lit(10_000)).cast("int")
+    month = (F.call_function("div", col, F.lit(100)) % 100).cast("int")
+    day = (col % 100).cast("int")
+    return (
+        F.when(~eight_chars | col.isNull(), F.lit(None).cast("date"))
+        .when(col > 0, F.make_date(year, month, day))
+        .otherwise(F.to_date(col.cast("string"), "yyyyMMdd"))
+    )
 
 
 def null_after(c: ColumnOrName, as_of: Column) -> Column:

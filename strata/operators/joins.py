@@ -47,6 +47,65 @@ def left_lookup(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str)
     return joined.drop("_lookup_key")
 
 
+def hot_keys(df: DataFrame, key: str, share: float) -> list:
+    """Keys holding more than ``share`` of the rows of ``df`` (at most ``1 / share`` keys).
+
+    One partial-aggregating count per key; only the few keys above the bar
+    reach the driver.
+    """
+    total = df.count()
+    if total == 0:
+        return []
+    bar = max(1, int(total * share))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[key] for r in counts.where(F.col("_n") > bar).select(key).collect()]
+
+
+def salted_left_lookup(
+    df: DataFrame, lookup: DataFrame, left_key: str, right_key: str, hot: list, buckets: int
+) -> DataFrame:
+    """``left_lookup`` that spreads each hot key over ``buckets`` tasks.
+
+    Rows of a hot key get a salt from a hash of the whole row; the lookup rows
+    of hot keys are repeated once per salt (``len(hot) * buckets`` extra rows,
+    bounded because hot keys are few); every other key keeps salt 0.
+    """
+    if not hot:
+        return left_lookup(df, lookup, left_key, right_key)
+    is_hot_left = F.col(left_key).isin(hot)
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    salted = df.withColumn("_salt", F.when(is_hot_left, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
+    spread = F.when(F.col(right_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    repeated = lookup.withColumn("_lookup_salt", F.explode(spread.cast("array<bigint>"))).withColumnRenamed(
+        right_key, "_lookup_key"
+    )
+    cond = (salted[left_key] == repeated["_lookup_key"]) & (salted["_salt"] == repeated["_lookup_salt"])
+    return salted.join(repeated, cond, "left").drop("_salt", "_lookup_key", "_lookup_salt")
+
+
+def lookup_join(
+    df: DataFrame,
+    lookup: DataFrame,
+    left_key: str,
+    right_key: str,
+    lookup_rows: int,
+    row_bytes: int = LOOKUP_ROW_BYTES,
+    hot_share: float | None = None,
+) -> DataFrame:
+    """Left lookup of a large table into a dimension of known size.
+
+    Broadcast when the dimension provably fits the broadcast limit; otherwise
+    a shuffle join in which keys holding more than ``hot_share`` of the rows
+    (default: more than half a task's fair share) are salted across tasks.
+    """
+    limit = broadcast_limit_bytes(df)
+    if limit > 0 and lookup_rows * row_bytes <= limit:
+        return left_lookup(df, F.broadcast(lookup), left_key, right_key)
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = hot_share if hot_share is not None else 0.5 / buckets
+    return salted_left_lookup(df, lookup, left_key, right_key, hot_keys(df, left_key, share), buckets)
+
+
 def enrich(master: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
     """Chain left joins ``(lookup, master_col, lookup_col)`` in the given order."""
     out = master

@@ -4,7 +4,8 @@ Dimensions are numbered with gap-free surrogate keys in a global order
 (``number_rows``: range partitioning plus per-partition offsets, never a
 single-task window).  Numbering checkpoints each dimension, so the fact joins a
 fixed, already-counted table: the dimension side is broadcast when its exact
-row count is small, and shuffled otherwise.
+row count is small; otherwise the join shuffles with hot keys (the house
+account, best-selling products) salted across tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import prefer_source
 from strata.operators.history import current_rows
-from strata.operators.joins import broadcast_if_small, enrich, left_lookup
+from strata.operators.joins import enrich, left_lookup, lookup_join
 from strata.operators.numbering import Numbered, number_rows
 from strata.operators.ordering import keys
 from strata.plans.silver import SILVER_CTES
@@ -99,14 +100,10 @@ def sales_fact(silver_sales: DataFrame, dim_products: Numbered, dim_customers: N
     the line; a NULL or unknown key gives a NULL surrogate key.  The current
     product version is used whatever the order date.
     """
-    products = broadcast_if_small(
-        dim_products.df.select(F.col("product_number").alias("_pn"), "product_key"), dim_products.count
-    )
-    customers = broadcast_if_small(
-        dim_customers.df.select(F.col("customer_id").alias("_cid"), "customer_key"), dim_customers.count
-    )
-    with_products = left_lookup(silver_sales, products, "sls_prd_key", "_pn")
-    with_both = left_lookup(with_products, customers, "sls_cust_id", "_cid")
+    products = dim_products.df.select(F.col("product_number").alias("_pn"), "product_key")
+    customers = dim_customers.df.select(F.col("customer_id").alias("_cid"), "customer_key")
+    with_products = lookup_join(silver_sales, products, "sls_prd_key", "_pn", dim_products.count)
+    with_both = lookup_join(with_products, customers, "sls_cust_id", "_cid", dim_customers.count)
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -149,20 +146,12 @@ def star_join(fact: DataFrame, dim_products: Numbered, dim_customers: Numbered)
     Joined on the surrogate keys (unique), so fact rows are not multiplied, and
     each key column appears once.
     """
-    products = broadcast_if_small(
-        dim_products.df.select(
-            F.col("product_key").alias("_pk"), "product_number", "product_name", "category", "subcategory"
-        ),
-        dim_products.count,
-        row_bytes=256,
-    )
-    customers = broadcast_if_small(
-        dim_customers.df.select(F.col("customer_key").alias("_ck"), "customer_number", "country", "gender"),
-        dim_customers.count,
-        row_bytes=160,
+    products = dim_products.df.select(
+        F.col("product_key").alias("_pk"), "product_number", "product_name", "category", "subcategory"
     )
-    out = left_lookup(fact, products, "product_key", "_pk")
-    out = left_lookup(out, customers, "customer_key", "_ck")
+    customers = dim_customers.df.select(F.col("customer_key").alias("_ck"), "customer_number", "country", "gender")
+    out = lookup_join(fact, products, "product_key", "_pk", dim_products.count, row_bytes=256)
+    out = lookup_join(out, customers, "customer_key", "_ck", dim_customers.count, row_bytes=160)
     return out.select(
         "order_number",
         "product_key",

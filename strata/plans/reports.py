@@ -1,7 +1,8 @@
 """Sales reports over the gold star schema.
 
 Each report joins the fact to one dimension on its surrogate key (broadcast
-only when the dimension's exact row count is small) and aggregates with
+only when the dimension's exact row count is small, hot keys salted
+otherwise) and aggregates with
 map-side partial aggregation, so a hot customer or product is pre-summed in
 every input partition before the shuffle.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.joins import broadcast_if_small, left_lookup
+from strata.operators.joins import lookup_join
 from strata.operators.numbering import Numbered
 from strata.plans.gold import GOLD_CTES
 
@@ -20,10 +21,9 @@ TOP_CUSTOMERS = 100
 
 def sales_by_category_month(fact: DataFrame, dim_products: Numbered) -> DataFrame:
     """Sales, quantity and line count per product category and order month."""
-    categories = broadcast_if_small(
-        dim_products.df.select(F.col("product_key").alias("_pk"), "category"), dim_products.count
-    )
-    joined = left_lookup(fact.select("product_key", "order_date", "sales_amount", "quantity"), categories, "product_key", "_pk")
+    categories = dim_products.df.select(F.col("product_key").alias("_pk"), "category")
+    facts = fact.select("product_key", "order_date", "sales_amount", "quantity")
+    joined = lookup_join(facts, categories, "product_key", "_pk", dim_products.count)
     return joined.groupBy("category", F.trunc("order_date", "month").alias("order_month")).agg(
         F.sum("sales_amount").cast("bigint").alias("total_sales"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
@@ -33,12 +33,9 @@ def sales_by_category_month(fact: DataFrame, dim_products: Numbered) -> DataFram
 
 def sales_by_country_year(fact: DataFrame, dim_customers: Numbered) -> DataFrame:
     """Sales, line count and distinct orders per customer country and order year."""
-    countries = broadcast_if_small(
-        dim_customers.df.select(F.col("customer_key").alias("_ck"), "country"), dim_customers.count
-    )
-    joined = left_lookup(
-        fact.select("customer_key", "order_number", "order_date", "sales_amount"), countries, "customer_key", "_ck"
-    )
+    countries = dim_customers.df.select(F.col("customer_key").alias("_ck"), "country")
+    facts = fact.select("customer_key", "order_number", "order_date", "sales_amount")
+    joined = lookup_join(facts, countries, "customer_key", "_ck", dim_customers.count)
     return joined.groupBy("country", F.year("order_date").alias("order_year")).agg(
         F.sum("sales_amount").cast("bigint").alias("total_sales"),
         F.count(F.lit(1)).alias("n_lines"),

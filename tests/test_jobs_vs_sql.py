@@ -95,3 +95,15 @@ def test_column_profile_is_close_and_exact_when_small(spark):
             assert row["approx_distinct"] == exact[2]
         else:
             assert abs(row["approx_distinct"] - exact[2]) <= 0.05 * exact[2]
+
+
+def test_star_without_broadcast_matches_sql(spark):
+    tables = data_dir("sf0.01")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        star = jobs.sales_star_join(spark, tables)
+        assert "BroadcastHashJoin" not in star._jdf.queryExecution().executedPlan().toString()
+        assert same_rows(star, duck_rows(tables, gold.SALES_STAR_JOIN_SQL))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

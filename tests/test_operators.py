@@ -90,3 +90,24 @@ def test_position_neighbours_and_ranks_match_windows(spark, partitions):
         expected = df.select("k", "s", "v", window_value.alias("x"))
         got = got.select("k", "s", "v", "x")
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_salted_lookup_equals_plain_left_join(spark):
+    from strata.operators.joins import left_lookup, lookup_join
+
+    # One key holding most rows, unknown and NULL keys, and a repeated lookup key.
+    facts = spark.createDataFrame(
+        [(7 if i % 4 else i % 13, i) for i in range(600)] + [(None, -1), (99, -2)], "k int, v int"
+    )
+    dim = spark.createDataFrame([(k, f"d{k}") for k in range(13)] + [(7, "d7-second")], "k int, d string")
+    plain = left_lookup(facts, dim.withColumnRenamed("k", "dk"), "k", "dk")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = lookup_join(facts, dim.withColumnRenamed("k", "dk"), "k", "dk", 14)
+        plan = salted._jdf.queryExecution().executedPlan().toString()
+        rows = salted.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" not in plan
+    assert sorted(map(tuple, rows), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
