@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +54,14 @@ def number_rows(
     ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [k.sort_column() for k in order]
-    laid_out = df.repartitionByRange(n_parts, *sort_cols).sortWithinPartitions(*sort_cols).checkpoint(eager=True)
+    # Range partitioning samples its input in one job and shuffles it in the
+    # next; keeping the input for the length of the checkpoint avoids computing
+    # it twice.  It is released as soon as the layout is written.
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        laid_out = staged.repartitionByRange(n_parts, *sort_cols).sortWithinPartitions(*sort_cols).checkpoint(eager=True)
+    finally:
+        staged.unpersist()
 
     per_part = laid_out.groupBy(F.spark_partition_id().alias("p")).count().collect()
     sizes = {row["p"]: row["count"] for row in per_part}

@@ -52,13 +52,19 @@ def shared_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory);
     when neither is set, uses a folder below ``spark.sql.warehouse.dir`` and
-    registers it as the checkpoint directory so ``checkpoint()`` works.
+    registers it as the checkpoint directory so ``checkpoint()`` works.  Under
+    Spark Connect, where no context is reachable, only the setting is read.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    root = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() if sc else None)
     if not root:
         root = _join(spark.conf.get("spark.sql.warehouse.dir"), "_strata")
-    if sc.getCheckpointDir() is None:
+        if sc is None:
+            spark.conf.set("spark.checkpoint.dir", _join(root, "checkpoints"))
+    if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(_join(root, "checkpoints"))
     return root
 

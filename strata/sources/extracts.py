@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.joins import broadcast_if_small
 from strata.sources.csv_files import DATE_TEXT, INTEGER_TEXT
 from strata.sources.schemas import VARCHAR_LIMIT, column_names, columns
 
@@ -127,10 +128,20 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
     return per_file.where(F.col("_bad") > 0).select("file_name")
 
 
+def valid_file_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed lines of files without any invalid line.
+
+    The rejected files are counted first (one row per file); when they fit the
+    broadcast limit the anti join is a broadcast, otherwise it shuffles and a
+    very large file on the lines side is split by adaptive execution.
+    """
+    rejected = rejected_files(parsed)
+    return parsed.join(broadcast_if_small(rejected, rejected.count(), row_bytes=128), "file_name", "left_anti")
+
+
 def load_extract(lines: DataFrame, kind: ExtractKind) -> DataFrame:
     """Typed rows of every fully valid file of one kind: ``file_name, line_no`` + columns."""
-    parsed = parse_extract(lines, kind)
-    kept = parsed.join(rejected_files(parsed), "file_name", "left_anti")
+    kept = valid_file_lines(parse_extract(lines, kind))
     return kept.select("file_name", "line_no", *[name for name, _ in kind.columns])
 
 
@@ -156,8 +167,7 @@ def load_all_extracts(lines: DataFrame, kinds=EXTRACT_KINDS) -> DataFrame:
     wanted = column_names(STREAM_COLUMNS)
     out = None
     for kind in kinds:
-        parsed = parse_extract(lines, kind)
-        kept = parsed.join(rejected_files(parsed), "file_name", "left_anti")
+        kept = valid_file_lines(parse_extract(lines, kind))
         present = {name for name, _ in kind.columns}
         cols = []
         for c in wanted:
