@@ -20,6 +20,7 @@ Old runs are kept; nothing here deletes files.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +36,17 @@ def _quote(text: str) -> str:
 
 
 class Warehouse:
-    """Bronze, silver and gold namespaces stored below ``root``."""
+    """Bronze, silver and gold namespaces stored below ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, layers: tuple[str, ...] = LAYERS):
+    The namespaces are named ``<prefix><layer>``; the shared warehouse uses no
+    prefix (``bronze``, ``silver``, ``gold``).  A namespace is bound to one
+    root: opening it with another root is refused rather than mixing runs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", layers: tuple[str, ...] = LAYERS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.prefix = prefix
         self.layers = layers
 
     @classmethod
@@ -47,13 +54,30 @@ class Warehouse:
         """The warehouse in the cluster's shared folder (``spark.checkpoint.dir``)."""
         return cls(spark, f"{shared_root(spark).rstrip('/')}/strata/warehouse")
 
+    @classmethod
+    def isolated(cls, spark: SparkSession, purpose: str) -> Warehouse:
+        """A new, empty warehouse in a fresh folder with its own namespaces."""
+        run = new_run_id()
+        tag = re.sub(r"[^a-z0-9]", "_", purpose.lower())
+        return cls(spark, f"{shared_root(spark).rstrip('/')}/strata/{tag}/{run}", prefix=f"{tag}_{run}_")
+
+    def ns(self, layer: str) -> str:
+        """The catalog namespace of a layer."""
+        return f"{self.prefix}{layer}"
+
     # ------------------------------------------------------------ namespaces
 
     def create_layers(self) -> None:
         """Create the namespaces and empty run pointers if they are missing."""
         for layer in self.layers:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {_quote(self.root + '/' + layer)}")
-            if not self.spark.catalog.tableExists(f"{layer}._current"):
+            location = f"{self.root}/{layer}"
+            if self.spark.catalog.databaseExists(self.ns(layer)):
+                bound = self.spark.catalog.getDatabase(self.ns(layer)).locationUri.rstrip("/")
+                if not bound.endswith(location.split(":", 1)[-1]):
+                    raise ValueError(f"namespace {self.ns(layer)} belongs to {bound}, not {location}")
+            else:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.ns(layer)} LOCATION {_quote(location)}")
+            if not self.spark.catalog.tableExists(f"{self.ns(layer)}._current"):
                 self._write_pointer(layer, [])
 
     def _write_pointer(self, layer: str, entries: list[tuple[str, str, str | None]]) -> None:
@@ -68,11 +92,11 @@ class Warehouse:
                 "SELECT CAST(NULL AS STRING) AS table_name, CAST(NULL AS STRING) AS run_id, "
                 "CAST(NULL AS STRING) AS batch_id WHERE false"
             )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}._current AS {body}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.ns(layer)}._current AS {body}")
 
     def pointer(self, layer: str) -> list[tuple[str, str, str | None]]:
         """(table, run id, batch id) entries readers currently see (a small list)."""
-        rows = self.spark.table(f"{layer}._current").collect()
+        rows = self.spark.table(f"{self.ns(layer)}._current").collect()
         return [(r["table_name"], r["run_id"], r["batch_id"]) for r in rows]
 
     def current_runs(self, layer: str) -> dict[str, str]:
@@ -88,7 +112,7 @@ class Warehouse:
     # ------------------------------------------------------------ writing
 
     def _store(self, layer: str, table: str) -> str:
-        return f"{layer}._runs_{table}"
+        return f"{self.ns(layer)}._runs_{table}"
 
     def _append_run(self, layer: str, table: str, df: DataFrame, run_id: str) -> None:
         store = self._store(layer, table)
@@ -100,8 +124,8 @@ class Warehouse:
             writer.option("path", f"{self.root}/{layer}/{table}").saveAsTable(store)
         cols = ", ".join(f"`{c}`" for c in df.columns)
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {layer}.{table} AS SELECT {cols} FROM {store} "
-            f"WHERE run_id IN (SELECT run_id FROM {layer}._current WHERE table_name = {_quote(table)})"
+            f"CREATE OR REPLACE VIEW {self.ns(layer)}.{table} AS SELECT {cols} FROM {store} "
+            f"WHERE run_id IN (SELECT run_id FROM {self.ns(layer)}._current WHERE table_name = {_quote(table)})"
         )
 
     def commit(self, layer: str, tables: Mapping[str, DataFrame], run_id: str | None = None) -> str:
@@ -137,7 +161,7 @@ class Warehouse:
 
     def table(self, layer: str, table: str) -> DataFrame:
         """The current rows of a published table."""
-        return self.spark.table(f"{layer}.{table}")
+        return self.spark.table(f"{self.ns(layer)}.{table}")
 
     def run_of(self, layer: str, table: str, run_id: str) -> DataFrame:
         """The rows one run wrote, whether or not it is current."""

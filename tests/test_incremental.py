@@ -24,7 +24,7 @@ def _same(a, b) -> bool:
 
 
 def _wh(spark):
-    return Warehouse(spark, tempfile.mkdtemp(prefix="inc-", dir="/tmp"))
+    return Warehouse.isolated(spark, "incremental_test")
 
 
 def test_customer_upsert_equals_full_build(spark):

@@ -19,7 +19,7 @@ from conftest import data_dir
 
 
 def fresh_warehouse(spark) -> Warehouse:
-    return Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    return Warehouse.isolated(spark, "storage_test")
 
 
 def test_commit_is_all_or_nothing(spark):
@@ -138,3 +138,13 @@ def test_extract_lines_validation(spark):
     assert locations == [("source_erp/loc_a101_000001.csv", 2, "CU-7", " Germany "), ("source_erp/loc_a101_000001.csv", 3, "CU-8", "")]
     rejects = sorted((r["file_name"], r["line_no"]) for r in X.extract_rejects(lines).collect())
     assert rejects == [("source_crm/cust_info_000002.csv", 2), ("source_erp/loc_a101_000002.csv", 2)]
+
+
+def test_warehouses_do_not_share_namespaces(spark):
+    first, second = fresh_warehouse(spark), fresh_warehouse(spark)
+    assert first.append_batch("bronze", "t", spark.range(3), "b1")
+    assert second.append_batch("bronze", "t", spark.range(2), "b1")
+    assert (first.table("bronze", "t").count(), second.table("bronze", "t").count()) == (3, 2)
+    elsewhere = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"), prefix=first.prefix)
+    with pytest.raises(ValueError):
+        elsewhere.create_layers()
