@@ -111,3 +111,22 @@ def test_salted_lookup_equals_plain_left_join(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "BroadcastHashJoin" not in plan
     assert sorted(map(tuple, rows), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_one_product_number_under_two_prefixes_doubles_its_sales(spark):
+    from strata.plans import gold as G
+    from strata.plans.silver import build_silver
+    from strata.sources.schemas import BRONZE_DDL, struct
+
+    empty = {name: spark.createDataFrame([], struct(ddl)) for name, ddl in BRONZE_DDL.items()}
+    bronze = dict(empty)
+    bronze["crm_prd_info"] = spark.createDataFrame(
+        [(1, "AA-01-X", "Tent", 10, "R", D(2020, 1, 1), None), (2, "BB-02-X", "Tent", 10, "R", D(2020, 1, 1), None)],
+        struct(BRONZE_DDL["crm_prd_info"]),
+    )
+    bronze["crm_sales_details"] = spark.createDataFrame(
+        [("SO1", "X", 5, 20200105, 20200110, 20200115, 20, 2, 10)], struct(BRONZE_DDL["crm_sales_details"])
+    )
+    star = G.build_star(build_silver(bronze))
+    assert star.dim_products.count == 2
+    assert sorted(r["product_key"] for r in star.fact_sales.collect()) == [1, 2]

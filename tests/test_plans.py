@@ -32,3 +32,27 @@ def test_sales_scan_reads_only_needed_columns(spark):
     plan = _plan(jobs.sales_orphan_customers(spark, data_dir("sf0.001")).select("sls_cust_id"))
     scan = [line for line in plan.splitlines() if "crm_sales_details" in line and "ReadSchema" in line]
     assert scan and "sls_price" not in scan[0]
+
+
+def test_no_window_or_single_partition_step_over_tables(spark):
+    tables = data_dir("sf0.001")
+    silver = build_silver(read_bronze(spark, tables))
+    star = G.build_star(silver)
+    for df in (star.dim_customers.df, star.dim_products.df, star.fact_sales, jobs.customer_version_ranks(spark, tables)):
+        plan = _plan(df)
+        assert "SinglePartition" not in plan
+        assert "Window " not in plan and "WindowGroupLimit" not in plan
+
+
+def test_results_do_not_depend_on_partition_count(spark):
+    tables = data_dir("sf0.001")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            star = G.build_star(build_silver(read_bronze(spark, tables)))
+            results.append(sorted(map(tuple, star.dim_customers.df.collect())) + sorted(map(tuple, star.fact_sales.collect()), key=repr))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0] == results[1]
