@@ -270,15 +270,28 @@ def _count(df: DataFrame, check_id: str, table: str) -> DataFrame:
     )
 
 
-def _row_rule_counts(df: DataFrame, table: str, rules: list[tuple[str, Column]]) -> DataFrame:
-    """Count several row rules over one table in a single pass, one row per rule."""
-    counted = df.agg(*[F.count_if(rule).cast("bigint").alias(check_id) for check_id, rule in rules])
-    stack = ", ".join(f"'{check_id}', `{check_id}`" for check_id, _ in rules)
-    return counted.select(
-        F.expr(f"stack({len(rules)}, {stack}) AS (check_id, n_rows)"),
+def _row_rule_counts(
+    df: DataFrame, table: str, rules: list[tuple[str, Column]], counts: list[tuple[str, Column]] = ()
+) -> DataFrame:
+    """Count several checks over one table in a single pass, one row per check.
+
+    ``rules`` are row predicates (rows where one is TRUE are counted);
+    ``counts`` are aggregate columns that already are a check's count.
+    """
+    aggs = [F.count_if(rule).cast("bigint").alias(check_id) for check_id, rule in rules]
+    aggs += [agg.cast("bigint").alias(check_id) for check_id, agg in counts]
+    ids = [check_id for check_id, _ in [*rules, *counts]]
+    stack = ", ".join(f"'{check_id}', `{check_id}`" for check_id in ids)
+    return df.agg(*aggs).select(
+        F.expr(f"stack({len(ids)}, {stack}) AS (check_id, n_rows)"),
     ).select("check_id", F.lit(TABLE_LABELS[table]).alias("table_name"), "n_rows")
 
 
+def _distinct_outside(col: str, allowed) -> Column:
+    """Number of distinct non-NULL values of ``col`` outside ``allowed`` (a domain check's row count)."""
+    return F.count_distinct(F.when(~F.col(col).isin(*allowed), F.col(col)))
+
+
 def silver_check_summary(silver: dict[str, DataFrame], as_of: AsOf = None) -> DataFrame:
     """(check_id, table_name, n_rows) for Q1..Q34."""
     padding = {check_id: (table, cols) for check_id, table, cols in PADDING_CHECKS}
@@ -294,11 +307,12 @@ def silver_check_summary(silver: dict[str, DataFrame], as_of: AsOf = None) -> Da
         "erp_loc_a101": [("Q24", Q.whitespace_rule(padding["Q24"][1]))],
         "erp_px_cat_g1v2": [("Q28", Q.whitespace_rule(padding["Q28"][1])), ("Q29", category_blank_rule())],
     }
-    parts = [_row_rule_counts(silver[t], t, rules) for t, rules in row_rules.items()]
+    domain_counts: dict[str, list[tuple[str, Column]]] = {}
+    for check_id, table, col, allowed in DOMAIN_CHECKS:
+        domain_counts.setdefault(table, []).append((check_id, _distinct_outside(col, allowed)))
+    parts = [_row_rule_counts(silver[t], t, rules, domain_counts.get(t, [])) for t, rules in row_rules.items()]
     for check_id, table, key_cols in KEY_CHECKS:
         parts.append(_count(Q.check_key(silver[table], key_cols), check_id, table))
-    for check_id, table, col, allowed in DOMAIN_CHECKS:
-        parts.append(_count(Q.check_domain(silver[table], col, allowed), check_id, table))
     parts.append(_count(product_history_overlap(silver), "Q10", "crm_prd_info"))
     cat_orphans = product_category_orphans(silver)
     for check_id in ("Q11", "Q30"):
