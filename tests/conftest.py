@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the reference-data helpers."""
+"""Shared fixtures: one local Spark session, test-data folders and DuckDB helpers."""
 
 from __future__ import annotations
 
