@@ -65,3 +65,40 @@ def test_sales_stream_restart_is_exactly_once(spark):
         ingest.start_sales_stream(spark, landing, sink, checkpoint, files_per_batch=2).awaitTermination()
     ingest.start_sales_stream(spark, landing, sink, checkpoint).awaitTermination()
     assert _same(spark.read.parquet(sink), clean_sales(raw, stamp=False))
+
+
+def test_failed_merge_leaves_table_as_before(spark):
+    raw = read_bronze_table(spark, data_dir("sf0.001"), "crm_cust_info")
+    wh = _wh(spark)
+    first, second = _batches(raw, 2)
+    I.merge_customer_batch(wh, first)
+    before = wh.table("silver", I.CUSTOMER_TABLE).collect()
+    # A made-up failure inside the second batch stops the merge midway.
+    broken = second.withColumn("cst_key", F.raise_error(F.lit("made-up failure")).cast("string"))
+    try:
+        I.merge_customer_batch(wh, broken)
+    except Exception:
+        pass
+    after = wh.table("silver", I.CUSTOMER_TABLE).collect()
+    assert sorted(map(tuple, after), key=repr) == sorted(map(tuple, before), key=repr)
+
+
+def test_extract_stream_equals_batch_parse_and_survives_restart(spark):
+    from strata.sources.extracts import extract_rejects, load_all_extracts
+    from strata.sources.tables import read_extract_lines
+
+    lines = read_extract_lines(spark, data_dir("sf0.1"))
+    folder = tempfile.mkdtemp(prefix="extract-stream-", dir="/tmp")
+    landing, checkpoint = f"{folder}/landing", f"{folder}/checkpoint"
+    wh = _wh(spark)
+    cut = lines.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    for early in (True, False):
+        wave = lines.where((F.col("received_at") <= F.lit(cut)) == early)
+        wave.repartition(3, "file_name").write.mode("append").parquet(landing)
+        ingest.start_extract_stream(spark, wh, landing, checkpoint, files_per_batch=1).awaitTermination()
+    ingest.start_extract_stream(spark, wh, landing, checkpoint).awaitTermination()
+    loaded = wh.table("bronze", ingest.EXTRACT_ROWS_TABLE)
+    rejects = wh.table("bronze", ingest.EXTRACT_REJECTS_TABLE)
+    assert loaded.count() > 0 and rejects.count() > 0
+    assert _same(loaded, load_all_extracts(lines))
+    assert _same(rejects, extract_rejects(lines))

@@ -148,3 +148,36 @@ def test_warehouses_do_not_share_namespaces(spark):
     elsewhere = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"), prefix=first.prefix)
     with pytest.raises(ValueError):
         elsewhere.create_layers()
+
+
+def test_refresh_rerun_gives_same_tables_without_accumulating(spark):
+    from strata.plans.refresh import warehouse_refresh
+
+    wh = fresh_warehouse(spark)
+    extracts = read_bronze(spark, data_dir("sf0.001"))
+    first = sorted(map(tuple, warehouse_refresh(spark, wh, extracts).collect()))
+    snapshot = {t: sorted(map(tuple, wh.table("gold", t).collect()), key=repr) for t in ("dim_customers", "fact_sales")}
+    second = sorted(map(tuple, warehouse_refresh(spark, wh, extracts).collect()))
+    assert first == second and len(first) == 15
+    for t, rows in snapshot.items():
+        assert sorted(map(tuple, wh.table("gold", t).collect()), key=repr) == rows
+
+
+def test_failed_bronze_load_keeps_previous_tables(spark):
+    wh = fresh_warehouse(spark)
+    good = {}
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    for name, df in read_bronze(spark, data_dir("sf0.001")).items():
+        good[name] = f"{folder}/good/{name}"
+        df.write.options(header=True, escape='"', nullValue="", emptyValue='""').csv(good[name])
+    load_bronze_csv(wh, spark, good).collect()
+    before = {t: wh.table("bronze", t).count() for t in BRONZE_DDL}
+    bad = dict(good)
+    # A made-up sales file with text in an integer column must fail the whole load.
+    bad["crm_sales_details"] = _write(
+        f"{folder}/bad/sales/part.csv",
+        "a,b,c,d,e,f,g,h,i\nSO1,P-1,x12,20240101,20240102,20240103,10,1,10\n",
+    )
+    with pytest.raises(Exception):
+        load_bronze_csv(wh, spark, bad)
+    assert {t: wh.table("bronze", t).count() for t in BRONZE_DDL} == before
