@@ -1,10 +1,9 @@
 """Joins of the warehouse: enrichment, key lookups, orphans and NOT IN.
 
-All joins are equi-joins.  Spark picks the algorithm; a side is broadcast
-explicitly only when its exact row count is known and small
-(``broadcast_if_small``).  Otherwise the join shuffles, and adaptive query
-execution splits a hot key on the large (left) side of an outer, semi or anti
-join into several tasks.
+All joins are equi-joins.  A side is broadcast only when its exact row count
+is known and small (``broadcast_if_small``, ``lookup_join``).  Otherwise the
+join shuffles, and keys holding a large share of the big side are salted
+across tasks (``salted_join``); adaptive execution remains on as a second line.
 """
 
 from __future__ import annotations
@@ -61,17 +60,20 @@ def hot_keys(df: DataFrame, key: str, share: float) -> list:
     return [r[key] for r in counts.where(F.col("_n") > bar).select(key).collect()]
 
 
-def salted_left_lookup(
-    df: DataFrame, lookup: DataFrame, left_key: str, right_key: str, hot: list, buckets: int
+def salted_join(
+    df: DataFrame, lookup: DataFrame, left_key: str, right_key: str, hot: list, buckets: int, how: str = "left"
 ) -> DataFrame:
-    """``left_lookup`` that spreads each hot key over ``buckets`` tasks.
+    """Equi-join on ``left_key = right_key`` that spreads each hot key over ``buckets`` tasks.
 
     Rows of a hot key get a salt from a hash of the whole row; the lookup rows
     of hot keys are repeated once per salt (``len(hot) * buckets`` extra rows,
-    bounded because hot keys are few); every other key keeps salt 0.
+    bounded because hot keys are few); every other key keeps salt 0.  Works for
+    ``left``, ``left_semi`` and ``left_anti``: each row still meets exactly the
+    lookup rows of its key.  The right key column is dropped.
     """
     if not hot:
-        return left_lookup(df, lookup, left_key, right_key)
+        renamed = lookup.withColumnRenamed(right_key, "_lookup_key")
+        return df.join(renamed, df[left_key] == renamed["_lookup_key"], how).drop("_lookup_key")
     is_hot_left = F.col(left_key).isin(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     salted = df.withColumn("_salt", F.when(is_hot_left, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
@@ -80,7 +82,15 @@ def salted_left_lookup(
         right_key, "_lookup_key"
     )
     cond = (salted[left_key] == repeated["_lookup_key"]) & (salted["_salt"] == repeated["_lookup_salt"])
-    return salted.join(repeated, cond, "left").drop("_salt", "_lookup_key", "_lookup_salt")
+    out = salted.join(repeated, cond, how).drop("_salt")
+    return out if how in ("left_semi", "left_anti") else out.drop("_lookup_key", "_lookup_salt")
+
+
+def salted_left_lookup(
+    df: DataFrame, lookup: DataFrame, left_key: str, right_key: str, hot: list, buckets: int
+) -> DataFrame:
+    """``left_lookup`` that spreads each hot key over ``buckets`` tasks."""
+    return salted_join(df, lookup, left_key, right_key, hot, buckets, "left")
 
 
 def lookup_join(
@@ -91,19 +101,27 @@ def lookup_join(
     lookup_rows: int,
     row_bytes: int = LOOKUP_ROW_BYTES,
     hot_share: float | None = None,
+    how: str = "left",
 ) -> DataFrame:
-    """Left lookup of a large table into a dimension of known size.
+    """Join a large table to a lookup of known size (``left``, ``left_semi`` or ``left_anti``).
 
-    Broadcast when the dimension provably fits the broadcast limit; otherwise
+    Broadcast when the lookup provably fits the broadcast limit; otherwise
     a shuffle join in which keys holding more than ``hot_share`` of the rows
     (default: more than half a task's fair share) are salted across tasks.
     """
     limit = broadcast_limit_bytes(df)
     if limit > 0 and lookup_rows * row_bytes <= limit:
-        return left_lookup(df, F.broadcast(lookup), left_key, right_key)
+        renamed = F.broadcast(lookup.withColumnRenamed(right_key, "_lookup_key"))
+        return df.join(renamed, df[left_key] == renamed["_lookup_key"], how).drop("_lookup_key")
     buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = hot_share if hot_share is not None else 0.5 / buckets
-    return salted_left_lookup(df, lookup, left_key, right_key, hot_keys(df, left_key, share), buckets)
+    return salted_join(df, lookup, left_key, right_key, hot_keys(df, left_key, share), buckets, how)
+
+
+def distinct_keys(parent: DataFrame, parent_key: str, name: str = "_parent_key") -> tuple[DataFrame, int]:
+    """The distinct non-NULL keys of ``parent`` and how many there are (one aggregate job)."""
+    keys = parent.select(F.col(parent_key).alias(name)).where(F.col(name).isNotNull()).distinct()
+    return keys, keys.count()
 
 
 def enrich(master: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
@@ -115,9 +133,13 @@ def enrich(master: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]]) ->
 
 
 def orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Child rows with no parent row of equal key, NULL child keys included."""
-    keys = parent.select(F.col(parent_key).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
-    return child.join(keys, child[child_key] == keys["_parent_key"], "left_anti")
+    """Child rows with no parent row of equal key, NULL child keys included.
+
+    An anti join against the parent's distinct keys: broadcast when they are
+    few, otherwise shuffled with hot child keys salted.
+    """
+    keys, n_keys = distinct_keys(parent, parent_key)
+    return lookup_join(child, keys, child_key, "_parent_key", n_keys, row_bytes=64, how="left_anti")
 
 
 def not_in(df: DataFrame, value: Column | str, parent: DataFrame, parent_key: str) -> DataFrame:
@@ -126,8 +148,8 @@ def not_in(df: DataFrame, value: Column | str, parent: DataFrame, parent_key: st
     A NULL among the parent keys makes the predicate NULL for every row, so no
     row qualifies; an empty parent makes every row qualify, NULL values
     included; otherwise a NULL value never qualifies.  The parent is reduced to
-    one row of counts (two numbers reach the driver) and then the work is a
-    plain anti join, which shuffles instead of broadcasting a large parent.
+    one row of counts (two numbers reach the driver) and then the work is an
+    anti join against its distinct keys, broadcast only when they are few.
     """
     stats = parent.agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(parent_key).isNull()).alias("n_null")
@@ -138,8 +160,8 @@ def not_in(df: DataFrame, value: Column | str, parent: DataFrame, parent_key: st
         return df
     val = F.col(value) if isinstance(value, str) else value
     tagged = df.withColumn("_not_in_value", val).where(F.col("_not_in_value").isNotNull())
-    keys = parent.select(F.col(parent_key).alias("_parent_key")).distinct()
-    out = tagged.join(keys, tagged["_not_in_value"] == keys["_parent_key"], "left_anti")
+    keys, n_keys = distinct_keys(parent, parent_key)
+    out = lookup_join(tagged, keys, "_not_in_value", "_parent_key", n_keys, row_bytes=64, how="left_anti")
     return out.drop("_not_in_value")
 
 

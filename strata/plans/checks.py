@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
 from strata.operators import quality as Q
-from strata.operators.joins import not_in, orphans
+from strata.operators.joins import distinct_keys, lookup_join, not_in, orphans
 from strata.operators.ordering import keys
 from strata.plans.silver import SILVER_CTES
 from strata.session import AsOf, as_of_value
@@ -240,17 +240,17 @@ def orphan_counts(silver: dict[str, DataFrame]) -> DataFrame:
     """Q33 and Q34 in one row: sales lines missing a product, missing a customer.
 
     One scan of sales: left joins to the distinct product numbers and customer
-    ids (distinct keys cannot multiply lines), then two conditional counts.
+    ids (distinct keys cannot multiply lines; broadcast when few, hot keys
+    salted otherwise), then two conditional counts.
     """
     sales = silver["crm_sales_details"].select("sls_prd_key", "sls_cust_id")
-    products = silver["crm_prd_info"].select(F.col("prd_key").alias("_pk")).distinct()
-    customers = silver["crm_cust_info"].select(F.col("cst_id").alias("_ck")).distinct()
-    flagged = sales.join(products, sales["sls_prd_key"] == products["_pk"], "left").join(
-        customers, sales["sls_cust_id"] == customers["_ck"], "left"
-    )
+    products, n_products = distinct_keys(silver["crm_prd_info"], "prd_key", "_pk")
+    customers, n_customers = distinct_keys(silver["crm_cust_info"], "cst_id", "_ck")
+    flagged = lookup_join(sales, products.withColumn("_has_product", F.lit(True)), "sls_prd_key", "_pk", n_products)
+    flagged = lookup_join(flagged, customers.withColumn("_has_customer", F.lit(True)), "sls_cust_id", "_ck", n_customers)
     return flagged.agg(
-        F.count_if(F.col("_pk").isNull()).cast("bigint").alias("sales_missing_products"),
-        F.count_if(F.col("_ck").isNull()).cast("bigint").alias("sales_missing_customers"),
+        F.count_if(F.col("_has_product").isNull()).cast("bigint").alias("sales_missing_products"),
+        F.count_if(F.col("_has_customer").isNull()).cast("bigint").alias("sales_missing_customers"),
     )
 
 

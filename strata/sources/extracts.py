@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.joins import broadcast_if_small
+from strata.operators.joins import lookup_join
 from strata.sources.csv_files import DATE_TEXT, INTEGER_TEXT
 from strata.sources.schemas import VARCHAR_LIMIT, column_names, columns
 
@@ -132,11 +132,12 @@ def valid_file_lines(parsed: DataFrame) -> DataFrame:
     """Parsed lines of files without any invalid line.
 
     The rejected files are counted first (one row per file); when they fit the
-    broadcast limit the anti join is a broadcast, otherwise it shuffles and a
-    very large file on the lines side is split by adaptive execution.
+    broadcast limit the anti join is a broadcast, otherwise it shuffles with
+    the lines of very large files salted across tasks.
     """
-    rejected = rejected_files(parsed)
-    return parsed.join(broadcast_if_small(rejected, rejected.count(), row_bytes=128), "file_name", "left_anti")
+    rejected = rejected_files(parsed).withColumnRenamed("file_name", "_rejected_file")
+    n_rejected = rejected.count()
+    return lookup_join(parsed, rejected, "file_name", "_rejected_file", n_rejected, row_bytes=128, how="left_anti")
 
 
 def load_extract(lines: DataFrame, kind: ExtractKind) -> DataFrame:

@@ -107,3 +107,24 @@ def test_star_without_broadcast_matches_sql(spark):
         assert same_rows(star, duck_rows(tables, gold.SALES_STAR_JOIN_SQL))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (jobs.sales_orphan_products, checks.SALES_ORPHAN_PRODUCTS_SQL),
+        (jobs.sales_orphan_customers, checks.SALES_ORPHAN_CUSTOMERS_SQL),
+        (jobs.orphan_counts, checks.ORPHAN_COUNTS_SQL),
+        (jobs.sales_not_in_silver, profiling.SALES_NOT_IN_SILVER_SQL),
+        (jobs.demographics_orphans, checks.DEMOGRAPHICS_ORPHANS_SQL),
+    ],
+    ids=lambda v: getattr(v, "__name__", "sql"),
+)
+def test_anti_joins_without_broadcast_match_sql(spark, job, sql):
+    tables = data_dir("sf0.01")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert same_rows(job(spark, tables), duck_rows(tables, sql))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
