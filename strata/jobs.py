@@ -324,6 +324,11 @@ def load_location_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.load_extract(read_extract_lines(spark, tables_dir), X.LOCATION_EXTRACT)
 
 
+def extract_file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per extract file: kind, arrival, data and invalid line counts, and whether it loads."""
+    return X.extract_file_status(read_extract_lines(spark, tables_dir))
+
+
 def extract_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid extract lines, stored in the bronze quarantine table."""
     wh = Warehouse.shared(spark)

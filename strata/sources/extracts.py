@@ -185,3 +185,30 @@ def load_all_extracts(lines: DataFrame, kinds=EXTRACT_KINDS) -> DataFrame:
 
 def _type_of(column: str) -> str:
     return dict(columns(STREAM_COLUMNS))[column]
+
+
+def extract_file_status(lines: DataFrame, kinds=EXTRACT_KINDS) -> DataFrame:
+    """One row per extract file: its kind, arrival, data and invalid line counts, and whether it loads.
+
+    A file loads when none of its data lines is invalid; the counts agree with
+    ``load_extract`` (rows of loaded files) and ``extract_rejects`` (invalid lines).
+    """
+    out = None
+    for kind in kinds:
+        files = (
+            lines.where(F.col("file_name").startswith(kind.prefix))
+            .groupBy("file_name")
+            .agg(F.min("received_at").alias("received_at"))
+        )
+        counts = parse_extract(lines, kind).groupBy("file_name").agg(
+            F.count(F.lit(1)).alias("_data"), F.count_if(~F.col("_valid")).alias("_invalid")
+        )
+        part = files.join(counts, "file_name", "left").select(
+            "file_name",
+            F.lit(kind.name).alias("kind"),
+            "received_at",
+            F.coalesce("_data", F.lit(0)).cast("bigint").alias("n_data_lines"),
+            F.coalesce("_invalid", F.lit(0)).cast("bigint").alias("n_invalid_lines"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out.withColumn("loaded", F.col("n_invalid_lines") == 0)

@@ -181,3 +181,19 @@ def test_failed_bronze_load_keeps_previous_tables(spark):
     with pytest.raises(Exception):
         load_bronze_csv(wh, spark, bad)
     assert {t: wh.table("bronze", t).count() for t in BRONZE_DDL} == before
+
+
+def test_extract_file_status_agrees_with_loads_and_rejects(spark):
+    from strata.sources.tables import read_extract_lines
+
+    lines = read_extract_lines(spark, data_dir("sf0.1"))
+    status = {r["file_name"]: r for r in X.extract_file_status(lines).collect()}
+    rejects = X.extract_rejects(lines).groupBy("file_name").count().collect()
+    assert {r["file_name"]: r["count"] for r in rejects} == {
+        f: r["n_invalid_lines"] for f, r in status.items() if r["n_invalid_lines"]
+    }
+    for kind in X.EXTRACT_KINDS:
+        loaded = X.load_extract(lines, kind).groupBy("file_name").count().collect()
+        expected = {f: r["n_data_lines"] for f, r in status.items() if r["loaded"] and r["kind"] == kind.name}
+        assert {r["file_name"]: r["count"] for r in loaded} == expected
+    assert any(r["loaded"] for r in status.values()) and not all(r["loaded"] for r in status.values())
