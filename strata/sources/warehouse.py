@@ -51,7 +51,11 @@ class Warehouse:
 
     @classmethod
     def shared(cls, spark: SparkSession) -> Warehouse:
-        """The warehouse in the cluster's shared folder (``spark.checkpoint.dir``)."""
+        """The session's warehouse: where its namespaces already live, else in the
+        cluster's shared folder (``spark.checkpoint.dir``)."""
+        first = LAYERS[0]
+        if spark.catalog.databaseExists(first):
+            return cls(spark, spark.catalog.getDatabase(first).locationUri.rstrip("/").rsplit("/", 1)[0])
         return cls(spark, f"{shared_root(spark).rstrip('/')}/strata/warehouse")
 
     @classmethod
