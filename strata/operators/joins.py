@@ -148,11 +148,14 @@ def not_in(df: DataFrame, value: Column | str, parent: DataFrame, parent_key: st
     A NULL among the parent keys makes the predicate NULL for every row, so no
     row qualifies; an empty parent makes every row qualify, NULL values
     included; otherwise a NULL value never qualifies.  The parent is reduced to
-    one row of counts (two numbers reach the driver) and then the work is an
-    anti join against its distinct keys, broadcast only when they are few.
+    one row of counts (three numbers reach the driver, in one job) and then the
+    work is an anti join against its distinct keys, broadcast only when they
+    are few.
     """
     stats = parent.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col(parent_key).isNull()).alias("n_null")
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col(parent_key).isNull()).alias("n_null"),
+        F.count_distinct(F.col(parent_key)).alias("n_keys"),
     ).first()
     if stats["n_null"] > 0:
         return df.where(F.lit(False))
@@ -160,8 +163,8 @@ def not_in(df: DataFrame, value: Column | str, parent: DataFrame, parent_key: st
         return df
     val = F.col(value) if isinstance(value, str) else value
     tagged = df.withColumn("_not_in_value", val).where(F.col("_not_in_value").isNotNull())
-    keys, n_keys = distinct_keys(parent, parent_key)
-    out = lookup_join(tagged, keys, "_not_in_value", "_parent_key", n_keys, row_bytes=64, how="left_anti")
+    keys = parent.select(F.col(parent_key).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
+    out = lookup_join(tagged, keys, "_not_in_value", "_parent_key", stats["n_keys"], row_bytes=64, how="left_anti")
     return out.drop("_not_in_value")
 
 
