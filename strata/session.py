@@ -85,11 +85,17 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return _join(shared_root(spark), "strata", purpose, new_run_id())
 
 
-def local_session(app_name: str = "strata", cores: str = "*", partitions: int = 8) -> SparkSession:
-    """A local session configured the way the jobs expect (for tools and tests)."""
+def local_session(
+    app_name: str = "strata", cores: str = "*", partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
+    """A local session configured the way the jobs expect (for tools and tests).
+
+    In local mode the driver heap holds every task, so it is sized explicitly.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
