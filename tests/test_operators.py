@@ -130,3 +130,32 @@ def test_one_product_number_under_two_prefixes_doubles_its_sales(spark):
     star = G.build_star(build_silver(bronze))
     assert star.dim_products.count == 2
     assert sorted(r["product_key"] for r in star.fact_sales.collect()) == [1, 2]
+
+
+def test_overlap_check_compares_neighbours_only(spark):
+    from strata.operators import quality as Q
+
+    rows = [
+        ("A", D(2020, 1, 1), D(2020, 6, 1), 1),
+        ("A", D(2020, 6, 1), D(2020, 12, 31), 2),  # starts on the previous end: reported
+        ("B", D(2020, 1, 1), None, 3),
+        ("B", D(2020, 3, 1), None, 4),  # previous end NULL: not reported
+        ("C", D(2021, 1, 1), D(2021, 2, 1), 5),
+        ("C", D(2021, 2, 2), None, 6),
+    ]
+    df = spark.createDataFrame(rows, "k string, s date, e date, id bigint")
+    found = Q.check_overlap(df, "k", "s", "e", [asc("s"), asc("id")])
+    assert [(r["k"], r["id"], r["prev_end_dt"]) for r in found.collect()] == [("A", 2, D(2020, 6, 1))]
+
+
+def test_domain_and_blank_checks_ignore_nulls(spark):
+    from strata.operators import quality as Q
+
+    df = spark.createDataFrame([("Male",), ("x",), (None,), ("  ",), ("",)], "g string")
+    assert sorted(r["value"] for r in Q.check_domain(df, "g", ["Male", "Female", "n/a"]).collect()) == ["", "  ", "x"]
+    assert df.where(Q.blank_rule(["g"])).count() == 2
+    keys = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (2, "d")], "k int, v string")
+    assert sorted((r["k"] is None, r["k"], r["duplicate_count"]) for r in Q.check_key(keys, ["k"]).collect()) == [
+        (False, 1, 2),
+        (True, None, 1),
+    ]
