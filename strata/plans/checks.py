@@ -2,8 +2,9 @@
 
 Every check returns its offending rows or values.  ``silver_check_summary``
 counts all 34 without scanning a table once per check: the row rules of a
-table are counted together in one ``count_if`` pass, and checks that return
-the same rows (Q16/Q33, Q17/Q34, Q22/Q31, Q26/Q32) are counted once.  A
+table are counted together in one ``count_if`` pass, both sales orphan counts
+come from one pass over sales, and checks that return the same rows
+(Q22/Q31, Q26/Q32) are counted once.  A
 failing check never stops the run; zero means clean, and Q9, Q21 and Q25 are
 warnings by design (see their functions).
 """
@@ -317,15 +318,19 @@ def silver_check_summary(silver: dict[str, DataFrame], as_of: AsOf = None) -> Da
     cat_orphans = product_category_orphans(silver)
     for check_id in ("Q11", "Q30"):
         parts.append(_count(cat_orphans.where(F.col("check_id") == check_id), check_id, "crm_prd_info"))
-    q16 = _count(sales_orphan_products(silver), "Q16", "crm_sales_details")
-    q17 = _count(sales_orphan_customers(silver), "Q17", "crm_sales_details")
+    # Q16 and Q17 both count sales lines: one pass with two lookups gives both.
+    missing = orphan_counts(silver)
+    sales_label = F.lit(TABLE_LABELS["crm_sales_details"]).alias("table_name")
+    parts.append(
+        missing.select(
+            F.expr("stack(2, 'Q16', sales_missing_products, 'Q17', sales_missing_customers) AS (check_id, n_rows)")
+        ).select("check_id", sales_label, "n_rows")
+    )
     q22 = _count(demographics_orphans(silver), "Q22", "erp_cust_az12")
     q26 = _count(location_orphans(silver), "Q26", "erp_loc_a101")
-    parts += [q16, q17, q22, q26]
-    parts.append(q22.withColumn("check_id", F.lit("Q31")))
-    parts.append(q26.withColumn("check_id", F.lit("Q32")))
-    for check_id, source in (("Q33", q16), ("Q34", q17)):
-        parts.append(source.select(F.lit(check_id).alias("check_id"), "table_name", F.lit(1).cast("bigint").alias("n_rows")))
+    parts += [q22, q26, q22.withColumn("check_id", F.lit("Q31")), q26.withColumn("check_id", F.lit("Q32"))]
+    for check_id in ("Q33", "Q34"):
+        parts.append(missing.select(F.lit(check_id).alias("check_id"), sales_label, F.lit(1).cast("bigint").alias("n_rows")))
     return _union(parts)
 
 
