@@ -119,66 +119,82 @@ def sales_star_join(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_
 
 
 def key_checks(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Intended keys of the six silver tables that repeat or are NULL, with their counts."""
     return K.key_checks(_silver(spark, tables_dir, as_of))
 
 
 def padding_checks(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Padded values in the silver text columns the checks inspect, with row counts."""
     return K.padding_checks(_silver(spark, tables_dir, as_of))
 
 
 def domain_checks(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Decoded silver codes outside their allowed labels."""
     return K.domain_checks(_silver(spark, tables_dir, as_of))
 
 
 def category_blank_check(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Silver categories with a blank group, subcategory or maintenance flag."""
     return K.category_blank_check(_silver(spark, tables_dir, as_of))
 
 
 def customer_date_check(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Silver customers with a missing, pre-1900 or future creation date."""
     return K.customer_date_check(_silver(spark, tables_dir, as_of), as_of)
 
 
 def product_date_check(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Silver product versions with an implausible validity range (a warning)."""
     return K.product_date_check(_silver(spark, tables_dir, as_of), as_of)
 
 
 def product_history_overlap(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Product versions starting on or before the previous version's end."""
     return K.product_history_overlap(_silver(spark, tables_dir, as_of))
 
 
 def product_category_orphans(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Product category ids that are NULL or unknown, in NOT IN and anti-join form."""
     return K.product_category_orphans(_silver(spark, tables_dir, as_of))
 
 
 def sales_date_check(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Silver sales lines with missing, misordered or out-of-range dates."""
     return K.sales_date_check(_silver(spark, tables_dir, as_of), as_of)
 
 
 def sales_measure_check(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Silver sales lines whose measures are missing, non-positive or inconsistent."""
     return K.sales_measure_check(_silver(spark, tables_dir, as_of))
 
 
 def sales_orphan_products(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Silver sales lines whose product number matches no product version."""
     return K.sales_orphan_products(_silver(spark, tables_dir, as_of))
 
 
 def sales_orphan_customers(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Silver sales lines whose customer id matches no customer."""
     return K.sales_orphan_customers(_silver(spark, tables_dir, as_of))
 
 
 def demographics_birthdate_check(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Silver demographics with a missing or implausible birth date (a warning)."""
     return K.demographics_birthdate_check(_silver(spark, tables_dir, as_of), as_of)
 
 
 def demographics_orphans(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Silver demographics whose id matches no customer key."""
     return K.demographics_orphans(_silver(spark, tables_dir, as_of))
 
 
 def location_orphans(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Silver locations whose id matches no customer key."""
     return K.location_orphans(_silver(spark, tables_dir, as_of))
 
 
 def orphan_counts(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Sales lines without a product and without a customer, counted in one row."""
     return K.orphan_counts(_silver(spark, tables_dir, as_of))
 
 
@@ -191,19 +207,23 @@ def silver_checks_summary(spark: SparkSession, tables_dir: str, as_of: AsOf = EX
 
 
 def customer_fanout_check(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Customer ids that the ERP enrichment joins multiply."""
     return V.customer_fanout_check(_silver(spark, tables_dir, as_of))
 
 
 def gender_resolution_preview(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Distinct CRM, ERP and resolved gender combinations."""
     return V.gender_resolution_preview(_silver(spark, tables_dir, as_of))
 
 
 def fact_missing_customers(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Fact rows with no customer, with their product."""
     star = G.build_star(_silver(spark, tables_dir, as_of))
     return V.fact_missing_customers(star.fact_sales, star.dim_products)
 
 
 def gold_checks_summary(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Row counts of the three gold-model checks."""
     silver = _silver(spark, tables_dir, as_of)
     star = G.build_star(silver)
     return V.gold_check_summary(silver, star.fact_sales, star.dim_products)
@@ -213,16 +233,19 @@ def gold_checks_summary(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTR
 
 
 def sales_by_category_month(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Sales, quantity and lines per product category and order month."""
     star = G.build_star(_silver(spark, tables_dir, as_of))
     return reports.sales_by_category_month(star.fact_sales, star.dim_products)
 
 
 def sales_by_country_year(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Sales, lines and distinct orders per customer country and order year."""
     star = G.build_star(_silver(spark, tables_dir, as_of))
     return reports.sales_by_country_year(star.fact_sales, star.dim_customers)
 
 
 def top_customers_by_sales(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """The 100 customers with the highest total sales."""
     star = G.build_star(_silver(spark, tables_dir, as_of))
     return reports.top_customers_by_sales(star.fact_sales, star.dim_customers)
 
@@ -231,78 +254,96 @@ def top_customers_by_sales(spark: SparkSession, tables_dir: str, as_of: AsOf = E
 
 
 def bronze_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw customer and product ids that repeat or are NULL."""
     return B.bronze_key_profile(read_bronze(spark, tables_dir))
 
 
 def bronze_padding_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw padded names, order numbers and category attributes."""
     return B.bronze_padding_profile(read_bronze(spark, tables_dir))
 
 
 def bronze_profile_summary(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Row counts of the 35 profiling probes over bronze."""
     bronze = read_bronze(spark, tables_dir)
     return B.bronze_profile_summary(bronze, build_silver(bronze, as_of), as_of)
 
 
 def customer_version_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw customer row ranked within its id; rank 1 is the row cleaning keeps."""
     return B.customer_version_ranks(read_bronze(spark, tables_dir))
 
 
 def product_cost_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw product versions with a missing or negative cost."""
     return B.product_cost_check(read_bronze(spark, tables_dir))
 
 
 def product_date_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw product versions with a missing start or end, or start after end."""
     return B.product_date_profile(read_bronze(spark, tables_dir))
 
 
 def product_end_date_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw end dates beside the end dates rebuilt from the next version."""
     return B.product_end_date_preview(read_bronze(spark, tables_dir))
 
 
 def sales_not_in_silver(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Raw sales lines whose product or customer is NOT IN the silver keys."""
     bronze = read_bronze(spark, tables_dir)
     return B.sales_not_in_silver(bronze, build_silver(bronze, as_of))
 
 
 def raw_order_date_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw integer order dates that are non-positive, not 8 characters or out of range."""
     return B.raw_order_date_profile(read_bronze(spark, tables_dir))
 
 
 def raw_date_order_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw sales lines whose order date exceeds the ship or due date."""
     return B.raw_date_order_check(read_bronze(spark, tables_dir))
 
 
 def measure_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct raw measure triples that are incomplete or inconsistent, sorted."""
     return B.measure_profile(read_bronze(spark, tables_dir))
 
 
 def sales_repair_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Old and repaired amount and price for lines whose amount needs repair."""
     return B.sales_repair_preview(read_bronze(spark, tables_dir))
 
 
 def demographics_not_in_customers(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Raw demographics whose NAS-stripped id is NOT IN the customer keys."""
     bronze = read_bronze(spark, tables_dir)
     return B.demographics_not_in_customers(bronze, build_silver(bronze, as_of))
 
 
 def locations_not_in_customers(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Hyphen-free location ids NOT IN the customer keys."""
     bronze = read_bronze(spark, tables_dir)
     return B.locations_not_in_customers(bronze, build_silver(bronze, as_of))
 
 
 def birthdate_range(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Earliest and latest raw birth date, and how many lie after the load time."""
     return B.birthdate_range(read_bronze(spark, tables_dir), as_of)
 
 
 def distinct_code_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct raw values of the coded and descriptive columns."""
     return B.distinct_code_profile(read_bronze(spark, tables_dir))
 
 
 def gender_mapping_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw ERP gender spelling beside its label."""
     return B.gender_mapping_preview(read_bronze(spark, tables_dir))
 
 
 def country_mapping_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw country spelling beside its cleaned value."""
     return B.country_mapping_preview(read_bronze(spark, tables_dir))
 
 
