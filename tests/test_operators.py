@@ -159,3 +159,16 @@ def test_domain_and_blank_checks_ignore_nulls(spark):
         (False, 1, 2),
         (True, None, 1),
     ]
+
+
+def test_operators_accept_empty_inputs(spark):
+    from strata.operators.joins import lookup_join, not_in, orphans
+
+    empty = spark.createDataFrame([], "k int, s int")
+    assert number_rows(empty, keys("k", "s"), "n").count == 0
+    assert with_neighbour(empty, ["k"], [asc("s")], {"s": "nxt"}, 1).count() == 0
+    assert rank_by_position(empty, ["k"], [asc("s")], "rn").count() == 0
+    some = spark.createDataFrame([(1, 2), (None, 3)], "k int, s int")
+    assert lookup_join(some, empty.withColumnRenamed("k", "dk"), "k", "dk", 0).count() == 2
+    assert orphans(some, "k", empty, "k").count() == 2
+    assert not_in(empty, "k", some, "k").count() == 0

@@ -197,3 +197,15 @@ def test_extract_file_status_agrees_with_loads_and_rejects(spark):
         expected = {f: r["n_data_lines"] for f, r in status.items() if r["loaded"] and r["kind"] == kind.name}
         assert {r["file_name"]: r["count"] for r in loaded} == expected
     assert any(r["loaded"] for r in status.values()) and not all(r["loaded"] for r in status.values())
+
+
+def test_refresh_of_empty_extracts(spark):
+    from strata.plans.refresh import warehouse_refresh
+    from strata.sources.schemas import struct
+
+    wh = fresh_warehouse(spark)
+    empty = {name: spark.createDataFrame([], struct(ddl)) for name, ddl in BRONZE_DDL.items()}
+    counts = {(r["layer"], r["table_name"]): r["row_count"] for r in warehouse_refresh(spark, wh, empty).collect()}
+    assert len(counts) == 15 and set(counts.values()) == {0}
+    summary = {r["check_id"]: r["n_rows"] for r in wh.table("silver", "check_summary").collect()}
+    assert len(summary) == 34 and summary["Q33"] == 1 and summary["Q1"] == 0
