@@ -87,9 +87,10 @@ def test_csv_load_fails_on_malformed_rows(spark, bad_line):
         load_csv(spark, path, BRONZE_DDL["crm_prd_info"]).collect()
 
 
-def test_bronze_csv_round_trip(spark):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_bronze_csv_round_trip(spark, scale):
     wh = fresh_warehouse(spark)
-    tables = read_bronze(spark, data_dir("sf0.001"))
+    tables = read_bronze(spark, data_dir(scale))
     folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
     paths = {}
     for name, df in tables.items():
