@@ -60,6 +60,26 @@ def hot_keys(df: DataFrame, key: str, share: float) -> list:
     return [r[key] for r in counts.where(F.col("_n") > bar).select(key).collect()]
 
 
+def hot_keys_of_columns(df: DataFrame, cols: Sequence[str], share: float) -> dict[str, list]:
+    """``hot_keys`` for several columns in one pass: one aggregation over
+    (column, value) pairs; at most ``1 / share`` keys per column reach the driver."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols]))
+    per_value = df.select(pairs.alias("p")).groupBy("p.c", "p.v").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_value.groupBy("c").agg(F.sum("n").alias("total"))
+    hot = per_value.join(F.broadcast(totals), "c").where(
+        F.col("v").isNotNull() & (F.col("n") > F.greatest(F.lit(1), F.floor(F.col("total") * share)))
+    )
+    found: dict[str, list] = {c: [] for c in cols}
+    types = dict(df.dtypes)
+    for row in hot.select("c", "v").collect():
+        found[row["c"]].append(row["v"])
+    return {c: [_typed(v, types[c]) for v in vs] for c, vs in found.items()}
+
+
+def _typed(text: str, data_type: str):
+    return int(text) if data_type in ("tinyint", "smallint", "int", "bigint") else text
+
+
 def salted_join(
     df: DataFrame, lookup: DataFrame, left_key: str, right_key: str, hot: list, buckets: int, how: str = "left"
 ) -> DataFrame:
@@ -102,20 +122,33 @@ def lookup_join(
     row_bytes: int = LOOKUP_ROW_BYTES,
     hot_share: float | None = None,
     how: str = "left",
+    hot: list | None = None,
 ) -> DataFrame:
     """Join a large table to a lookup of known size (``left``, ``left_semi`` or ``left_anti``).
 
     Broadcast when the lookup provably fits the broadcast limit; otherwise
     a shuffle join in which keys holding more than ``hot_share`` of the rows
-    (default: more than half a task's fair share) are salted across tasks.
+    (default: more than half a task's fair share) are salted across tasks;
+    ``hot`` passes keys already found (see ``hot_keys_of_columns``).
     """
     limit = broadcast_limit_bytes(df)
     if limit > 0 and lookup_rows * row_bytes <= limit:
         renamed = F.broadcast(lookup.withColumnRenamed(right_key, "_lookup_key"))
         return df.join(renamed, df[left_key] == renamed["_lookup_key"], how).drop("_lookup_key")
     buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = hot_share if hot_share is not None else 0.5 / buckets
-    return salted_join(df, lookup, left_key, right_key, hot_keys(df, left_key, share), buckets, how)
+    if hot is None:
+        hot = hot_keys(df, left_key, hot_share if hot_share is not None else default_hot_share(df))
+    return salted_join(df, lookup, left_key, right_key, hot, buckets, how)
+
+
+def default_hot_share(df: DataFrame) -> float:
+    """Half of one task's fair share of the rows."""
+    return 0.5 / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(df: DataFrame, rows: int, row_bytes: int = LOOKUP_ROW_BYTES) -> bool:
+    limit = broadcast_limit_bytes(df)
+    return limit > 0 and rows * row_bytes <= limit
 
 
 def distinct_keys(parent: DataFrame, parent_key: str, name: str = "_parent_key") -> tuple[DataFrame, int]:

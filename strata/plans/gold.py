@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import prefer_source
 from strata.operators.history import current_rows
-from strata.operators.joins import enrich, left_lookup, lookup_join
+from strata.operators.joins import (
+    default_hot_share,
+    enrich,
+    fits_broadcast,
+    hot_keys_of_columns,
+    left_lookup,
+    lookup_join,
+)
 from strata.operators.numbering import Numbered, number_rows
 from strata.operators.ordering import keys
 from strata.plans.silver import SILVER_CTES
@@ -102,8 +109,17 @@ def sales_fact(silver_sales: DataFrame, dim_products: Numbered, dim_customers: N
     """
     products = dim_products.df.select(F.col("product_number").alias("_pn"), "product_key")
     customers = dim_customers.df.select(F.col("customer_id").alias("_cid"), "customer_key")
-    with_products = lookup_join(silver_sales, products, "sls_prd_key", "_pn", dim_products.count)
-    with_both = lookup_join(with_products, customers, "sls_cust_id", "_cid", dim_customers.count)
+    salted = [
+        c for c, n in (("sls_prd_key", dim_products.count), ("sls_cust_id", dim_customers.count))
+        if not fits_broadcast(silver_sales, n)
+    ]
+    hot = hot_keys_of_columns(silver_sales, salted, default_hot_share(silver_sales)) if salted else {}
+    with_products = lookup_join(
+        silver_sales, products, "sls_prd_key", "_pn", dim_products.count, hot=hot.get("sls_prd_key")
+    )
+    with_both = lookup_join(
+        with_products, customers, "sls_cust_id", "_cid", dim_customers.count, hot=hot.get("sls_cust_id")
+    )
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

@@ -172,3 +172,15 @@ def test_operators_accept_empty_inputs(spark):
     assert lookup_join(some, empty.withColumnRenamed("k", "dk"), "k", "dk", 0).count() == 2
     assert orphans(some, "k", empty, "k").count() == 2
     assert not_in(empty, "k", some, "k").count() == 0
+
+
+def test_hot_keys_found_in_one_pass_match_per_column(spark):
+    from strata.operators.joins import hot_keys, hot_keys_of_columns
+    from strata.sources.tables import read_bronze_table
+    from conftest import data_dir
+
+    sales = read_bronze_table(spark, data_dir("sf0.01"), "crm_sales_details")
+    both = hot_keys_of_columns(sales, ["sls_prd_key", "sls_cust_id"], 0.05)
+    for col in ("sls_prd_key", "sls_cust_id"):
+        assert sorted(both[col]) == sorted(hot_keys(sales, col, 0.05))
+    assert both["sls_cust_id"]  # the house account holds about a tenth of the lines
