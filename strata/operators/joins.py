@@ -18,6 +18,7 @@ LOOKUP_ROW_BYTES = 96
 
 
 def broadcast_limit_bytes(df: DataFrame) -> int:
+    """The session's broadcast limit in bytes (``spark.sql.autoBroadcastJoinThreshold``)."""
     raw = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
     text = str(raw).strip().lower()
     units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
@@ -29,10 +30,7 @@ def broadcast_limit_bytes(df: DataFrame) -> int:
 
 def broadcast_if_small(df: DataFrame, row_count: int, row_bytes: int = LOOKUP_ROW_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast only when its known size fits the session limit."""
-    limit = broadcast_limit_bytes(df)
-    if limit > 0 and row_count * row_bytes <= limit:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df, row_count, row_bytes) else df
 
 
 def left_lookup(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -131,8 +129,7 @@ def lookup_join(
     (default: more than half a task's fair share) are salted across tasks;
     ``hot`` passes keys already found (see ``hot_keys_of_columns``).
     """
-    limit = broadcast_limit_bytes(df)
-    if limit > 0 and lookup_rows * row_bytes <= limit:
+    if fits_broadcast(df, lookup_rows, row_bytes):
         renamed = F.broadcast(lookup.withColumnRenamed(right_key, "_lookup_key"))
         return df.join(renamed, df[left_key] == renamed["_lookup_key"], how).drop("_lookup_key")
     buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -147,6 +144,7 @@ def default_hot_share(df: DataFrame) -> float:
 
 
 def fits_broadcast(df: DataFrame, rows: int, row_bytes: int = LOOKUP_ROW_BYTES) -> bool:
+    """True when ``rows`` rows of ``row_bytes`` each fit the session's broadcast limit."""
     limit = broadcast_limit_bytes(df)
     return limit > 0 and rows * row_bytes <= limit
 
