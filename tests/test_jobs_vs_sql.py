@@ -128,3 +128,10 @@ def test_anti_joins_without_broadcast_match_sql(spark, job, sql):
         assert same_rows(job(spark, tables), duck_rows(tables, sql))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_latest_row_probe_counts_the_rows_cleaning_keeps(spark):
+    tables = data_dir("odd")
+    summary = {r["probe_id"]: r["n_rows"] for r in jobs.bronze_profile_summary(spark, tables).collect()}
+    ranks = jobs.customer_version_ranks(spark, tables)
+    assert summary["B2"] == ranks.where("row_num = 1").count() == jobs.silver_customers(spark, tables).count()
