@@ -5,9 +5,12 @@ Every job takes the session and the folder that holds ``<table>.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup
+from strata.llm import bpe, exact_dedup
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -17,3 +20,16 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are exact copies, white space aside, and which copy stays."""
     return exact_dedup.duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text they decode to."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode_documents(documents, f"{folder}/word_bpe_49k.json")
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
+    )
