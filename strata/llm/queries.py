@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact_dedup
+from strata.llm import bpe, exact_dedup, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,3 +33,8 @@ def token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None =
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near copies: four-word shingles, fingerprints within four bits."""
+    return simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
