@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact_dedup, simhash
+from strata.llm import bpe, exact_dedup, mixing, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,3 +38,8 @@ def token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None =
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near copies: four-word shingles, fingerprints within four bits."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 5, 2 and 1 in turn, takes of every document."""
+    return mixing.words_taken(_table(spark, tables_dir, "documents"), weights=(5, 2, 1))
