@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact_dedup, mixing, simhash
+from strata.llm import bpe, exact_dedup, language, mixing, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -43,3 +43,12 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 5, 2 and 1 in turn, takes of every document."""
     return mixing.words_taken(_table(spark, tables_dir, "documents"), weights=(5, 2, 1))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from the labelled ones that are not held out."""
+    documents = _table(spark, tables_dir, "documents")
+    predicted = language.identified(F.col("text"), language.learn(documents)).alias("predicted")
+    return documents.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), predicted).select(
+        "doc_id", "held_out", "predicted.*"
+    )
