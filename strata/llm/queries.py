@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact_dedup, language, mixing, simhash
+from strata.llm import bpe, exact_dedup, language, mixing, simhash, vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), predicted).select(
         "doc_id", "held_out", "predicted.*"
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors, by integer inner product, of every fiftieth embedding."""
+    embeddings = _table(spark, tables_dir, "embeddings")
+    return vectors.nearest(embeddings.where(F.col("vec_id") % 50 == 0), embeddings, k=5, scale=256)
