@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact_dedup, language, mixing, simhash, vectors
+from strata.llm import bpe, exact_dedup, language, mixing, simhash, substrings, vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest other vectors, by integer inner product, of every fiftieth embedding."""
     embeddings = _table(spark, tables_dir, "embeddings")
     return vectors.nearest(embeddings.where(F.col("vec_id") % 50 == 0), embeddings, k=5, scale=256)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that stand earlier in the corpus."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return substrings.without_repeats(documents, window=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
