@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact_dedup, language, mixing, simhash, substrings, vectors
+from strata.llm import bpe, exact_dedup, language, mixing, simhash, substrings, token_counts, vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,10 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return substrings.without_repeats(documents, window=20).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def unigram_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document under the unigram scores of a SentencePiece vocabulary."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokens = token_counts.token_count(spark, F.col("text"), f"{folder}/piece_bpe_32k.model")
+    return _table(spark, tables_dir, "documents").select("doc_id", tokens.alias("n_tokens"))
