@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact_dedup, language, mixing, simhash, substrings, token_counts, vectors
+from strata.llm import bpe, exact_dedup, language, line_templates, mixing, simhash, substrings, token_counts, vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,11 @@ def unigram_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: st
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     tokens = token_counts.token_count(spark, F.col("text"), f"{folder}/piece_bpe_32k.model")
     return _table(spark, tables_dir, "documents").select("doc_id", tokens.alias("n_tokens"))
+
+
+def recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without lines whose template recurs across the corpus."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_templates.without_recurring_lines(documents).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
