@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact_dedup, language, line_templates, mixing, simhash, substrings, token_counts, vectors
+from strata.llm import (
+    bpe,
+    exact_dedup,
+    language,
+    line_templates,
+    mixing,
+    simhash,
+    substrings,
+    suffixes,
+    token_counts,
+    vectors,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -81,3 +92,8 @@ def recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_templates.without_recurring_lines(documents).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents share passages of 50 words or more with another place in the corpus."""
+    return suffixes.repeated_passages(_table(spark, tables_dir, "documents"), least_words=50)

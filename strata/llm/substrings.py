@@ -83,7 +83,7 @@ class Words:
         return _spans(self.hashes, starts, starts + length, base) if len(starts) else np.empty(0, np.uint64)
 
 
-def _least_of(values: np.ndarray, width: int) -> np.ndarray:
+def least_of(values: np.ndarray, width: int) -> np.ndarray:
     """Smallest of each ``width`` neighbouring values."""
     span = 1
     while span * 2 <= width:
@@ -109,7 +109,7 @@ def _packed_windows(ids: np.ndarray, keys: np.ndarray, offsets: np.ndarray, text
     starts = _window_starts(counts, window)
     if not len(starts):
         return
-    least = _least_of(words.runs(RUN_WORDS, PLACES[2]), window - RUN_WORDS + 1)[starts]
+    least = least_of(words.runs(RUN_WORDS, PLACES[2]), window - RUN_WORDS + 1)[starts]
     first = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (starts[1:] != starts[:-1] + 1)]))
     length = np.diff(np.append(first, len(starts)))
     begin, end = starts[first], starts[first] + length + window - 1
@@ -130,7 +130,7 @@ def _packed_windows(ids: np.ndarray, keys: np.ndarray, offsets: np.ndarray, text
         yield bucket, zstandard.compress(pickle.dumps(packed), 1)
 
 
-def _sections(text: str | None, window: int) -> Iterator[tuple[int, bytes]]:
+def sections(text: str | None, window: int) -> Iterator[tuple[int, bytes]]:
     """The text's words joined by spaces, cut where it is long; sections overlap by a
     window less one word. With each comes the number of words before it."""
     words = (text or "").encode().split()
@@ -159,7 +159,7 @@ def repeated_words(documents: DataFrame, window: int) -> DataFrame:
 
         for batch in batches:
             for id_, key, text in zip(*(batch.column(name) for name in ("id", "key", "text"))):
-                for offset, section in _sections(text.as_py(), window):
+                for offset, section in sections(text.as_py(), window):
                     waiting.append((NO_ID if id_.as_py() is None else id_.as_py(), key.as_py(), offset, section))
                     waiting_bytes += len(section)
                     if waiting_bytes >= SLICE_BYTES:
