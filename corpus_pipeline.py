@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import bpe, exact_dedup, language, mixing, simhash
+from strata.llm.common import with_modest_batches
 from strata.session import run_folder
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones have."""
+    with_modest_batches(spark)
     predicted = language.identified(F.col("text"), language.learn(docs))
     return docs.where(predicted["lang_pred"] != language.UNKNOWN)
 
@@ -35,16 +37,19 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Four-word shingles; fingerprints within four bits are near copies."""
+    with_modest_batches(spark)
     return simhash.keep_one_of_each_group(docs, shingle_words=4, max_bits=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sources weighted 5, 2 and 1 in turn, none taken more than three times over."""
+    with_modest_batches(spark)
     return mixing.mixed_documents(docs, weights=(5, 2, 1))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Adds ``ids`` and the text they ``decoded`` to."""
+    with_modest_batches(spark)
     return bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

@@ -17,7 +17,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -42,7 +42,7 @@ UNSETTLED = re.compile(r"[^\x00-\u0233\u0400-\u0481\u2010-\u2027\u2030-\u205e\u3
 #: Characters that stand for their own byte.
 PLAIN = re.compile(r"[!-~]*")
 #: Words whose encoding a task remembers at a time.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 #: Documents per returned Arrow batch, which bounds what a task holds.
 ROWS_PER_BATCH = 256
 
@@ -84,7 +84,7 @@ class WordBpe:
         self.borders: dict[tuple[int, int], bool] = {}
         self.recent: dict[str, tuple[int, ...]] = {}
         self.older: dict[str, tuple[int, ...]] = {}
-        self.library = Tokenizer.from_file(path)
+        self.path = path
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The pieces that touch one edge of the token while it is being merged,
@@ -106,7 +106,7 @@ class WordBpe:
                 for a, a_until in self._edge(left, 2)
                 for b, b_until in self._edge(right, 1)
             )
-            if len(self.borders) >= 4 * REMEMBERED_WORDS:
+            if len(self.borders) >= 2 * REMEMBERED_WORDS:
                 self.borders.clear()
             self.borders[left, right] = known
         return known
@@ -142,6 +142,10 @@ class WordBpe:
             ids = self.recent[chunk] = self.older.get(chunk) or self._encode_chunk(chunk)
         return ids
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
     def _encode_rare(self, text: str) -> list[int]:
         """Letters that Unicode versions class differently: the library splits the words."""
         library = self.library

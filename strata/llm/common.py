@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.session import ensure_checkpoint_dir
@@ -37,3 +37,20 @@ def free_name(frame: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def others(frame: DataFrame, *names: str) -> list[Column]:
+    """The frame's columns but those with the given names."""
+    return [F.col(f"`{name}`") for name in frame.columns if name.lower() not in names]
+
+
+def with_modest_batches(spark: SparkSession, limit: int = 4 << 20) -> SparkSession:
+    """The session, made to send at most ``limit`` bytes at a time to a Python worker.
+
+    By default a batch may hold 64 MB, which several copies of long texts turn into
+    more memory than a worker should need. A smaller setting stays as it is.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(key).removesuffix("b")) > limit:
+        spark.conf.set(key, f"{limit}b")
+    return spark

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import free_name, settled
+from strata.llm.common import free_name, others, settled
 from strata.operators.joins import broadcast_if_small
 
 #: Leading tokens that a leaf is found by.
@@ -57,7 +57,8 @@ def recurring_lines(lines: DataFrame, least_texts: int, least_share: float) -> D
 def without_recurring_lines(
     documents: DataFrame, least_texts: int = 10, least_share: float = 0.7, least_tokens: int = 4
 ) -> DataFrame:
-    """Adds ``n_lines``, ``n_dropped`` and ``kept_text`` to the documents.
+    """Adds ``n_lines``, ``n_dropped`` and ``kept_text`` to the documents, in place of
+    columns of that name.
 
     A line goes if at least ``least_texts`` different texts have its template, and at
     least ``least_share`` of the template's tokens are fixed. Lines under
@@ -78,7 +79,7 @@ def without_recurring_lines(
     split = free_name(documents, "text_lines")
     joined = joined.withColumn(split, F.split("text", "\n"))
     return joined.select(
-        *[F.col(f"`{name}`") for name in documents.columns],
+        *others(documents, "n_lines", "n_dropped", "kept_text"),
         F.greatest(F.size(split), F.lit(0)).cast("long").alias("n_lines"),
         F.greatest(F.size(places), F.lit(0)).cast("long").alias("n_dropped"),
         F.when(F.col(places).isNull(), F.col("text")).otherwise(_kept(split, places)).alias("kept_text"),

@@ -22,10 +22,11 @@ from strata.llm import (
     token_counts,
     vectors,
 )
+from strata.llm.common import with_modest_batches
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    return with_modest_batches(spark).read.parquet(f"{tables_dir}/{name}.parquet")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from xxhash import xxh64_digest
 
 from strata.llm.common import free_name, nulls_last, settled
 from strata.llm.components import components
+from strata.operators.joins import broadcast_if_small
 
 SEED = 42
 BITS = 64
@@ -175,20 +176,28 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
 def keep_one_of_each_group(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The documents without near copies of one with a smaller ``doc_id`` (NULL after all others).
 
-    Documents that resemble no other pass straight through; the rest are reduced
-    to one a group before the shuffle.
+    The choice is made on ids and hashes alone. Of rows that repeat an id and its
+    text, one stays.
     """
-    name, group = free_name(documents, "print"), free_name(documents, "near_group")
-    prints = settled(documents.select(fingerprint(F.col("text"), shingle_words).alias("print")))
-    counts = prints.groupBy("print").count()
-    grouped = counts.join(_groups(prints, max_bits), "print", "left")
-    shared = settled(
-        grouped.where("component IS NOT NULL OR count > 1").select(
-            F.col("print").alias(name), F.coalesce("component", "print").alias(group)
-        )
-    )
-    marked = documents.withColumn(name, fingerprint(F.col("text"), shingle_words)).join(shared, name, "left")
-    row = F.struct(*[F.col(f"`{column}`") for column in documents.columns])
-    first = F.min_by(row, F.struct(nulls_last(F.col("doc_id")), F.xxhash64("text"))).alias("first")
-    alone = marked.where(F.col(group).isNull()).drop(name, group)
-    return alone.unionByName(marked.where(F.col(group).isNotNull()).groupBy(group).agg(first).select("first.*"))
+    text_hash = F.xxhash64("text")
+    rows = settled(documents.select("doc_id", text_hash.alias("hash"), fingerprint(F.col("text"), shingle_words).alias("print")))
+    groups = settled(_groups(rows, max_bits))
+    grouped = rows.join(groups.hint("merge"), "print", "left").withColumn("component", F.coalesce("component", "print"))
+    order = F.struct(nulls_last(F.col("doc_id")), F.col("hash"))
+    first = settled(grouped.groupBy("component").agg(F.min(order).alias("first"), F.count("*").alias("rows")).where("rows > 1"))
+    shared = grouped.join(first.hint("merge"), "component").withColumn("stays", order == F.col("first"))
+    judged = settled(shared.groupBy("doc_id", "hash", "stays").count())
+
+    def listed(some: DataFrame) -> DataFrame:
+        renamed = some.select(F.col("doc_id").alias(id_name), F.col("hash").alias(hash_name))
+        return broadcast_if_small(renamed, some.count(), row_bytes=32)
+
+    id_name, hash_name = free_name(documents, "judged_id"), free_name(documents, "judged_hash")
+    same = documents["doc_id"].eqNullSafe(F.col(id_name)) & (text_hash == F.col(hash_name))
+    left = documents.join(listed(judged.where("NOT stays")), same, "left_anti")
+    repeated = judged.where("stays AND count > 1")
+    if repeated.isEmpty():
+        return left
+    row = F.struct(*[F.col(f"`{column}`") for column in documents.columns]).alias("row")
+    once = documents.join(listed(repeated), same).groupBy(id_name, hash_name).agg(F.first(row).alias("row"))
+    return left.join(listed(repeated), same, "left_anti").unionByName(once.select("row.*"))
