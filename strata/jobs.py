@@ -11,7 +11,9 @@ extract cut-off so repeated runs give identical tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.operators.joins import not_in
 from strata.operators.profile import profile_tables
 from strata.plans import checks as K
 from strata.plans import gold as G
@@ -19,7 +21,8 @@ from strata.plans import gold_checks as V
 from strata.plans import profiling as B
 from strata.plans import refresh as R
 from strata.plans import reports
-from strata.plans.silver import SILVER_BUILDERS, build_silver
+from strata.plans.history import sales_with_valid_version
+from strata.plans.silver import SILVER_BUILDERS, build_silver, clean_products, clean_sales, sales_rules
 from strata.session import EXTRACT_CUTOFF, AsOf
 from strata.sources import extracts as X
 from strata.sources.csv_files import conform
@@ -39,6 +42,17 @@ def _publish_silver(spark: SparkSession, tables_dir: str, table: str, as_of: AsO
     return wh.table("silver", table)
 
 
+def _star(spark: SparkSession, tables_dir: str, as_of: AsOf) -> G.Star:
+    return G.build_star(_silver(spark, tables_dir, as_of))
+
+
+def _publish_gold(spark: SparkSession, tables_dir: str, table: str, as_of: AsOf) -> DataFrame:
+    """Publish the whole star, so that no fact stays behind with another run's keys."""
+    wh = Warehouse.shared(spark)
+    wh.commit("gold", _star(spark, tables_dir, as_of).tables())
+    return wh.table("gold", table)
+
+
 # ------------------------------------------------------------------ silver
 
 
@@ -82,26 +96,17 @@ def load_silver(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTO
 
 def dim_customers(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
     """Customer dimension with gap-free surrogate keys, published to gold."""
-    dim = G.customer_dimension(_silver(spark, tables_dir, as_of))
-    wh = Warehouse.shared(spark)
-    wh.commit("gold", {"dim_customers": dim.df})
-    return wh.table("gold", "dim_customers")
+    return _publish_gold(spark, tables_dir, "dim_customers", as_of)
 
 
 def dim_products(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
     """Product dimension (current versions) with gap-free surrogate keys, published to gold."""
-    dim = G.product_dimension(_silver(spark, tables_dir, as_of))
-    wh = Warehouse.shared(spark)
-    wh.commit("gold", {"dim_products": dim.df})
-    return wh.table("gold", "dim_products")
+    return _publish_gold(spark, tables_dir, "dim_products", as_of)
 
 
 def fact_sales(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
     """Sales fact, published together with both dimensions of the same run."""
-    star = G.build_star(_silver(spark, tables_dir, as_of))
-    wh = Warehouse.shared(spark)
-    wh.commit("gold", star.tables())
-    return wh.table("gold", "fact_sales")
+    return _publish_gold(spark, tables_dir, "fact_sales", as_of)
 
 
 def build_gold(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
@@ -111,8 +116,7 @@ def build_gold(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOF
 
 def sales_star_join(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
     """Wide sales export: fact rows with product and customer attributes."""
-    star = G.build_star(_silver(spark, tables_dir, as_of))
-    return G.star_join(star.fact_sales, star.dim_products, star.dim_customers)
+    return G.star_join(_star(spark, tables_dir, as_of))
 
 
 # ------------------------------------------------------------------ silver checks
@@ -218,15 +222,13 @@ def gender_resolution_preview(spark: SparkSession, tables_dir: str, as_of: AsOf
 
 def fact_missing_customers(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
     """Fact rows with no customer, with their product."""
-    star = G.build_star(_silver(spark, tables_dir, as_of))
-    return V.fact_missing_customers(star.fact_sales, star.dim_products)
+    return V.fact_missing_customers(_star(spark, tables_dir, as_of))
 
 
 def gold_checks_summary(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
     """Row counts of the three gold-model checks."""
     silver = _silver(spark, tables_dir, as_of)
-    star = G.build_star(silver)
-    return V.gold_check_summary(silver, star.fact_sales, star.dim_products)
+    return V.gold_check_summary(silver, G.build_star(silver))
 
 
 # ------------------------------------------------------------------ reports
@@ -234,22 +236,61 @@ def gold_checks_summary(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTR
 
 def sales_by_category_month(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
     """Sales, quantity and lines per product category and order month."""
-    star = G.build_star(_silver(spark, tables_dir, as_of))
-    return reports.sales_by_category_month(star.fact_sales, star.dim_products)
+    return reports.sales_by_category_month(_star(spark, tables_dir, as_of))
 
 
 def sales_by_country_year(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
     """Sales, lines and distinct orders per customer country and order year."""
-    star = G.build_star(_silver(spark, tables_dir, as_of))
-    return reports.sales_by_country_year(star.fact_sales, star.dim_customers)
+    return reports.sales_by_country_year(_star(spark, tables_dir, as_of))
 
 
 def top_customers_by_sales(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
     """The 100 customers with the highest total sales."""
-    star = G.build_star(_silver(spark, tables_dir, as_of))
+    star = _star(spark, tables_dir, as_of)
     return reports.top_customers_by_sales(star.fact_sales, star.dim_customers)
 
 
+def customer_report(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Orders, products, sales, average order value and recency for every customer."""
+    return reports.customer_report(_star(spark, tables_dir, as_of), as_of)
+
+
+def product_year_performance(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Yearly sales of each product against its previous year and its own average."""
+    return reports.product_year_performance(_star(spark, tables_dir, as_of))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Customers of each first-order month that order again in later months."""
+    return reports.customer_retention(_star(spark, tables_dir, as_of))
+
+
+def sales_reconciliation(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Control totals per order year across bronze, silver and gold."""
+    bronze = read_bronze(spark, tables_dir)
+    raw = bronze["crm_sales_details"].withColumn("raw_amount", F.col("sls_sales"))
+    cleaned = sales_rules(raw, also=["raw_amount"])
+    return reports.sales_reconciliation(cleaned, "raw_amount", G.build_star(build_silver(bronze, as_of)))
+
+
+# ------------------------------------------------------------------ product history
+
+
+def products_never_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product versions whose number is NOT IN the raw sales lines, by SQL's NULL rules."""
+    bronze = read_bronze(spark, tables_dir)
+    products = clean_products(bronze["crm_prd_info"], stamp=False)
+    return not_in(products, "prd_key", bronze["crm_sales_details"], "sls_prd_key")
+
+
+def product_history_current_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales lines with the product versions that were valid on their order date."""
+    bronze = read_bronze(spark, tables_dir)
+    return sales_with_valid_version(
+        clean_sales(bronze["crm_sales_details"], stamp=False), clean_products(bronze["crm_prd_info"], stamp=False)
+    )
+
+
 # ------------------------------------------------------------------ bronze profiling
 
 
@@ -383,3 +424,8 @@ def extract_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
     """Bronze, silver, gold and the silver checks in one rerunnable run."""
     return R.warehouse_refresh(spark, Warehouse.shared(spark), read_bronze(spark, tables_dir), as_of)
+
+
+def create_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze and silver emptied to their typed tables; one row per column, read back."""
+    return R.create_empty_tables(Warehouse.shared(spark))

@@ -8,7 +8,8 @@ across tasks (``salted_join``); adaptive execution remains on as a second line.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,34 +45,25 @@ def left_lookup(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str)
     return joined.drop("_lookup_key")
 
 
-def hot_keys(df: DataFrame, key: str, share: float) -> list:
-    """Keys holding more than ``share`` of the rows of ``df`` (at most ``1 / share`` keys).
+def hot_keys(df: DataFrame, key: str, share: float) -> dict:
+    """Keys holding more than ``share`` of the rows, with the share each holds.
 
-    One partial-aggregating count per key; only the few keys above the bar
-    reach the driver.
+    One partial-aggregating count per key; at most ``1 / share`` keys reach the driver.
     """
-    total = df.count()
-    if total == 0:
-        return []
-    bar = max(1, int(total * share))
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return [r[key] for r in counts.where(F.col("_n") > bar).select(key).collect()]
+    return hot_keys_of_columns(df, [key], share)[key]
 
 
-def hot_keys_of_columns(df: DataFrame, cols: Sequence[str], share: float) -> dict[str, list]:
-    """``hot_keys`` for several columns in one pass: one aggregation over
-    (column, value) pairs; at most ``1 / share`` keys per column reach the driver."""
+def hot_keys_of_columns(df: DataFrame, cols: Sequence[str], share: float) -> dict[str, dict]:
+    """``hot_keys`` for several columns in one pass over (column, value) pairs."""
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols]))
     per_value = df.select(pairs.alias("p")).groupBy("p.c", "p.v").agg(F.count(F.lit(1)).alias("n"))
     totals = per_value.groupBy("c").agg(F.sum("n").alias("total"))
-    hot = per_value.join(F.broadcast(totals), "c").where(
-        F.col("v").isNotNull() & (F.col("n") > F.greatest(F.lit(1), F.floor(F.col("total") * share)))
-    )
-    found: dict[str, list] = {c: [] for c in cols}
+    held = per_value.join(F.broadcast(totals), "c").withColumn("share", F.col("n") / F.col("total"))
+    found: dict[str, dict] = {c: {} for c in cols}
     types = dict(df.dtypes)
-    for row in hot.select("c", "v").collect():
-        found[row["c"]].append(row["v"])
-    return {c: [_typed(v, types[c]) for v in vs] for c, vs in found.items()}
+    for row in held.where(F.col("v").isNotNull() & (F.col("share") > share) & (F.col("n") > 1)).collect():
+        found[row["c"]][_typed(row["v"], types[row["c"]])] = row["share"]
+    return found
 
 
 def _typed(text: str, data_type: str):
@@ -79,38 +71,35 @@ def _typed(text: str, data_type: str):
 
 
 def salted_join(
-    df: DataFrame, lookup: DataFrame, left_key: str, right_key: str, hot: list, buckets: int, how: str = "left"
+    df: DataFrame, lookup: DataFrame, left_key: str, right_key: str, hot: Mapping, tasks: int, how: str = "left"
 ) -> DataFrame:
-    """Equi-join on ``left_key = right_key`` that spreads each hot key over ``buckets`` tasks.
+    """Equi-join on ``left_key = right_key`` that spreads hot keys and NULLs over tasks.
 
-    Rows of a hot key get a salt from a hash of the whole row; the lookup rows
-    of hot keys are repeated once per salt (``len(hot) * buckets`` extra rows,
-    bounded because hot keys are few); every other key keeps salt 0.  Works for
-    ``left``, ``left_semi`` and ``left_anti``: each row still meets exactly the
-    lookup rows of its key.  The right key column is dropped.
+    A hot key gets buckets in proportion to its share, and its lookup rows are
+    repeated once per bucket: about ``2 * tasks`` extra rows for all hot keys
+    together, if the lookup has one row each. NULL keys match nothing, so they are
+    spread over all tasks. Works for ``left``, ``left_semi`` and ``left_anti``: each
+    row still meets exactly the lookup rows of its key. The right key column is dropped.
     """
-    if not hot:
-        renamed = lookup.withColumnRenamed(right_key, "_lookup_key")
-        return df.join(renamed, df[left_key] == renamed["_lookup_key"], how).drop("_lookup_key")
-    is_hot_left = F.col(left_key).isin(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    salted = df.withColumn("_salt", F.when(is_hot_left, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
-    spread = F.when(F.col(right_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    repeated = lookup.withColumn("_lookup_salt", F.explode(spread.cast("array<bigint>"))).withColumnRenamed(
-        right_key, "_lookup_key"
+    salt, copies = F.when(F.col(left_key).isNull(), F.pmod(row_hash, F.lit(tasks))), F.lit(1)
+    if hot:
+        key_type = dict(df.dtypes)[left_key]
+        spread = [(F.lit(key).cast(key_type), F.lit(math.ceil(2 * share * tasks))) for key, share in hot.items()]
+        buckets = F.create_map(*[column for pair in spread for column in pair])
+        salt = salt.when(F.element_at(buckets, F.col(left_key)).isNotNull(), F.pmod(row_hash, F.element_at(buckets, F.col(left_key))))
+        copies = F.coalesce(F.element_at(buckets, F.col(right_key)), F.lit(1))
+    salted = df.withColumn("_salt", salt.otherwise(F.lit(0)).cast("bigint"))
+    repeated = (
+        lookup.where(F.col(right_key).isNotNull())
+        .withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), copies - 1).cast("array<bigint>")))
+        .withColumnRenamed(right_key, "_lookup_key")
     )
     cond = (salted[left_key] == repeated["_lookup_key"]) & (salted["_salt"] == repeated["_lookup_salt"])
     out = salted.join(repeated, cond, how).drop("_salt")
     return out if how in ("left_semi", "left_anti") else out.drop("_lookup_key", "_lookup_salt")
 
 
-def salted_left_lookup(
-    df: DataFrame, lookup: DataFrame, left_key: str, right_key: str, hot: list, buckets: int
-) -> DataFrame:
-    """``left_lookup`` that spreads each hot key over ``buckets`` tasks."""
-    return salted_join(df, lookup, left_key, right_key, hot, buckets, "left")
-
-
 def lookup_join(
     df: DataFrame,
     lookup: DataFrame,
@@ -120,27 +109,27 @@ def lookup_join(
     row_bytes: int = LOOKUP_ROW_BYTES,
     hot_share: float | None = None,
     how: str = "left",
-    hot: list | None = None,
+    hot: Mapping | None = None,
 ) -> DataFrame:
     """Join a large table to a lookup of known size (``left``, ``left_semi`` or ``left_anti``).
 
     Broadcast when the lookup provably fits the broadcast limit; otherwise
     a shuffle join in which keys holding more than ``hot_share`` of the rows
-    (default: more than half a task's fair share) are salted across tasks;
+    (default: twice a task's fair share) are salted across tasks;
     ``hot`` passes keys already found (see ``hot_keys_of_columns``).
     """
     if fits_broadcast(df, lookup_rows, row_bytes):
         renamed = F.broadcast(lookup.withColumnRenamed(right_key, "_lookup_key"))
         return df.join(renamed, df[left_key] == renamed["_lookup_key"], how).drop("_lookup_key")
-    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if hot is None:
         hot = hot_keys(df, left_key, hot_share if hot_share is not None else default_hot_share(df))
-    return salted_join(df, lookup, left_key, right_key, hot, buckets, how)
+    return salted_join(df, lookup, left_key, right_key, hot, tasks, how)
 
 
 def default_hot_share(df: DataFrame) -> float:
-    """Half of one task's fair share of the rows."""
-    return 0.5 / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Twice one task's fair share of the rows: at most half as many hot keys as tasks."""
+    return 2 / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fits_broadcast(df: DataFrame, rows: int, row_bytes: int = LOOKUP_ROW_BYTES) -> bool:
@@ -197,8 +186,3 @@ def not_in(df: DataFrame, value: Column | str, parent: DataFrame, parent_key: st
     keys = parent.select(F.col(parent_key).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
     out = lookup_join(tagged, keys, "_not_in_value", "_parent_key", stats["n_keys"], row_bytes=64, how="left_anti")
     return out.drop("_not_in_value")
-
-
-def orphan_count(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, name: str) -> DataFrame:
-    """One row with the number of orphans (zero included)."""
-    return orphans(child, child_key, parent, parent_key).agg(F.count(F.lit(1)).alias(name))

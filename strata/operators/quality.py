@@ -81,11 +81,6 @@ def date_sanity_rule(
 # ---------------------------------------------------------------- checks
 
 
-def check_rows(df: DataFrame, rule: Column) -> DataFrame:
-    """Rows for which ``rule`` is TRUE."""
-    return df.where(rule)
-
-
 def check_key(df: DataFrame, key_cols: Sequence[str], count_name: str = "duplicate_count") -> DataFrame:
     """Key values that repeat or have a NULL part, with their row count."""
     counted = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias(count_name))
@@ -127,10 +122,6 @@ def check_fanout(joined: DataFrame, key: str, count_name: str = "count_rows") ->
 # ---------------------------------------------------------------- profiles
 
 
-def value_range(df: DataFrame, col: str) -> DataFrame:
-    return df.agg(F.min(col).alias(f"min_{col}"), F.max(col).alias(f"max_{col}"))
-
-
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct values or tuples, NULL counted as a value."""
     return df.select(*cols).distinct()

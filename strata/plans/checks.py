@@ -20,7 +20,6 @@ from strata.functions import cleanse as C
 from strata.operators import quality as Q
 from strata.operators.joins import distinct_keys, lookup_join, not_in, orphans
 from strata.operators.ordering import keys
-from strata.plans.silver import SILVER_CTES
 from strata.session import AsOf, as_of_value
 from strata.sources.schemas import SILVER_DDL, column_names, without_stamp
 
@@ -318,221 +317,18 @@ def silver_check_summary(silver: dict[str, DataFrame], as_of: AsOf = None) -> Da
     cat_orphans = product_category_orphans(silver)
     for check_id in ("Q11", "Q30"):
         parts.append(_count(cat_orphans.where(F.col("check_id") == check_id), check_id, "crm_prd_info"))
-    # Q16 and Q17 both count sales lines: one pass with two lookups gives both.
-    missing = orphan_counts(silver)
-    sales_label = F.lit(TABLE_LABELS["crm_sales_details"]).alias("table_name")
+    # One pass over sales counts both kinds of orphans; Q33 and Q34 report them as one row each.
+    counts = "'Q16', sales_missing_products, 'Q17', sales_missing_customers, 'Q33', 1L, 'Q34', 1L"
     parts.append(
-        missing.select(
-            F.expr("stack(2, 'Q16', sales_missing_products, 'Q17', sales_missing_customers) AS (check_id, n_rows)")
-        ).select("check_id", sales_label, "n_rows")
+        orphan_counts(silver)
+        .select(F.expr(f"stack(4, {counts}) AS (check_id, n_rows)"))
+        .select("check_id", F.lit(TABLE_LABELS["crm_sales_details"]).alias("table_name"), "n_rows")
     )
-    q22 = _count(demographics_orphans(silver), "Q22", "erp_cust_az12")
-    q26 = _count(location_orphans(silver), "Q26", "erp_loc_a101")
-    parts += [q22, q26, q22.withColumn("check_id", F.lit("Q31")), q26.withColumn("check_id", F.lit("Q32"))]
-    for check_id in ("Q33", "Q34"):
-        parts.append(missing.select(F.lit(check_id).alias("check_id"), sales_label, F.lit(1).cast("bigint").alias("n_rows")))
+    for check_ids, orphaned, table in (
+        (("Q22", "Q31"), demographics_orphans(silver), "erp_cust_az12"),
+        (("Q26", "Q32"), location_orphans(silver), "erp_loc_a101"),
+    ):
+        counted = _count(orphaned, "", table).drop("check_id")
+        both = F.explode(F.array(*[F.lit(check_id) for check_id in check_ids])).alias("check_id")
+        parts.append(counted.select(both, "table_name", "n_rows"))
     return _union(parts)
-
-
-# ----------------------------------------------------------------------------
-# Reference SQL (DuckDB), from the bronze tables, for a load at 2025-01-01.
-
-_PAD = "{c} <> trim({c}, ' ')"
-
-
-def _padded_sql(cols: list[str]) -> str:
-    return " OR ".join(_PAD.format(c=c) for c in cols)
-
-
-_KEY_CHECKS_BODY = f"""
-SELECT 'Q1' AS check_id, CAST(cst_id AS VARCHAR) AS key_1, CAST(NULL AS VARCHAR) AS key_2, count(*) AS duplicate_count
-  FROM s_customers GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL
-UNION ALL SELECT 'Q6', CAST(prd_id AS VARCHAR), NULL, count(*) FROM s_products GROUP BY prd_id
-  HAVING count(*) > 1 OR prd_id IS NULL
-UNION ALL SELECT 'Q12', sls_ord_num, sls_prd_key, count(*) FROM s_sales GROUP BY sls_ord_num, sls_prd_key
-  HAVING count(*) > 1 OR sls_ord_num IS NULL OR sls_prd_key IS NULL
-UNION ALL SELECT 'Q18', cid, NULL, count(*) FROM s_demographics GROUP BY cid HAVING count(*) > 1 OR cid IS NULL
-UNION ALL SELECT 'Q23', cid, NULL, count(*) FROM s_locations GROUP BY cid HAVING count(*) > 1 OR cid IS NULL
-UNION ALL SELECT 'Q27', id, NULL, count(*) FROM s_categories GROUP BY id HAVING count(*) > 1 OR id IS NULL
-"""
-KEY_CHECKS_SQL = f"WITH {SILVER_CTES} {_KEY_CHECKS_BODY}"
-
-
-def _padding_sql_part(check_id: str, table_cte: str, col: str) -> str:
-    return (
-        f"SELECT '{check_id}' AS check_id, '{col}' AS column_name, {col} AS value, count(*) AS n_rows "
-        f"FROM {table_cte} WHERE {_PAD.format(c=col)} GROUP BY {col}"
-    )
-
-
-_CTE_OF = {
-    "crm_cust_info": "s_customers",
-    "crm_prd_info": "s_products",
-    "crm_sales_details": "s_sales",
-    "erp_cust_az12": "s_demographics",
-    "erp_loc_a101": "s_locations",
-    "erp_px_cat_g1v2": "s_categories",
-}
-
-PADDING_CHECKS_SQL = f"WITH {SILVER_CTES} " + "\nUNION ALL ".join(
-    _padding_sql_part(check_id, _CTE_OF[table], col) for check_id, table, cols in PADDING_CHECKS for col in cols
-)
-
-DOMAIN_CHECKS_SQL = f"WITH {SILVER_CTES} " + "\nUNION ALL ".join(
-    f"SELECT DISTINCT '{check_id}' AS check_id, {col} AS value FROM {_CTE_OF[table]} "
-    f"WHERE {col} NOT IN ({', '.join(repr(a) for a in allowed)})"
-    for check_id, table, col, allowed in DOMAIN_CHECKS
-)
-
-_CATEGORY_BLANK_CHECK_BODY = f"""
-SELECT id, cat, subcat, maintenance FROM s_categories
-WHERE trim(cat, ' ') = '' OR trim(subcat, ' ') = '' OR trim(maintenance, ' ') = ''
-"""
-CATEGORY_BLANK_CHECK_SQL = f"WITH {SILVER_CTES} {_CATEGORY_BLANK_CHECK_BODY}"
-
-_CUSTOMER_DATE_CHECK_BODY = f"""
-SELECT {', '.join(CUSTOMER_COLUMNS)} FROM s_customers
-WHERE cst_create_date IS NULL OR cst_create_date < DATE '1900-01-01' OR cst_create_date > DATE '2025-01-01'
-"""
-CUSTOMER_DATE_CHECK_SQL = f"WITH {SILVER_CTES} {_CUSTOMER_DATE_CHECK_BODY}"
-
-_PRODUCT_DATE_CHECK_BODY = f"""
-SELECT {', '.join(PRODUCT_COLUMNS)} FROM s_products
-WHERE prd_start_dt IS NULL OR prd_end_dt IS NULL OR prd_start_dt > prd_end_dt
-   OR prd_start_dt < DATE '1900-01-01' OR prd_start_dt > DATE '2025-01-01'
-"""
-PRODUCT_DATE_CHECK_SQL = f"WITH {SILVER_CTES} {_PRODUCT_DATE_CHECK_BODY}"
-
-_PRODUCT_HISTORY_OVERLAP_BODY = f"""
-SELECT prd_key, prd_start_dt, prd_end_dt, prev_end_dt FROM (
-  SELECT prd_key, prd_start_dt, prd_end_dt,
-         lag(prd_end_dt) OVER (PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS LAST, prd_id ASC NULLS LAST,
-                               prd_end_dt ASC NULLS LAST, cat_id ASC NULLS LAST) AS prev_end_dt
-  FROM s_products)
-WHERE prev_end_dt IS NOT NULL AND prd_start_dt <= prev_end_dt
-"""
-PRODUCT_HISTORY_OVERLAP_SQL = f"WITH {SILVER_CTES} {_PRODUCT_HISTORY_OVERLAP_BODY}"
-
-_PRODUCT_CATEGORY_ORPHANS_BODY = f"""
-SELECT DISTINCT 'Q11' AS check_id, cat_id FROM s_products
-WHERE cat_id IS NULL OR cat_id NOT IN (SELECT id FROM s_categories)
-UNION ALL
-SELECT DISTINCT 'Q30', p.cat_id FROM s_products p
-WHERE NOT EXISTS (SELECT 1 FROM s_categories c WHERE c.id = p.cat_id)
-"""
-PRODUCT_CATEGORY_ORPHANS_SQL = f"WITH {SILVER_CTES} {_PRODUCT_CATEGORY_ORPHANS_BODY}"
-
-_SALES_DATE_CHECK_BODY = f"""
-SELECT {', '.join(SALES_COLUMNS)} FROM s_sales
-WHERE sls_order_dt IS NULL OR sls_ship_dt IS NULL OR sls_due_dt IS NULL
-   OR sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt OR sls_order_dt < DATE '1900-01-01'
-   OR sls_order_dt > DATE '2025-01-01' OR sls_ship_dt > DATE '2025-01-01' OR sls_due_dt > DATE '2025-01-01'
-"""
-SALES_DATE_CHECK_SQL = f"WITH {SILVER_CTES} {_SALES_DATE_CHECK_BODY}"
-
-_SALES_MEASURE_CHECK_BODY = f"""
-SELECT {', '.join(SALES_COLUMNS)} FROM s_sales
-WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL
-   OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0 OR sls_sales <> sls_quantity * sls_price
-"""
-SALES_MEASURE_CHECK_SQL = f"WITH {SILVER_CTES} {_SALES_MEASURE_CHECK_BODY}"
-
-_SALES_ORPHAN_PRODUCTS_BODY = f"""
-SELECT {', '.join('s.' + c for c in SALES_COLUMNS)} FROM s_sales s
-WHERE NOT EXISTS (SELECT 1 FROM s_products p WHERE p.prd_key = s.sls_prd_key)
-"""
-SALES_ORPHAN_PRODUCTS_SQL = f"WITH {SILVER_CTES} {_SALES_ORPHAN_PRODUCTS_BODY}"
-
-_SALES_ORPHAN_CUSTOMERS_BODY = f"""
-SELECT {', '.join('s.' + c for c in SALES_COLUMNS)} FROM s_sales s
-WHERE NOT EXISTS (SELECT 1 FROM s_customers c WHERE c.cst_id = s.sls_cust_id)
-"""
-SALES_ORPHAN_CUSTOMERS_SQL = f"WITH {SILVER_CTES} {_SALES_ORPHAN_CUSTOMERS_BODY}"
-
-_DEMOGRAPHICS_BIRTHDATE_CHECK_BODY = f"""
-SELECT cid, bdate, gen FROM s_demographics
-WHERE bdate IS NULL OR bdate < DATE '1900-01-01' OR bdate > DATE '2025-01-01'
-"""
-DEMOGRAPHICS_BIRTHDATE_CHECK_SQL = f"WITH {SILVER_CTES} {_DEMOGRAPHICS_BIRTHDATE_CHECK_BODY}"
-
-_DEMOGRAPHICS_ORPHANS_BODY = f"""
-SELECT d.cid, d.bdate, d.gen FROM s_demographics d
-WHERE NOT EXISTS (SELECT 1 FROM s_customers c WHERE c.cst_key = d.cid)
-"""
-DEMOGRAPHICS_ORPHANS_SQL = f"WITH {SILVER_CTES} {_DEMOGRAPHICS_ORPHANS_BODY}"
-
-_LOCATION_ORPHANS_BODY = f"""
-SELECT l.cid, l.cntry FROM s_locations l
-WHERE NOT EXISTS (SELECT 1 FROM s_customers c WHERE c.cst_key = l.cid)
-"""
-LOCATION_ORPHANS_SQL = f"WITH {SILVER_CTES} {_LOCATION_ORPHANS_BODY}"
-
-_ORPHAN_COUNTS_BODY = f"""
-SELECT (SELECT count(*) FROM s_sales s WHERE NOT EXISTS (SELECT 1 FROM s_products p WHERE p.prd_key = s.sls_prd_key))
-         AS sales_missing_products,
-       (SELECT count(*) FROM s_sales s WHERE NOT EXISTS (SELECT 1 FROM s_customers c WHERE c.cst_id = s.sls_cust_id))
-         AS sales_missing_customers
-"""
-ORPHAN_COUNTS_SQL = f"WITH {SILVER_CTES} {_ORPHAN_COUNTS_BODY}"
-
-
-def _count_sql(check_id: str, table_label: str, body: str) -> str:
-    return f"SELECT '{check_id}' AS check_id, '{table_label}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM ({body})"
-
-
-def _summary_sql() -> str:
-    parts = []
-    for check_id, table, cols in KEY_CHECKS:
-        cte = _CTE_OF[table]
-        keys_sql = ", ".join(cols)
-        nulls = " OR ".join(f"{c} IS NULL" for c in cols)
-        parts.append(
-            _count_sql(
-                check_id,
-                TABLE_LABELS[table],
-                f"SELECT 1 FROM {cte} GROUP BY {keys_sql} HAVING count(*) > 1 OR {nulls}",
-            )
-        )
-    for check_id, table, cols in PADDING_CHECKS:
-        parts.append(
-            _count_sql(check_id, TABLE_LABELS[table], f"SELECT 1 FROM {_CTE_OF[table]} WHERE {_padded_sql(cols)}")
-        )
-    for check_id, table, col, allowed in DOMAIN_CHECKS:
-        parts.append(
-            _count_sql(
-                check_id,
-                TABLE_LABELS[table],
-                f"SELECT DISTINCT {col} FROM {_CTE_OF[table]} WHERE {col} NOT IN ({', '.join(repr(a) for a in allowed)})",
-            )
-        )
-    singles = [
-        ("Q5", "crm_cust_info", _CUSTOMER_DATE_CHECK_BODY),
-        ("Q9", "crm_prd_info", _PRODUCT_DATE_CHECK_BODY),
-        ("Q10", "crm_prd_info", _PRODUCT_HISTORY_OVERLAP_BODY),
-        ("Q14", "crm_sales_details", _SALES_DATE_CHECK_BODY),
-        ("Q15", "crm_sales_details", _SALES_MEASURE_CHECK_BODY),
-        ("Q16", "crm_sales_details", _SALES_ORPHAN_PRODUCTS_BODY),
-        ("Q17", "crm_sales_details", _SALES_ORPHAN_CUSTOMERS_BODY),
-        ("Q21", "erp_cust_az12", _DEMOGRAPHICS_BIRTHDATE_CHECK_BODY),
-        ("Q22", "erp_cust_az12", _DEMOGRAPHICS_ORPHANS_BODY),
-        ("Q31", "erp_cust_az12", _DEMOGRAPHICS_ORPHANS_BODY),
-        ("Q26", "erp_loc_a101", _LOCATION_ORPHANS_BODY),
-        ("Q32", "erp_loc_a101", _LOCATION_ORPHANS_BODY),
-        ("Q29", "erp_px_cat_g1v2", _CATEGORY_BLANK_CHECK_BODY),
-    ]
-    for check_id, table, sql in singles:
-        parts.append(_count_sql(check_id, TABLE_LABELS[table], sql))
-    for check_id in ("Q11", "Q30"):
-        parts.append(
-            _count_sql(
-                check_id,
-                "products",
-                f"SELECT * FROM ({_PRODUCT_CATEGORY_ORPHANS_BODY}) WHERE check_id = '{check_id}'",
-            )
-        )
-    parts.append("SELECT 'Q33', 'sales', CAST(1 AS BIGINT)")
-    parts.append("SELECT 'Q34', 'sales', CAST(1 AS BIGINT)")
-    return f"WITH {SILVER_CTES} " + "\nUNION ALL ".join(parts)
-
-
-SILVER_CHECKS_SUMMARY_SQL = _summary_sql()

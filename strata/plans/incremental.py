@@ -34,7 +34,7 @@ SALES_TABLE = "sales_incremental"
 
 
 def _existing(wh: Warehouse, layer: str, table: str, like: DataFrame) -> DataFrame:
-    if table in {t for t, _, _ in wh.pointer(layer)}:
+    if wh.has(layer, table):
         return wh.table(layer, table)
     return like.limit(0)
 

@@ -1,42 +1,41 @@
-"""Sales reports over the gold star schema.
+"""Reports over the gold star schema.
 
-Each report joins the fact to one dimension on its surrogate key (broadcast
-only when the dimension's exact row count is small, hot keys salted
-otherwise) and aggregates with
-map-side partial aggregation, so a hot customer or product is pre-summed in
-every input partition before the shuffle.
+Dimension attributes come with the lookup that finds the surrogate keys
+(``Star.lines``), and totals are pre-summed in every input partition before the
+shuffle, so a hot customer or product costs one row per partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.joins import lookup_join
 from strata.operators.numbering import Numbered
-from strata.plans.gold import GOLD_CTES
+from strata.plans.gold import Star
+from strata.session import AsOf, as_of_value
 
 TOP_CUSTOMERS = 100
 
 
-def sales_by_category_month(fact: DataFrame, dim_products: Numbered) -> DataFrame:
+def _total(column: str) -> Column:
+    """Sum without NULLs; 0 when there is nothing to add."""
+    return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+
+
+def sales_by_category_month(star: Star) -> DataFrame:
     """Sales, quantity and line count per product category and order month."""
-    categories = dim_products.df.select(F.col("product_key").alias("_pk"), "category")
-    facts = fact.select("product_key", "order_date", "sales_amount", "quantity")
-    joined = lookup_join(facts, categories, "product_key", "_pk", dim_products.count)
-    return joined.groupBy("category", F.trunc("order_date", "month").alias("order_month")).agg(
+    lines = star.lines(product=["category"])
+    return lines.groupBy("category", F.trunc("order_date", "month").alias("order_month")).agg(
         F.sum("sales_amount").cast("bigint").alias("total_sales"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.count(F.lit(1)).alias("n_lines"),
     )
 
 
-def sales_by_country_year(fact: DataFrame, dim_customers: Numbered) -> DataFrame:
+def sales_by_country_year(star: Star) -> DataFrame:
     """Sales, line count and distinct orders per customer country and order year."""
-    countries = dim_customers.df.select(F.col("customer_key").alias("_ck"), "country")
-    facts = fact.select("customer_key", "order_number", "order_date", "sales_amount")
-    joined = lookup_join(facts, countries, "customer_key", "_ck", dim_customers.count)
-    return joined.groupBy("country", F.year("order_date").alias("order_year")).agg(
+    lines = star.lines(customer=["country"])
+    return lines.groupBy("country", F.year("order_date").alias("order_year")).agg(
         F.sum("sales_amount").cast("bigint").alias("total_sales"),
         F.count(F.lit(1)).alias("n_lines"),
         F.countDistinct("order_number").alias("n_orders"),
@@ -46,18 +45,13 @@ def sales_by_country_year(fact: DataFrame, dim_customers: Numbered) -> DataFrame
 def top_customers_by_sales(fact: DataFrame, dim_customers: Numbered, top: int = TOP_CUSTOMERS) -> DataFrame:
     """The ``top`` customers by total sales (ties by customer key), with their id.
 
-    Totals are partial-aggregated per customer; the top rows are picked with a
-    bounded per-partition top-k (``orderBy`` + ``limit``), so only ``top`` rows
-    per partition reach the final merge, and only those ``top`` rows are then
-    joined to the dimension (broadcast: their count is bounded by ``top``).
+    Only ``top`` rows per partition reach the final merge, and only those ``top`` rows
+    are then joined to the dimension (broadcast: their count is bounded by ``top``).
     """
     per_customer = (
         fact.where(F.col("customer_key").isNotNull())
         .groupBy("customer_key")
-        .agg(
-            F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("total_sales"),
-            F.countDistinct("order_number").alias("n_orders"),
-        )
+        .agg(_total("sales_amount").alias("total_sales"), F.countDistinct("order_number").alias("n_orders"))
     )
     ranked_order = [F.col("total_sales").desc(), F.col("customer_key").asc()]
     best = per_customer.orderBy(*ranked_order).limit(top)
@@ -69,37 +63,84 @@ def top_customers_by_sales(fact: DataFrame, dim_customers: Numbered, top: int =
     )
 
 
-# ----------------------------------------------------------------------------
-# Reference SQL (DuckDB), from the bronze tables, for a load at 2025-01-01.
+def customer_report(star: Star, as_of: AsOf = None) -> DataFrame:
+    """Orders, products, sales and recency of every customer, those without sales included."""
+    sales = star.fact_sales.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
+        F.countDistinct("order_number").alias("n_orders"),
+        F.countDistinct("product_key").alias("n_products"),
+        _total("sales_amount").alias("total_sales"),
+        _total("quantity").alias("total_quantity"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
+    customers = star.dim_customers.df.select("customer_key", "customer_id", "country")
+    zero = F.lit(0).cast("bigint")
+    counts = {name: F.coalesce(name, zero) for name in ("n_orders", "n_products", "total_sales", "total_quantity")}
+    return (
+        customers.join(sales, "customer_key", "left")
+        .withColumns(counts)
+        .withColumn("days_since_last_order", F.datediff(F.lit(as_of_value(as_of).date()), "last_order_date"))
+        .withColumn("average_order_value", F.when(F.col("n_orders") > 0, F.col("total_sales") / F.col("n_orders")))
+    )
 
-SALES_BY_CATEGORY_MONTH_SQL = f"""
-WITH {GOLD_CTES}
-SELECT p.category, CAST(date_trunc('month', f.order_date) AS DATE) AS order_month,
-       CAST(sum(f.sales_amount) AS BIGINT) AS total_sales, CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
-       count(*) AS n_lines
-FROM g_fact f LEFT JOIN g_products p ON f.product_key = p.product_key
-GROUP BY 1, 2
-"""
 
-SALES_BY_COUNTRY_YEAR_SQL = f"""
-WITH {GOLD_CTES}
-SELECT c.country, CAST(year(f.order_date) AS INTEGER) AS order_year,
-       CAST(sum(f.sales_amount) AS BIGINT) AS total_sales, count(*) AS n_lines,
-       count(DISTINCT f.order_number) AS n_orders
-FROM g_fact f LEFT JOIN g_customers c ON f.customer_key = c.customer_key
-GROUP BY 1, 2
-"""
+def product_year_performance(star: Star) -> DataFrame:
+    """Yearly sales of each product beside its previous year and its yearly average.
 
-TOP_CUSTOMERS_BY_SALES_SQL = f"""
-WITH {GOLD_CTES},
-per_customer AS (
-  SELECT customer_key, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS total_sales,
-         count(DISTINCT order_number) AS n_orders
-  FROM g_fact WHERE customer_key IS NOT NULL GROUP BY customer_key),
-ranked AS (
-  SELECT CAST(row_number() OVER (ORDER BY total_sales DESC, customer_key ASC) AS INTEGER) AS sales_rank, *
-  FROM per_customer)
-SELECT r.sales_rank, r.customer_key, c.customer_id, r.total_sales, r.n_orders
-FROM ranked r JOIN g_customers c ON r.customer_key = c.customer_key
-WHERE r.sales_rank <= {TOP_CUSTOMERS}
-"""
+    The totals have one row per product and year, so a product's few years meet in
+    the windows, never its sales lines.
+    """
+    dated = star.fact_sales.where(F.col("product_key").isNotNull() & F.col("order_date").isNotNull())
+    yearly = dated.groupBy("product_key", F.year("order_date").alias("order_year")).agg(
+        _total("sales_amount").alias("total_sales")
+    )
+    product = Window.partitionBy("product_key")
+    year_before = product.orderBy("order_year").rangeBetween(-1, -1)
+    compared = yearly.withColumn("previous_year_sales", F.max("total_sales").over(year_before))
+    names = star.dim_products.df.select("product_key", "product_number", "product_name")
+    return compared.withColumn("average_year_sales", F.avg("total_sales").over(product)).join(names, "product_key").select(
+        "product_key",
+        "order_year",
+        "product_number",
+        "product_name",
+        "total_sales",
+        "previous_year_sales",
+        (F.col("total_sales") - F.col("previous_year_sales")).alias("sales_change"),
+        "average_year_sales",
+    )
+
+
+def customer_retention(star: Star) -> DataFrame:
+    """How many of the customers that first ordered in a month order again in each later one."""
+    orders = star.lines(customer=["customer_id"]).where(
+        F.col("customer_key").isNotNull() & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    )
+    months = orders.select("customer_id", F.trunc("order_date", "month").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    active = months.withColumn("cohort_month", first).groupBy("cohort_month", since).agg(
+        F.count("*").alias("n_customers")
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).withColumn("retention", F.col("n_customers") / F.col("cohort_size"))
+
+
+def sales_reconciliation(silver_sales: DataFrame, raw_amount: str, star: Star) -> DataFrame:
+    """Lines and amounts per order year in bronze, silver and gold.
+
+    ``silver_sales`` carries the unrepaired amount in ``raw_amount``, so one pass gives
+    the bronze and the silver totals under the same parsed date.
+    """
+    lines = silver_sales.groupBy(F.year("sls_order_dt").alias("order_year")).agg(
+        F.count("*").alias("bronze_lines"),
+        F.count("*").alias("silver_lines"),
+        _total(raw_amount).alias("bronze_amount"),
+        _total("sls_sales").alias("silver_amount"),
+    )
+    fact = star.fact_sales.groupBy(F.year("order_date").alias("fact_year")).agg(
+        F.count("*").alias("fact_lines"), _total("sales_amount").alias("fact_amount")
+    )
+    joined = lines.join(fact, F.col("order_year").eqNullSafe(F.col("fact_year")))
+    return joined.select(
+        "order_year", "bronze_lines", "silver_lines", "fact_lines", "bronze_amount", "silver_amount", "fact_amount"
+    )

@@ -38,11 +38,6 @@ def as_of_column(as_of: AsOf = None) -> Column:
     return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def today_column(as_of: AsOf = None) -> Column:
-    """The calendar date of the load time: checks compare dates with it."""
-    return F.lit(as_of_value(as_of).date())
-
-
 def _join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
@@ -51,9 +46,10 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and written tables.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory);
-    when neither is set, uses a folder below ``spark.sql.warehouse.dir`` and
-    registers it as the checkpoint directory so ``checkpoint()`` works.  Under
-    Spark Connect, where no context is reachable, only the setting is read.
+    when neither is set, a local session uses a folder below
+    ``spark.sql.warehouse.dir``, and on a cluster this is an error: its machines
+    share no folder that could be guessed.  Under Spark Connect, where no context
+    is reachable, only the setting is read.
     """
     try:
         sc = spark.sparkContext
@@ -61,6 +57,8 @@ def shared_root(spark: SparkSession) -> str:
         sc = None
     root = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() if sc else None)
     if not root:
+        if sc is not None and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = _join(spark.conf.get("spark.sql.warehouse.dir"), "_strata")
         if sc is None:
             spark.conf.set("spark.checkpoint.dir", _join(root, "checkpoints"))

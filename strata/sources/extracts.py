@@ -135,9 +135,13 @@ def valid_file_lines(parsed: DataFrame) -> DataFrame:
     broadcast limit the anti join is a broadcast, otherwise it shuffles with
     the lines of very large files salted across tasks.
     """
-    rejected = rejected_files(parsed).withColumnRenamed("file_name", "_rejected_file")
-    n_rejected = rejected.count()
-    return lookup_join(parsed, rejected, "file_name", "_rejected_file", n_rejected, row_bytes=128, how="left_anti")
+    return without_rejected_files(parsed, rejected_files(parsed))
+
+
+def without_rejected_files(rows: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Rows whose ``file_name`` is not among those of the rejects."""
+    rejected = rejects.select(F.col("file_name").alias("_rejected_file")).distinct()
+    return lookup_join(rows, rejected, "file_name", "_rejected_file", rejected.count(), row_bytes=128, how="left_anti")
 
 
 def load_extract(lines: DataFrame, kind: ExtractKind) -> DataFrame:

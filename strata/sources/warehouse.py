@@ -1,53 +1,106 @@
-"""The layered warehouse: bronze, silver and gold namespaces with atomic commits.
-
-Storage per layer:
-
-* ``<layer>._runs_<table>``: a Parquet table partitioned by ``run_id``.  Every
-  run appends its rows under a fresh ``run_id=...`` folder and never touches
-  another run's files, so a failed or interrupted run leaves nothing visible.
-* ``<layer>._current``: a view listing, per table, the runs readers should see
-  (one run for a replaced table; one run per loaded batch for an appended one).
-* ``<layer>.<table>``: the public view, the rows of the listed runs only.
-
-``commit`` writes every table of a run first and then replaces ``_current``
-with one ``CREATE OR REPLACE VIEW``: all tables of the commit become visible
-together or not at all, and readers never mix runs within a commit.
-``append_batch`` adds one batch to a table exactly once: a batch already
-listed is skipped, and a batch whose write failed was never listed.  Storage
-lives below a root the caller chooses (normally the cluster's shared folder).
-Old runs are kept; nothing here deletes files.
+"""The layered warehouse: bronze, silver and gold tables with atomic commits.
+
+All state lives on shared storage below ``root``, so every session that opens
+the same root sees the same tables:
+
+* ``<layer>/<table>/run_id=<run>``: the rows that one run wrote. A run never
+  touches another run's files, and nothing here deletes files.
+* ``<layer>/_commits/<number>``: for each replaced table, the run that readers
+  see. A commit adds the next file, which fails if another commit was faster;
+  then it is built anew on that one, so both take effect.
+* ``<layer>/_batches/<table>/<batch>``: the run that holds a batch of an appended
+  table. A batch that has such a file is loaded; adding one costs the same
+  however many there are.
+
+The catalog has a view for each table. Views find their run through one SQL
+function per layer, which a commit replaces in one step: all tables of a commit
+change together, and a scan is pruned to the current run.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote, unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.session import new_run_id, shared_root
+from strata.sources.schemas import BRONZE_DDL, SILVER_DDL
 
 LAYERS = ("bronze", "silver", "gold")
+#: Tables that exist, empty, before the first load.
+TYPED_TABLES = {"bronze": BRONZE_DDL, "silver": SILVER_DDL, "gold": {}}
+#: Tables of one commit that are written at a time.
+WRITERS = 4
 
 
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+class SharedFiles:
+    """Small files on the storage that the tables live on."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark._jvm
+        self._gateway = spark.sparkContext._gateway
+        conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(root).getFileSystem(conf)
+        self._context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), conf)
+
+    def _path(self, name: str):
+        return self._jvm.org.apache.hadoop.fs.Path(name)
+
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._path(name))
+
+    def names(self, folder: str) -> list[str]:
+        if not self.exists(folder):
+            return []
+        found = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        return sorted(name for name in found if not name.startswith((".", "_")))
+
+    def read(self, name: str) -> str:
+        stream = self._fs.open(self._path(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def put_new(self, name: str, text: str) -> bool:
+        """Write a file whole, unless there is one of that name: then False."""
+        folder, base = name.rsplit("/", 1)
+        draft = f"{folder}/.{base}.{new_run_id()}"
+        stream = self._fs.create(self._path(draft), False)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        keep = self._gateway.new_array(getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        try:
+            self._context.rename(self._path(draft), self._path(name), keep)
+            return True
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" not in str(error.java_exception):
+                raise
+            self._fs.delete(self._path(draft), False)
+            return False
+
+
 class Warehouse:
-    """Bronze, silver and gold namespaces stored below ``root``.
+    """Bronze, silver and gold tables stored below ``root``.
 
-    The namespaces are named ``<prefix><layer>``; the shared warehouse uses no
-    prefix (``bronze``, ``silver``, ``gold``).  A namespace is bound to one
-    root: opening it with another root is refused rather than mixing runs.
+    The catalog namespaces are named ``<prefix><layer>``; the shared warehouse uses
+    no prefix. A namespace is bound to one root: opening it with another is refused.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "", layers: tuple[str, ...] = LAYERS):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
-        self.layers = layers
+        self.files = SharedFiles(spark, self.root)
 
     @classmethod
     def shared(cls, spark: SparkSession) -> Warehouse:
@@ -72,105 +125,121 @@ class Warehouse:
     # ------------------------------------------------------------ namespaces
 
     def create_layers(self) -> None:
-        """Create the namespaces and empty run pointers if they are missing."""
-        for layer in self.layers:
+        """Make the namespaces, and the typed tables that no commit has written yet."""
+        for layer in LAYERS:
             location = f"{self.root}/{layer}"
             if self.spark.catalog.databaseExists(self.ns(layer)):
                 bound = self.spark.catalog.getDatabase(self.ns(layer)).locationUri.rstrip("/")
                 if not bound.endswith(location.split(":", 1)[-1]):
                     raise ValueError(f"namespace {self.ns(layer)} belongs to {bound}, not {location}")
-            else:
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.ns(layer)} LOCATION {_quote(location)}")
-            if not self.spark.catalog.tableExists(f"{self.ns(layer)}._current"):
-                self._write_pointer(layer, [])
-
-    def _write_pointer(self, layer: str, entries: list[tuple[str, str, str | None]]) -> None:
-        if entries:
-            rows = ", ".join(
-                f"({_quote(t)}, {_quote(r)}, {'CAST(NULL AS STRING)' if b is None else _quote(b)})"
-                for t, r, b in sorted(entries, key=lambda e: (e[0], e[1], e[2] or ""))
-            )
-            body = f"SELECT * FROM VALUES {rows} AS v(table_name, run_id, batch_id)"
-        else:
-            body = (
-                "SELECT CAST(NULL AS STRING) AS table_name, CAST(NULL AS STRING) AS run_id, "
-                "CAST(NULL AS STRING) AS batch_id WHERE false"
+                continue
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.ns(layer)} LOCATION {_quote(location)}")
+            missing = [table for table in TYPED_TABLES[layer] if table not in self._state(layer)[1]]
+            if missing:
+                self._commit(layer, {table: self.empty_table(layer, table) for table in missing}, only_missing=True)
+            self._publish(layer)
+            for table in self.files.names(f"{location}/_batches"):
+                self._publish_appended(layer, table)
+
+    def empty_table(self, layer: str, table: str) -> DataFrame:
+        return self.spark.createDataFrame([], TYPED_TABLES[layer][table])
+
+    def _state(self, layer: str) -> tuple[int, dict[str, dict]]:
+        """Number of the last commit, and run and columns of every replaced table."""
+        commits = self.files.names(f"{self.root}/{layer}/_commits")
+        return (int(commits[-1]), json.loads(self.files.read(f"{self.root}/{layer}/_commits/{commits[-1]}"))) if commits else (0, {})
+
+    def _publish(self, layer: str) -> None:
+        """Point the layer's views at the last commit."""
+        number = -1
+        while number != (latest := self._state(layer))[0]:
+            number, state = latest
+            runs = " ".join(f"WHEN {_quote(table)} THEN {_quote(entry['run'])}" for table, entry in state.items())
+            body = f"CASE table_name {runs} END" if runs else "CAST(NULL AS STRING)"
+            self.spark.sql(f"CREATE OR REPLACE FUNCTION {self.ns(layer)}.current_run(table_name STRING) RETURNS STRING RETURN {body}")
+        for table, entry in state.items():
+            view = f"{self.ns(layer)}.{table}"
+            if self.spark.catalog.tableExists(view) and self.spark.table(view).columns == entry["columns"]:
+                continue
+            columns = ", ".join(f"`{name}`" for name in entry["columns"])
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{self.root}/{layer}/{table}` "
+                f"WHERE run_id = {self.ns(layer)}.current_run({_quote(table)})"
             )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.ns(layer)}._current AS {body}")
-
-    def pointer(self, layer: str) -> list[tuple[str, str, str | None]]:
-        """(table, run id, batch id) entries readers currently see (a small list)."""
-        rows = self.spark.table(f"{self.ns(layer)}._current").collect()
-        return [(r["table_name"], r["run_id"], r["batch_id"]) for r in rows]
-
-    def current_runs(self, layer: str) -> dict[str, str]:
-        """Table -> latest visible run id."""
-        out: dict[str, str] = {}
-        for table, run, _ in self.pointer(layer):
-            out[table] = max(run, out.get(table, run))
-        return out
-
-    def loaded_batches(self, layer: str, table: str) -> set[str]:
-        return {b for t, _, b in self.pointer(layer) if t == table and b is not None}
-
-    # ------------------------------------------------------------ writing
 
-    def _store(self, layer: str, table: str) -> str:
-        return f"{self.ns(layer)}._runs_{table}"
-
-    def _append_run(self, layer: str, table: str, df: DataFrame, run_id: str) -> None:
-        store = self._store(layer, table)
-        rows = df.withColumn("run_id", F.lit(run_id))
-        writer = rows.write.format("parquet").mode("append").partitionBy("run_id")
-        if self.spark.catalog.tableExists(store):
-            writer.saveAsTable(store)
-        else:
-            writer.option("path", f"{self.root}/{layer}/{table}").saveAsTable(store)
-        cols = ", ".join(f"`{c}`" for c in df.columns)
+    def _publish_appended(self, layer: str, table: str) -> None:
+        columns = ", ".join(f"`{name}`" for name in self.table(layer, table).columns)
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.ns(layer)}.{table} AS SELECT {cols} FROM {store} "
-            f"WHERE run_id IN (SELECT run_id FROM {self.ns(layer)}._current WHERE table_name = {_quote(table)})"
+            f"CREATE OR REPLACE VIEW {self.ns(layer)}.{table} AS SELECT {columns} FROM parquet.`{self.root}/{layer}/{table}` "
+            f"WHERE run_id IN (SELECT value FROM text.`{self.root}/{layer}/_batches/{table}`)"
         )
 
-    def commit(self, layer: str, tables: Mapping[str, DataFrame], run_id: str | None = None) -> str:
+    # ------------------------------------------------------------ writing
+
+    def _commit(self, layer: str, tables: Mapping[str, DataFrame], only_missing: bool = False) -> str:
+        run_id = new_run_id()
+        with ThreadPoolExecutor(WRITERS) as pool:
+            folders = [f"{self.root}/{layer}/{table}/run_id={run_id}" for table in tables]
+            list(pool.map(lambda df, folder: df.write.parquet(folder), tables.values(), folders))
+        written = {table: {"run": run_id, "columns": df.columns} for table, df in tables.items()}
+        while True:
+            number, state = self._state(layer)
+            merged = written | state if only_missing else state | written
+            if self.files.put_new(f"{self.root}/{layer}/_commits/{number + 1:012d}", json.dumps(merged)):
+                return run_id
+
+    def commit(self, layer: str, tables: Mapping[str, DataFrame]) -> str:
         """Write ``tables`` as one run of ``layer`` and publish them together.
 
-        Each table's previous rows are replaced.  Columns are written by name.
-        If any write fails, the pointer is not touched and readers keep seeing
-        the previous run of every table.
+        Each table's previous rows are replaced. If any write fails, readers keep
+        seeing the previous run of every table.
         """
         self.create_layers()
-        run_id = run_id or new_run_id()
-        for table, df in tables.items():
-            self._append_run(layer, table, df, run_id)
-        kept = [e for e in self.pointer(layer) if e[0] not in tables]
-        self._write_pointer(layer, kept + [(t, run_id, None) for t in tables])
+        run_id = self._commit(layer, tables)
+        self._publish(layer)
         return run_id
 
+    def _batch_file(self, layer: str, table: str, batch_id: str) -> str:
+        return f"{self.root}/{layer}/_batches/{table}/b-{quote(batch_id, safe='')}"
+
     def append_batch(self, layer: str, table: str, df: DataFrame, batch_id: str) -> bool:
         """Add ``df`` to ``table`` as batch ``batch_id``, once.
 
-        Returns False (and writes nothing) when the batch is already loaded.
-        The batch becomes visible only after its rows are fully written.
+        Returns False when the batch is already loaded. The batch becomes visible
+        only after its rows are fully written.
         """
         self.create_layers()
-        if batch_id in self.loaded_batches(layer, table):
+        if self.files.exists(self._batch_file(layer, table, batch_id)):
             return False
         run_id = new_run_id()
-        self._append_run(layer, table, df, run_id)
-        self._write_pointer(layer, self.pointer(layer) + [(table, run_id, batch_id)])
+        df.write.parquet(f"{self.root}/{layer}/{table}/run_id={run_id}")
+        if not self.files.put_new(self._batch_file(layer, table, batch_id), run_id):
+            return False
+        if not self.spark.catalog.tableExists(f"{self.ns(layer)}.{table}"):
+            self._publish_appended(layer, table)
         return True
 
     # ------------------------------------------------------------ reading
 
-    def table(self, layer: str, table: str) -> DataFrame:
-        """The current rows of a published table."""
-        return self.spark.table(f"{self.ns(layer)}.{table}")
+    def has(self, layer: str, table: str) -> bool:
+        """Whether a commit or a batch has written the table."""
+        return table in self._state(layer)[1] or self.files.exists(f"{self.root}/{layer}/_batches/{table}")
 
-    def run_of(self, layer: str, table: str, run_id: str) -> DataFrame:
-        """The rows one run wrote, whether or not it is current."""
-        store = self.spark.table(self._store(layer, table))
-        return store.where(F.col("run_id") == run_id).drop("run_id")
+    def loaded_batches(self, layer: str, table: str) -> set[str]:
+        return {unquote(name[2:]) for name in self.files.names(f"{self.root}/{layer}/_batches/{table}")}
 
-    def tables(self, layer: str, names) -> dict[str, DataFrame]:
-        return {n: self.table(layer, n) for n in names}
+    def table(self, layer: str, table: str) -> DataFrame:
+        """The current rows of a table."""
+        return self.tables(layer, [table])[table]
+
+    def tables(self, layer: str, names: Iterable[str]) -> dict[str, DataFrame]:
+        """The current rows of several tables, all as of the same commit."""
+        state, found = self._state(layer)[1], {}
+        for name in names:
+            folder = f"{self.root}/{layer}/{name}"
+            if name in state:
+                found[name] = self.spark.read.parquet(f"{folder}/run_id={state[name]['run']}")
+            else:
+                loaded = self.spark.read.text(f"{self.root}/{layer}/_batches/{name}").withColumnRenamed("value", "run_id")
+                found[name] = self.spark.read.parquet(folder).join(loaded, "run_id", "left_semi").drop("run_id")
+        return found

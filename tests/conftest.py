@@ -1,19 +1,13 @@
-"""Shared fixtures: one local Spark session, test-data folders and DuckDB helpers."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import collections
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from strata.sources.schemas import BRONZE_DDL
-
-TABLES = ["extract_lines", *BRONZE_DDL]
-
 
 def data_dir(scale: str) -> str:
     """A test-data folder (``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``) below TEST_DATA_DIR."""
@@ -36,15 +30,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck_rows(tables_dir: str, sql: str) -> list[tuple]:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con.execute(sql).fetchall()
-
-
-def same_rows(df, expected: list[tuple]) -> bool:
-    got = collections.Counter(tuple(r) for r in df.collect())
-    return got == collections.Counter(tuple(r) for r in expected)

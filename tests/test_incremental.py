@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -59,12 +60,13 @@ def test_sales_batches_load_once(spark):
 def test_sales_stream_restart_is_exactly_once(spark):
     raw = read_bronze_table(spark, data_dir("sf0.001"), "crm_sales_details")
     folder = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    landing, sink, checkpoint = f"{folder}/landing", f"{folder}/sink", f"{folder}/checkpoint"
+    landing, checkpoint = f"{folder}/landing", f"{folder}/checkpoint"
+    wh = _wh(spark)
     for part in _batches(raw, 2):
         part.repartition(3).write.mode("append").parquet(landing)
-        ingest.start_sales_stream(spark, landing, sink, checkpoint, files_per_batch=2).awaitTermination()
-    ingest.start_sales_stream(spark, landing, sink, checkpoint).awaitTermination()
-    assert _same(spark.read.parquet(sink), clean_sales(raw, stamp=False))
+        ingest.start_sales_stream(spark, wh, landing, checkpoint, files_per_batch=2).awaitTermination()
+    ingest.start_sales_stream(spark, wh, landing, checkpoint).awaitTermination()
+    assert _same(spark.table(f"{wh.ns('silver')}.{ingest.SALES_STREAM_TABLE}"), clean_sales(raw, stamp=False))
 
 
 def test_failed_merge_leaves_table_as_before(spark):
@@ -97,8 +99,28 @@ def test_extract_stream_equals_batch_parse_and_survives_restart(spark):
         wave.repartition(3, "file_name").write.mode("append").parquet(landing)
         ingest.start_extract_stream(spark, wh, landing, checkpoint, files_per_batch=1).awaitTermination()
     ingest.start_extract_stream(spark, wh, landing, checkpoint).awaitTermination()
-    loaded = wh.table("bronze", ingest.EXTRACT_ROWS_TABLE)
+    loaded = ingest.ingested_extract_rows(wh)
     rejects = wh.table("bronze", ingest.EXTRACT_REJECTS_TABLE)
     assert loaded.count() > 0 and rejects.count() > 0
     assert _same(loaded, load_all_extracts(lines))
     assert _same(rejects, extract_rejects(lines))
+
+
+def test_file_split_over_batches_and_two_streams(spark):
+    """A made-up file whose second half holds an invalid line contributes nothing, and a
+    second stream into the same warehouse loses none of its rows."""
+    header = "CID,CNTRY"
+    halves = {
+        "one": [[("source_erp/loc_a101_000001.csv", 1, header), ("source_erp/loc_a101_000001.csv", 2, "CU-1,DE")],
+                [("source_erp/loc_a101_000001.csv", 3, "too,many,fields")]],
+        "two": [[("source_erp/loc_a101_000002.csv", 1, header), ("source_erp/loc_a101_000002.csv", 2, "CU-2,DE")]],
+    }
+    wh = _wh(spark)
+    for stream, parts in halves.items():
+        folder = tempfile.mkdtemp(prefix="split-", dir="/tmp")
+        for lines in parts:
+            rows = [(*line, dt.datetime(2025, 1, 2)) for line in lines]
+            frame = spark.createDataFrame(rows, "file_name string, line_no bigint, line string, received_at timestamp_ntz")
+            frame.coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+            ingest.start_extract_stream(spark, wh, f"{folder}/landing", f"{folder}/checkpoint").awaitTermination()
+    assert [row["cid"] for row in ingest.ingested_extract_rows(wh).collect()] == ["CU-2"]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import math
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -184,3 +186,17 @@ def test_hot_keys_found_in_one_pass_match_per_column(spark):
     for col in ("sls_prd_key", "sls_cust_id"):
         assert sorted(both[col]) == sorted(hot_keys(sales, col, 0.05))
     assert both["sls_cust_id"]  # the house account holds about a tenth of the lines
+
+
+def test_hot_keys_repeat_few_lookup_rows(spark):
+    """All hot keys together add about two lookup rows per task, and NULL keys none."""
+    from strata.operators.joins import hot_keys, salted_join
+
+    facts = spark.range(4000).selectExpr("CASE WHEN id % 4 = 0 THEN NULL WHEN id % 4 = 1 THEN id ELSE 0 END AS k")
+    lookup = spark.range(50).selectExpr("id AS dk", "id AS d")
+    for tasks in (8, 64):
+        hot = hot_keys(facts, "k", 2 / tasks)
+        joined = salted_join(facts, lookup, "k", "dk", hot, tasks)
+        assert hot and joined.count() == 4000
+        copies = sum(math.ceil(2 * share * tasks) for share in hot.values())
+        assert copies <= 2 * tasks + len(hot)

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import subprocess
+import sys
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
+from strata import jobs
 from strata.plans.refresh import load_bronze_csv, load_silver
 from strata.sources import extracts as X
 from strata.sources.csv_files import load_csv
@@ -210,3 +214,70 @@ def test_refresh_of_empty_extracts(spark):
     assert len(counts) == 15 and set(counts.values()) == {0}
     summary = {r["check_id"]: r["n_rows"] for r in wh.table("silver", "check_summary").collect()}
     assert len(summary) == 34 and summary["Q33"] == 1 and summary["Q1"] == 0
+
+
+SECOND_PROCESS = """
+import sys
+from pyspark.sql import SparkSession
+from strata.sources.warehouse import Warehouse
+root, scratch, prefix = sys.argv[1:]
+spark = (
+    SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+    .config("spark.sql.warehouse.dir", scratch).getOrCreate()
+)
+wh = Warehouse(spark, root, prefix=prefix)
+assert not wh.append_batch("silver", "lines", spark.range(9), "b/1 _x")
+assert wh.append_batch("silver", "lines", spark.range(4), "b2")
+wh.commit("silver", {"other": spark.range(1)})
+print("FOUND", spark.table(f"{prefix}silver.numbers").count(), spark.table(f"{prefix}silver.lines").count())
+"""
+
+
+def test_second_process_sees_tables_and_batches(spark, tmp_path):
+    wh = fresh_warehouse(spark)
+    wh.commit("silver", {"numbers": spark.range(5)})
+    assert wh.append_batch("silver", "lines", spark.range(3), "b/1 _x")
+    script = tmp_path / "second.py"
+    script.write_text(SECOND_PROCESS)
+    environment = os.environ | {"PYTHONPATH": os.pathsep.join(p for p in sys.path if p)}
+    done = subprocess.run(
+        [sys.executable, str(script), wh.root, str(tmp_path / "catalog"), wh.prefix], env=environment, capture_output=True, text=True
+    )
+    assert "FOUND 5 7" in done.stdout, done.stderr[-2000:]
+    assert wh.table("silver", "lines").count() == 7 and wh.table("silver", "other").count() == 1
+    assert wh.loaded_batches("silver", "lines") == {"b/1 _x", "b2"}
+
+
+def test_concurrent_commits_both_survive(spark):
+    wh = fresh_warehouse(spark)
+    wh.create_layers()
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda n: wh.commit("gold", {f"t{n}": spark.range(n)}), range(1, 7)))
+    assert [wh.table("gold", f"t{n}").count() for n in range(1, 7)] == [1, 2, 3, 4, 5, 6]
+    assert [spark.table(f"{wh.ns('gold')}.t{n}").count() for n in range(1, 7)] == [1, 2, 3, 4, 5, 6]
+
+
+def test_published_table_reads_current_run_only(spark):
+    wh = fresh_warehouse(spark)
+    wh.commit("gold", {"t": spark.range(3)})
+    run = wh.commit("gold", {"t": spark.range(5)})
+    view = spark.table(f"{wh.ns('gold')}.t")
+    plan = view._jdf.queryExecution().executedPlan().toString()
+    assert f"= {run})" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
+    assert view.count() == 5
+
+
+def test_typed_tables_exist_before_the_first_load(spark):
+    wh = fresh_warehouse(spark)
+    wh.create_layers()
+    assert spark.table(f"{wh.ns('silver')}.crm_prd_info").columns[-1] == "dwh_created_at"
+    assert spark.table(f"{wh.ns('bronze')}.erp_loc_a101").count() == 0
+
+
+def test_publishing_a_dimension_never_leaves_an_old_fact(spark):
+    jobs.build_gold(spark, data_dir("sf0.001")).collect()
+    jobs.dim_customers(spark, data_dir("odd")).collect()
+    wh = Warehouse.shared(spark)
+    tables = wh.tables("gold", ["fact_sales", "dim_customers"])
+    expected = jobs.fact_sales(spark, data_dir("odd"))
+    assert tables["fact_sales"].exceptAll(expected).isEmpty() and expected.exceptAll(tables["fact_sales"]).isEmpty()
