@@ -6,23 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.common import settled
+from strata.operators.joins import lookup_join
+
+
+def _with_least(links: DataFrame) -> DataFrame:
+    """Each link with the smallest neighbour of its ``high`` end, as ``least``.
+
+    A node that very many others are linked to has its links spread over tasks.
+    """
+    least = settled(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least")))
+    return lookup_join(links, least, "high", "node", least.count(), row_bytes=32)
 
 
 def _relinked(links: DataFrame) -> DataFrame:
     """One step: link every node's larger, then its smaller neighbours to the smallest of them."""
     both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    least = both.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    large = (
-        both.join(least, F.col("high") == F.col("node"))
-        .where(F.col("low") > F.col("high"))
-        .select(F.col("low").alias("high"), F.least("least", "node").alias("low"))
-    )
-    smallest = large.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+    larger = _with_least(both).where(F.col("low") > F.col("high"))
+    large = larger.select(F.col("low").alias("high"), F.least("least", "high").alias("low"))
     pairs = F.array(
         F.struct(F.col("low").alias("high"), F.col("least").alias("low")),
-        F.struct(F.col("node").alias("high"), F.col("least").alias("low")),
+        F.struct(F.col("high"), F.col("least").alias("low")),
     )
-    small = large.join(smallest, F.col("high") == F.col("node")).select(F.explode(pairs).alias("link"))
+    small = _with_least(settled(large.distinct())).select(F.explode(pairs).alias("link"))
     return small.select("link.*").where("high <> low").distinct()
 
 
