@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from strata.llm.common import free_name, others, settled
 from strata.operators.joins import broadcast_if_small
 
-#: Leading tokens that a leaf is found by.
-LEADING_TOKENS = 2
-FIELD = "<*>"
+#: Leading tokens that a leaf is found by. Fewer would let ordinary lines of a large
+#: corpus share leaves by chance, and all their tokens would have to be counted.
+LEADING_TOKENS = 4
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -38,20 +38,24 @@ def _with_leaf(lines: DataFrame, least_tokens: int) -> DataFrame:
 
 
 def recurring_lines(lines: DataFrame, least_texts: int, least_share: float) -> DataFrame:
-    """``hash`` of the masked lines to drop. ``lines`` has those of the given leaves only."""
-    wordings = settled(lines.select("key", "leaf", "line").distinct().groupBy("leaf", "line").count())
-    tokens = wordings.select("leaf", "line", "count", F.posexplode(F.split("line", " ")).alias("place", "token"))
+    """``hash`` of the masked lines to drop. ``lines`` has those of well-filled leaves only."""
+    hashed = lines.select("key", "leaf", F.xxhash64("line").alias("hash"), "line")
+    wordings = hashed.groupBy("key", "leaf", "hash").agg(F.first("line").alias("line"))
+    wordings = settled(wordings.groupBy("leaf", "hash").agg(F.count("*").alias("count"), F.first("line").alias("line")))
+    # From here on hashes stand for lines and tokens.
+    tokens = wordings.select("leaf", "hash", "count", F.posexplode(F.split("line", " ")).alias("place", "token"))
+    tokens = tokens.withColumn("token", F.xxhash64("token"))
     fixed = tokens.groupBy("leaf", "place", "token").agg(F.sum("count").alias("texts")).where(F.col("texts") >= least_texts)
     marked = tokens.join(fixed, ["leaf", "place", "token"], "left")
-    part = F.when(F.col("texts").isNull(), FIELD).otherwise(F.col("token"))
-    templates = marked.groupBy("leaf", "line").agg(
+    part = F.when(F.col("texts").isNotNull(), F.struct("place", "token"))
+    templates = marked.groupBy("leaf", "hash").agg(
         F.first("count").alias("count"),
         F.avg(F.col("texts").isNotNull().cast("int")).alias("share"),
-        F.xxhash64(F.sort_array(F.collect_list(F.struct("place", part.alias("part"))))).alias("template"),
+        F.xxhash64(F.sort_array(F.collect_list(part))).alias("template"),
     )
     similar = settled(templates.where(F.col("share") >= least_share))
     recurring = similar.groupBy("leaf", "template").agg(F.sum("count").alias("texts")).where(F.col("texts") >= least_texts)
-    return similar.join(recurring, ["leaf", "template"], "left_semi").select(F.xxhash64("line").alias("hash"))
+    return similar.join(recurring, ["leaf", "template"], "left_semi").select("hash").distinct()
 
 
 def without_recurring_lines(
