@@ -23,13 +23,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import free_name, settled
+from strata.llm.common import free_name, others
 
 #: Words of the runs that minimisers are chosen from.
 RUN_WORDS = 3
 #: Bytes of text hashed at a time, and packed bytes that a bucket should hold.
 SLICE_BYTES = 1 << 21
 BUCKET_BYTES = 8 << 20
+#: Compression of the packed windows, most of what is shuffled.
+PACKED_LEVEL = 5
 #: Stands for a NULL ``doc_id``, after all others.
 NO_ID = np.iinfo(np.int64).max
 SPACE = 32
@@ -124,10 +126,13 @@ def _packed_windows(ids: np.ndarray, keys: np.ndarray, offsets: np.ndarray, text
     later = (earliest["id"] != table["id"]) | (earliest["start"] != table["start"])
     for bucket, part in table.assign(later=later).groupby("bucket"):
         new, known = part[~part["later"]], part[part["later"]]
-        fields = [new[name].to_numpy() for name in ("id", "key", "start")]
-        gone = [known["id"].to_numpy(), known["key"].to_numpy(), known["start"].to_numpy(), (known["start"] + known["words"]).to_numpy()]
-        packed = b"".join(new["packed"]), new["words"].to_numpy(np.int32), fields, gone
-        yield bucket, zstandard.compress(pickle.dumps(packed), 1)
+        packed = b"".join(new["packed"]), _spans_of(new), _spans_of(known)
+        yield bucket, zstandard.compress(pickle.dumps(packed), PACKED_LEVEL)
+
+
+def _spans_of(table: pd.DataFrame) -> np.ndarray:
+    """Rows of ids, keys, starts and numbers of words."""
+    return np.ascontiguousarray(table[["id", "key", "start", "words"]].to_numpy(np.int64).T)
 
 
 def sections(text: str | None, window: int) -> Iterator[tuple[int, bytes]]:
@@ -178,8 +183,7 @@ def repeated_words(documents: DataFrame, window: int) -> DataFrame:
 
 def _later_windows(parts: list, window: int) -> pd.DataFrame:
     """Spans of the words under windows that also start earlier, in one bucket."""
-    counts = np.concatenate([part[1] for part in parts]).astype(np.int64)
-    ids, keys, starts = (np.concatenate([part[2][n] for part in parts]) for n in range(3))
+    ids, keys, starts, counts = np.concatenate([part[1] for part in parts], axis=1)
     words = Words(b"".join([part[0] for part in parts]))
     begin = _window_starts(counts, window)
     owner = np.repeat(np.arange(len(counts)), np.maximum(counts - window + 1, 0))
@@ -196,13 +200,15 @@ def _later_windows(parts: list, window: int) -> pd.DataFrame:
     spans = found.groupby(fresh.cumsum()).agg(owner=("owner", "first"), start=("start", "first"), stop=("start", "last"))
     row = spans["owner"].to_numpy(np.int64)
     judged = [ids[row], keys[row], spans["start"].to_numpy(np.int64), spans["stop"].to_numpy(np.int64) + window]
-    gone = [np.concatenate([judged[n], *[part[3][n] for part in parts]]) for n in range(4)]
+    known = np.concatenate([part[2] for part in parts], axis=1)
+    known[3] += known[2]
+    gone = np.concatenate([np.array(judged, np.int64).reshape(4, -1), known], axis=1)
     return pd.DataFrame(dict(zip(["id", "key", "start", "stop"], gone)))
 
 
 def without_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     """Adds ``n_words``, ``n_removed`` and ``kept_text`` (the kept words, joined by one
-    space) to the documents; a NULL text has no words."""
+    space) to the documents, in place of columns of that name; a NULL text has no words."""
     id_name, key_name, spans_name = (free_name(documents, name) for name in ("word_id", "word_key", "word_spans"))
     keyed = documents.withColumn(id_name, F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID)))).withColumn(
         key_name, F.xxhash64("text")
@@ -225,4 +231,4 @@ def without_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
 
     result = free_name(documents, "word_result")
     joined = keyed.join(gathered, [id_name, key_name], "left").withColumn(result, keep(F.col("text"), F.col(spans_name)))
-    return joined.select(*[F.col(f"`{name}`") for name in documents.columns], f"{result}.*")
+    return joined.select(*others(documents, "n_words", "n_removed", "kept_text"), f"{result}.*")
