@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from strata.llm.common import free_name, others, settled
 from strata.operators.joins import broadcast_if_small
 
-#: Leading tokens that a leaf is found by. Fewer would let ordinary lines of a large
-#: corpus share leaves by chance, and all their tokens would have to be counted.
-LEADING_TOKENS = 4
+#: Leading tokens that a leaf is found by.
+LEADING_TOKENS = 2
 
 
 def _lines(documents: DataFrame) -> DataFrame:
