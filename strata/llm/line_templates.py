@@ -1,10 +1,11 @@
 """Removal of recurring lines by a log-template tree.
 
 Lines are filed in a tree of fixed depth: first by their number of tokens, then
-by their leading tokens, with numbers masked. In a leaf that enough texts
-reach, a token that enough of them have at its place is part of a template, and
-any other is a variable field. A line whose template has few enough fields and
-recurs in enough texts is dropped wherever it stands.
+by their leading tokens, with numbers masked. In a leaf that enough texts reach,
+the tokens of a line that most texts have at their places are its template, and
+the others are variable fields. How many may be fields is a share of the line, so
+a field stays one however often its values recur in a large corpus. A line whose
+template recurs in enough texts is dropped wherever it stands.
 
 Tokens stand between single spaces. Equal texts count once, so copies of a
 document don't make its lines recur. Only DataFrame expressions are used.
@@ -36,25 +37,30 @@ def _with_leaf(lines: DataFrame, least_tokens: int) -> DataFrame:
     return lines.where(tokens >= least_tokens).withColumn("leaf", leaf)
 
 
-def recurring_lines(lines: DataFrame, least_texts: int, least_share: float) -> DataFrame:
-    """``hash`` of the masked lines to drop. ``lines`` has those of well-filled leaves only."""
+def similar_lines(lines: DataFrame, least_texts: int, least_share: float) -> DataFrame:
+    """``hash, template`` of the masked lines whose template may recur in enough texts.
+
+    ``lines`` has those of well-filled leaves only. A text counts once for each of its
+    wordings here, so templates may still turn out to stand in too few texts.
+    """
     hashed = lines.select("key", "leaf", F.xxhash64("line").alias("hash"), "line")
     wordings = hashed.groupBy("key", "leaf", "hash").agg(F.first("line").alias("line"))
     wordings = settled(wordings.groupBy("leaf", "hash").agg(F.count("*").alias("count"), F.first("line").alias("line")))
     # From here on hashes stand for lines and tokens.
-    tokens = wordings.select("leaf", "hash", "count", F.posexplode(F.split("line", " ")).alias("place", "token"))
+    split = F.split("line", " ")
+    least_fixed = F.ceil(F.round(F.size(split) * F.lit(least_share), 6)).cast("int").alias("least_fixed")
+    tokens = wordings.select("leaf", "hash", "count", least_fixed, F.posexplode(split).alias("place", "token"))
     tokens = tokens.withColumn("token", F.xxhash64("token"))
-    fixed = tokens.groupBy("leaf", "place", "token").agg(F.sum("count").alias("texts")).where(F.col("texts") >= least_texts)
-    marked = tokens.join(fixed, ["leaf", "place", "token"], "left")
-    part = F.when(F.col("texts").isNotNull(), F.struct("place", "token"))
-    templates = marked.groupBy("leaf", "hash").agg(
-        F.first("count").alias("count"),
-        F.avg(F.col("texts").isNotNull().cast("int")).alias("share"),
-        F.xxhash64(F.sort_array(F.collect_list(part))).alias("template"),
+    common = tokens.groupBy("leaf", "place", "token").agg(F.sum("count").alias("texts")).where(F.col("texts") >= least_texts)
+    # All lines of a leaf rank their tokens alike, so those of one template keep the same ones.
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("texts")).alias("rank"), "place", "token")))
+    parts = tokens.join(common, ["leaf", "place", "token"]).groupBy("leaf", "hash").agg(
+        F.first("count").alias("count"), F.first("least_fixed").alias("least_fixed"), ranked.alias("parts")
     )
-    similar = settled(templates.where(F.col("share") >= least_share))
-    recurring = similar.groupBy("leaf", "template").agg(F.sum("count").alias("texts")).where(F.col("texts") >= least_texts)
-    return similar.join(recurring, ["leaf", "template"], "left_semi").select("hash").distinct()
+    template = F.xxhash64("leaf", F.slice("parts", F.lit(1), F.col("least_fixed"))).alias("template")
+    similar = settled(parts.where(F.size("parts") >= F.col("least_fixed")).select("hash", "count", template))
+    likely = similar.groupBy("template").agg(F.sum("count").alias("texts")).where(F.col("texts") >= least_texts)
+    return similar.join(likely, "template", "left_semi").select("hash", "template")
 
 
 def without_recurring_lines(
@@ -63,8 +69,8 @@ def without_recurring_lines(
     """Adds ``n_lines``, ``n_dropped`` and ``kept_text`` to the documents, in place of
     columns of that name.
 
-    A line goes if at least ``least_texts`` different texts have its template, and at
-    least ``least_share`` of the template's tokens are fixed. Lines under
+    A line goes if at least ``least_texts`` different texts have its template, the
+    ``least_share`` of its tokens that are most common at their places. Lines under
     ``least_tokens`` tokens stay. A NULL text has no lines and stays NULL.
     """
     lines = _with_leaf(_lines(documents), least_tokens)
@@ -73,8 +79,11 @@ def without_recurring_lines(
         slim.select("key", "leaf").distinct().groupBy("leaf").count().where(F.col("count") >= least_texts).select("leaf")
     )
     small_leaves = broadcast_if_small(leaves, leaves.count(), row_bytes=16)
-    gone = settled(recurring_lines(lines.join(small_leaves, "leaf", "left_semi"), least_texts, least_share))
-    found = slim.join(broadcast_if_small(gone, gone.count(), row_bytes=16), "hash", "left_semi")
+    similar = settled(similar_lines(lines.join(small_leaves, "leaf", "left_semi"), least_texts, least_share))
+    likely = settled(slim.join(broadcast_if_small(similar, similar.count(), row_bytes=24), "hash").select("key", "line_no", "template"))
+    texts = likely.select("key", "template").distinct().groupBy("template").count()
+    recurring = settled(texts.where(F.col("count") >= least_texts).select("template"))
+    found = likely.join(broadcast_if_small(recurring, recurring.count(), row_bytes=16), "template", "left_semi")
     key, places = free_name(documents, "text_key"), free_name(documents, "gone_lines")
     # Written first, so that the join can split a text that very many documents share.
     by_text = settled(found.groupBy(F.col("key").alias(key)).agg(F.collect_list("line_no").alias(places)))

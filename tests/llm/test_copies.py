@@ -197,6 +197,22 @@ def test_line_templates(spark, documents, no_documents, clashing):
     assert line_templates.without_recurring_lines(no_documents).isEmpty()
 
 
+@pytest.mark.parametrize("count", [60, 600, 2000])
+def test_line_template_at_any_size(spark, count):
+    """Fields stay fields when each of their values recurs as well."""
+    texts = [f"Posted by user {chr(65 + n % 20)} in the {chr(65 + n // 20 % 20)} section\nText {'own ' * n}" for n in range(count)]
+    left = line_templates.without_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert Counter(row.n_dropped for row in left.collect()) == {1: count}
+
+
+def test_lines_alike_in_one_text(spark):
+    """Many wordings in few texts do not make a template recur."""
+    lines = "\n".join(f"The price of {chr(65 + n)} went up again" for n in range(20))
+    texts = [(n, f"{lines}\n{n * 'x'}") for n in range(9)]
+    left = line_templates.without_recurring_lines(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert all(row.n_dropped == 0 for row in left.collect())
+
+
 def test_on_tables(spark):
     """Every group of the test tables, by brute force."""
     documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet")).select("doc_id", "text")
