@@ -5,7 +5,8 @@ by their leading tokens, with numbers masked. In a leaf that enough texts reach,
 the tokens of a line that most texts have at their places are its template, and
 the others are variable fields. How many may be fields is a share of the line, so
 a field stays one however often its values recur in a large corpus. A line whose
-template recurs in enough texts is dropped wherever it stands.
+template recurs in enough texts is dropped wherever it stands. Short lines have no
+fields.
 
 Tokens stand between single spaces. Equal texts count once, so copies of a
 document don't make its lines recur. Only DataFrame expressions are used.
@@ -16,28 +17,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import free_name, others, settled
+from strata.llm.common import WORD_PATTERN, free_name, others, settled
 from strata.operators.joins import broadcast_if_small
 
 #: Leading tokens that a leaf is found by.
 LEADING_TOKENS = 2
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """``key, line_no, line``: numbers masked; ``key`` is the text's hash."""
-    split = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    return documents.select(F.xxhash64("text").alias("key"), split).withColumn(
-        "line", F.regexp_replace("line", "[0-9]+", "0")
-    )
-
+def _lines(documents: DataFrame, least_tokens: int) -> DataFrame:
+    """``key, line_no, line, leaf`` of lines that are not blank; ``key`` is the text's hash.
 
-def _with_leaf(lines: DataFrame, least_tokens: int) -> DataFrame:
+    Numbers are masked, but in lines under ``least_tokens`` tokens.
+    """
+    split = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    lines = documents.select(F.xxhash64("text").alias("key"), split).where(F.col("line").rlike(WORD_PATTERN))
     tokens = F.size(F.split("line", " "))
+    masked = F.when(tokens < least_tokens, F.col("line")).otherwise(F.regexp_replace("line", "[0-9]+", "0"))
     leaf = F.xxhash64(tokens, F.substring_index("line", " ", LEADING_TOKENS))
-    return lines.where(tokens >= least_tokens).withColumn("leaf", leaf)
+    return lines.withColumn("line", masked).withColumn("leaf", leaf)
 
 
-def similar_lines(lines: DataFrame, least_texts: int, least_share: float) -> DataFrame:
+def similar_lines(lines: DataFrame, least_texts: int, least_share: float, least_tokens: int) -> DataFrame:
     """``hash, template`` of the masked lines whose template may recur in enough texts.
 
     ``lines`` has those of well-filled leaves only. A text counts once for each of its
@@ -48,7 +48,9 @@ def similar_lines(lines: DataFrame, least_texts: int, least_share: float) -> Dat
     wordings = settled(wordings.groupBy("leaf", "hash").agg(F.count("*").alias("count"), F.first("line").alias("line")))
     # From here on hashes stand for lines and tokens.
     split = F.split("line", " ")
-    least_fixed = F.ceil(F.round(F.size(split) * F.lit(least_share), 6)).cast("int").alias("least_fixed")
+    size = F.size(split)
+    share = F.ceil(F.round(size * F.lit(least_share), 6)).cast("int")
+    least_fixed = F.when(size < least_tokens, size).otherwise(share).alias("least_fixed")
     tokens = wordings.select("leaf", "hash", "count", least_fixed, F.posexplode(split).alias("place", "token"))
     tokens = tokens.withColumn("token", F.xxhash64("token"))
     common = tokens.groupBy("leaf", "place", "token").agg(F.sum("count").alias("texts")).where(F.col("texts") >= least_texts)
@@ -71,15 +73,17 @@ def without_recurring_lines(
 
     A line goes if at least ``least_texts`` different texts have its template, the
     ``least_share`` of its tokens that are most common at their places. Lines under
-    ``least_tokens`` tokens stay. A NULL text has no lines and stays NULL.
+    ``least_tokens`` tokens have no fields, and go if they recur word for word. Blank
+    lines stay. A NULL text has no lines and stays NULL.
     """
-    lines = _with_leaf(_lines(documents), least_tokens)
+    lines = _lines(documents, least_tokens)
     slim = settled(lines.select("key", "line_no", "leaf", F.xxhash64("line").alias("hash")).distinct())
     leaves = settled(
         slim.select("key", "leaf").distinct().groupBy("leaf").count().where(F.col("count") >= least_texts).select("leaf")
     )
     small_leaves = broadcast_if_small(leaves, leaves.count(), row_bytes=16)
-    similar = settled(similar_lines(lines.join(small_leaves, "leaf", "left_semi"), least_texts, least_share))
+    filled = lines.join(small_leaves, "leaf", "left_semi")
+    similar = settled(similar_lines(filled, least_texts, least_share, least_tokens))
     likely = settled(slim.join(broadcast_if_small(similar, similar.count(), row_bytes=24), "hash").select("key", "line_no", "template"))
     texts = likely.select("key", "template").distinct().groupBy("template").count()
     recurring = settled(texts.where(F.col("count") >= least_texts).select("template"))

@@ -186,11 +186,11 @@ def test_shared_passages(documents, no_documents, clashing):
 
 def test_line_templates(spark, documents, no_documents, clashing):
     names = "ann bob cid dan eve fay gus hal ian joe kim leo".split()
-    texts = [f"login of {name} from host{n} was fine at {n}:00\n{'own' * n} line of {name} number {n}\nOk." for n, name in enumerate(names)]
+    texts = [f"login of {name} from host{n} was fine at {n}:00\n{'own' * n} line of {name} number {n}\n\nOk.\nPage {n}" for n, name in enumerate(names)]
     left = line_templates.without_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    # "own" lines differ in too many tokens to be a template; "Ok." is too short to be one.
-    assert {row.kept_text for row in left.collect()} == {text.partition("\n")[2] for text in texts}
-    assert {(row.n_lines, row.n_dropped) for row in left.collect()} == {(3, 1)}
+    # "own" lines differ in too many tokens to be a template; short lines go only if they are equal.
+    assert {row.kept_text for row in left.collect()} == {text.partition("\n")[2].replace("Ok.\n", "") for text in texts}
+    assert {(row.n_lines, row.n_dropped) for row in left.collect()} == {(5, 2)}
     found = line_templates.without_recurring_lines(clashing).collect()
     assert Counter(row.text for row in found) == Counter(row.text for row in documents.collect())
     assert all(row.kept_text == row.text for row in found if not row.n_dropped)
