@@ -5,6 +5,9 @@ word run is the smallest among its neighbours. Equal passages select equal
 places, so any passage of the wanted length has one in common with its copies.
 Suffixes whose run is unique are dropped, the rest sorted by their text and
 compared with their neighbours, and matches are extended to the left and right.
+Suffixes that match further to the left can be kept apart by others in the sorted
+order. So windows around a run that the suffix before does not share are matched by
+their digests as well.
 
 Each row counts under its ``doc_id`` and text. NULL texts have no words.
 """
@@ -12,6 +15,7 @@ Each row counts under its ``doc_id`` and text. NULL texts have no words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -24,7 +28,7 @@ from strata.llm.substrings import PLACES, SLICE_BYTES, Words, least_of, sections
 
 #: Words of the runs that places are chosen by.
 RUN_WORDS = 8
-SUFFIX = "key: long, place: long, after: binary, before: binary"
+SUFFIX = "key: long, place: long, after: binary, before: binary, crowded: boolean"
 ORDER = ["after", "before", "key", "place"]
 MATCH = ["key", "start", "stop", "other"]
 
@@ -73,18 +77,22 @@ def _places(documents: DataFrame, width: int) -> DataFrame:
 
 def _suffixes(documents: DataFrame, places: DataFrame, reach: int) -> DataFrame:
     """``key, place, after, before``: up to ``reach`` words from each place on, and before
-    it in reverse, so that both sort by what is nearest."""
-    gathered = places.groupBy("key").agg(F.collect_set("place").alias("places"))
+    it in reverse, so that both sort by what is nearest. ``crowded``: more than two
+    places have the run."""
+    crowded = F.collect_set(F.when(F.col("count") > 2, F.col("place"))).alias("crowded")
+    gathered = places.groupBy("key").agg(F.collect_set("place").alias("places"), crowded)
     texts = documents.select("key", "text").dropDuplicates(["key"]).join(gathered.hint("merge"), "key")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text, found in zip(batch["key"], batch["text"], batch["places"]):
+            for key, text, found, crowded in zip(batch["key"], batch["text"], batch["places"], batch["crowded"]):
                 words = text.encode().split()
                 for some in np.array_split(found, len(found) // 1000 + 1):
-                    after = [b" ".join(words[n : n + reach]) for n in some]
+                    # Closed by a space, so that whatever sorts between two suffixes has their common words.
+                    after = [b" ".join(words[n : n + reach]) + b" " for n in some]
                     before = [b" ".join(words[max(0, n - reach) : n][::-1]) for n in some]
-                    yield pd.DataFrame({"key": key, "place": some, "after": after, "before": before})
+                    columns = {"key": key, "place": some, "after": after, "before": before}
+                    yield pd.DataFrame(columns | {"crowded": np.isin(some, crowded)})
 
     return texts.mapInPandas(cut, SUFFIX.replace(":", ""))
 
@@ -94,36 +102,73 @@ def _shared(one: list[bytes], other: list[bytes]) -> int:
     return next((n for n, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
 
 
-def _neighbour_matches(ordered: DataFrame, least_words: int) -> DataFrame:
+def open_windows(
+    after: list[bytes], before: list[bytes], right: int, known: tuple[int, int], least_words: int
+) -> Iterator[tuple[int, bytes]]:
+    """Start, counted from the suffix, and digest of the windows around its run that others may share.
+
+    No other suffix has more than the first ``right`` words in common with it. Windows inside
+    ``known``, the words shared with the suffix before it to the right and left, are left to
+    the first suffix that has them.
+    """
+    lead = before[: least_words - RUN_WORDS][::-1]
+    words = lead + after
+    for start in range(min(len(lead), len(lead) + right - least_words) + 1):
+        offset = start - len(lead)
+        if offset < -known[1] or offset + least_words > known[0]:
+            yield offset, blake2b(b" ".join(words[start : start + least_words]), digest_size=16).digest()
+
+
+def _neighbour_matches(ordered: DataFrame, least_words: int, with_windows: bool) -> DataFrame:
     """``key, start, stop, other``: where sorted suffixes match a neighbour for long enough.
 
     The first and last suffix of each partition come along in ``edge``, to be
-    compared across partitions.
+    compared across partitions. Rows with a ``window`` are open windows, without ``other``.
     """
 
     def table(found: list[tuple]) -> pd.DataFrame:
         columns = {name: pd.array([row[n] for row in found], "Int64") for n, name in enumerate(MATCH)}
-        return pd.DataFrame(columns | {"edge": [row[-1] for row in found]})
+        return pd.DataFrame(columns | {"edge": [row[-2] for row in found], "window": [row[-1] for row in found]})
+
+    def windows(suffix: tuple, right: int, known: tuple[int, int]) -> Iterator[tuple]:
+        key, place, after, before, crowded = suffix
+        if with_windows and crowded:
+            for offset, digest in open_windows(after, before, right, known, least_words):
+                yield key, place + offset, place + offset + least_words, None, None, digest
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before, last = None, None
+        # What the first and last suffix share across partitions is not known here: nothing is ruled out.
+        before, last, known, most = None, None, (0, 0), least_words
         for batch in batches:
             found = []
             for row in batch.itertuples(index=False):
-                here = (row.key, row.place, row.after.split(), row.before.split())
+                here = (row.key, row.place, row.after.split(), row.before.split(), row.crowded)
                 if before is None:
-                    found.append((None, None, None, None, row._asdict()))
+                    found.append((None, None, None, None, row._asdict(), None))
                 else:
                     right, left = _shared(before[2], here[2]), _shared(before[3], here[3])
                     if right + left >= least_words:
-                        found.append((before[0], before[1] - left, before[1] + right, here[0], None))
-                        found.append((here[0], here[1] - left, here[1] + right, before[0], None))
+                        found.append((before[0], before[1] - left, before[1] + right, here[0], None, None))
+                        found.append((here[0], here[1] - left, here[1] + right, before[0], None, None))
+                    found.extend(windows(before, min(len(before[2]), max(most, right)), known))
+                    known, most = (right, left), right
                 before, last = here, row
             yield table(found)
         if last is not None:
-            yield table([(None, None, None, None, last._asdict())])
+            edge = (None, None, None, None, last._asdict(), None)
+            yield table([edge, *windows(before, len(before[2]), known)])
+
+    schema = f"key long, start long, stop long, other long, edge struct<{SUFFIX}>, window binary"
+    return ordered.mapInPandas(compare, schema)
+
 
-    return ordered.mapInPandas(compare, f"key long, start long, stop long, other long, edge struct<{SUFFIX}>")
+def _window_matches(windows: DataFrame) -> DataFrame:
+    """``key, start, stop, other`` of the windows that stand in more than one place."""
+    place = F.struct("key", "start")
+    ends = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    repeated = settled(ends.where("first <> last").select("window", F.col("first.key").alias("one"), F.col("last.key").alias("two")))
+    other = F.when(F.col("one") == F.col("key"), F.col("two")).otherwise(F.col("one")).alias("other")
+    return windows.join(repeated.hint("merge"), "window").select("key", "start", "stop", other)
 
 
 def repeated_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
@@ -136,13 +181,15 @@ def repeated_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
     keyed = documents.select("doc_id", F.xxhash64("text").alias("key"), "text")
     width = least_words - RUN_WORDS + 1
     places = settled(_places(keyed, width).distinct())
-    repeated = settled(places.groupBy("run").count().where("count > 1").select("run"))
-    suffixes = _suffixes(keyed, places.join(repeated.hint("merge"), "run", "left_semi"), least_words)
+    repeated = settled(places.groupBy("run").count().where("count > 1"))
+    suffixes = _suffixes(keyed, places.join(repeated.hint("merge"), "run"), least_words)
     ordered = suffixes.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
-    found = settled(_neighbour_matches(ordered, least_words))
+    found = settled(_neighbour_matches(ordered, least_words, with_windows=True))
     # Two rows a partition: few enough for one task.
-    edges = found.where("edge IS NOT NULL").select("edge.*").repartition(1).sortWithinPartitions(*ORDER)
-    matches = found.unionByName(_neighbour_matches(edges, least_words)).where("key IS NOT NULL").drop("edge")
+    edges = found.where("edge IS NOT NULL").select("edge.*").distinct().repartition(1).sortWithinPartitions(*ORDER)
+    neighbours = found.unionByName(_neighbour_matches(edges, least_words, with_windows=False)).where("other IS NOT NULL")
+    windows = found.where("window IS NOT NULL").select("key", "start", "stop", "window")
+    matches = neighbours.select(*MATCH).unionByName(_window_matches(windows))
 
     owners = settled(
         keyed.groupBy("key").agg(

@@ -162,11 +162,12 @@ def test_repeated_passages(documents, no_documents, clashing, monkeypatch, slice
     assert substrings.without_repeats(no_documents).isEmpty()
 
 
-def test_shared_passages(documents, no_documents, clashing):
+def shared_words(rows):
+    """Words under a window of 50 words that stands in another place too, by document."""
     counts = Counter()
-    rows = {(row.doc_id, row.text) for row in documents.collect()}
-    copies = Counter(row.text for row in documents.collect())
-    for _, text in rows:
+    copies = Counter(row.text for row in rows)
+    rows = {(row.doc_id, row.text) for row in rows}
+    for text in {text for _, text in rows}:
         words = words_of(text)
         counts.update(tuple(words[n : n + 50]) for n in range(len(words) - 49))
     expected = defaultdict(set)
@@ -175,15 +176,33 @@ def test_shared_passages(documents, no_documents, clashing):
         for n in range(len(words) - 49):
             if counts[tuple(words[n : n + 50])] > 1 or copies[text] > 1:
                 expected[doc_id].update(range(n, n + 50))
+    return expected
+
+
+def found_words(documents):
     found = defaultdict(set)
-    for row in suffixes.repeated_passages(clashing).collect():
+    for row in suffixes.repeated_passages(documents).collect():
         found[row.doc_id].update(range(row.start_word, row.stop_word))
-    assert found.keys() == expected.keys()
-    assert all(found[doc_id] <= expected[doc_id] for doc_id in found)
-    assert sum(map(len, found.values())) >= 0.99 * sum(map(len, expected.values()))
+    return found
+
+
+def test_shared_passages(documents, no_documents, clashing):
+    assert found_words(clashing) == shared_words(documents.collect())
     assert suffixes.repeated_passages(no_documents).isEmpty()
 
 
+def test_passages_with_a_common_part(spark):
+    """Pairs share 60 words each, 45 of which all pairs have, so others sort between partners."""
+    common = " ".join(f"all{n}" for n in range(45))
+    texts = []
+    for n in range(200):
+        own = [f"{n}own{place}" for place in range(40)]
+        lead = " ".join(f"pair{n // 2}of{place}" for place in range(15))
+        texts.append((n, " ".join([*own[:20], lead, common, *own[20:]])))
+    pairs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert found_words(pairs) == {n: set(range(20, 80)) for n in range(200)}
+
+
 def test_line_templates(spark, documents, no_documents, clashing):
     names = "ann bob cid dan eve fay gus hal ian joe kim leo".split()
     texts = [f"login of {name} from host{n} was fine at {n}:00\n{'own' * n} line of {name} number {n}\n\nOk.\nPage {n}" for n, name in enumerate(names)]
