@@ -15,11 +15,14 @@ from strata.llm import (
     exact_dedup,
     language,
     line_templates,
+    minhash,
     mixing,
+    resampling,
     simhash,
     substrings,
     suffixes,
     token_counts,
+    vector_codes,
     vectors,
 )
 from strata.llm.common import with_modest_batches
@@ -98,3 +101,18 @@ def recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where documents share passages of 50 words or more with another place in the corpus."""
     return suffixes.repeated_passages(_table(spark, tables_dir, "documents"), least_words=50)
+
+
+def importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words resemble the benchmark's."""
+    return resampling.resampled(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), percent=25)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their five-word shingles."""
+    return minhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=5, percent=85)
+
+
+def vector_compression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as four bytes, with the error that this leaves."""
+    return vector_codes.compressed(_table(spark, tables_dir, "embeddings"), parts=4, entries=256, rounds=4, scale=1024)
