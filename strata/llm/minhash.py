@@ -20,16 +20,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
 from strata.llm.common import settled
 from strata.llm.components import components
-from strata.llm.substrings import PLACES, Words
 from strata.operators.joins import lookup_join
 
 COLLECTIONS = 12
@@ -41,10 +40,10 @@ HASHED_SHINGLES = 1 << 14
 #: Sets that are compared in one group; larger groups are dealt out in tiles.
 GROUP_LIMIT = 4096
 #: Rows that one task compares at a time, in whole groups.
-BIN_ROWS = 1 << 15
+BIN_ROWS = 1 << 12
 
 _random = np.random.default_rng(85)
-FLIPS = _random.integers(0, 2**64, COLLECTIONS * COLLECTION_HASHES, np.uint64)
+MULTIPLIER = _random.integers(0, 2**64, dtype=np.uint64) | np.uint64(1)
 FACTORS = _random.integers(0, 2**64, COLLECTIONS * COLLECTION_HASHES, np.uint64) | np.uint64(1)
 
 
@@ -53,17 +52,21 @@ def shingles(text: bytes | None, shingle_words: int) -> np.ndarray:
     words = (text or b"").lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    joined = Words(b" ".join(words) + b" ")
-    return np.unique(joined.runs(min(shingle_words, len(words)), PLACES[3]))
+    hashes = np.frombuffer(b"".join(map(xxh3_64_digest, words)), np.uint64)
+    length = min(shingle_words, len(words))
+    runs = np.zeros(len(words) - length + 1, np.uint64)
+    for place in range(length):
+        runs = (runs + hashes[place : place + len(runs)]) * MULTIPLIER
+        runs ^= runs >> np.uint64(32)
+    return np.unique(runs)
 
 
 def collections(hashes: np.ndarray) -> np.ndarray:
     """One number for each small collection of minhashes of a set."""
-    least = np.full(len(FLIPS), ~np.uint64(0))
+    # The hashes are random numbers already, so each odd factor puts them in an order of its own.
+    least = np.full(len(FACTORS), ~np.uint64(0))
     for at in range(0, len(hashes), HASHED_SHINGLES):
-        mixed = (hashes[at : at + HASHED_SHINGLES, None] ^ FLIPS) * FACTORS
-        mixed = (mixed ^ (mixed >> np.uint64(32))) * FACTORS[::-1]
-        least = np.minimum(least, mixed.min(axis=0))
+        least = np.minimum(least, (hashes[at : at + HASHED_SHINGLES, None] * FACTORS).min(axis=0))
     joined = least.reshape(COLLECTIONS, COLLECTION_HASHES)
     return np.bitwise_xor.reduce(joined * FACTORS[:COLLECTION_HASHES], axis=1)
 
@@ -106,12 +109,17 @@ def full_sets(text: Column, shingle_words: int) -> Column:
 
 
 def _keyed(sets: DataFrame) -> DataFrame:
-    """``key, node`` for each table that a set is in: one for every pair of collections."""
-    tables = [
-        F.xxhash64(F.lit(number), F.col("collections")[one], F.col("collections")[two])
-        for number, (one, two) in enumerate(combinations(range(COLLECTIONS), 2))
-    ]
-    return sets.select(F.explode(F.array(*tables)).alias("key"), "node")
+    """``key, node`` for the tables in which a set may meet another one.
+
+    A pair of collections can only agree where both agree, so collections that no other
+    set has are left out before the pairs are formed.
+    """
+    values = sets.select("node", F.explode("collections").alias("value"))
+    shared = settled(values.groupBy(F.col("value").alias("of")).count().where("count > 1").select("of"))
+    found = lookup_join(values, shared, "value", "of", shared.count(), row_bytes=32, how="left_semi")
+    several = found.groupBy("node").agg(F.collect_set("value").alias("found"))
+    pairs = F.transform("found", lambda one: F.transform(F.filter("found", lambda two: two > one), lambda two: F.xxhash64(one, two)))
+    return settled(several.select(F.explode(F.flatten(pairs)).alias("key"), "node"))
 
 
 def _groups(sets: DataFrame) -> DataFrame:
