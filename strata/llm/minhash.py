@@ -8,8 +8,9 @@ documents at the similarity of 0.85 meet in no table in 7 of a million cases.
 Documents with equal sets count as one from the start. Sets that share a key are first
 compared by small bitmaps, which can only rule out pairs that are too far apart, and
 those left are confirmed on the full sets. A first round confirms just enough pairs to
-connect each group of sets that share a key, and a second one all pairs that are still
-apart, so a large group of near copies never costs all of its pairs.
+connect each group of sets that share a key. Sets that may still be linked across what
+it connected then meet by key once more, this time with their full sets. So a large
+group of near copies never costs all of its pairs.
 
 Words are runs of anything but space and control characters 9 to 13; A-Z count as
 a-z. A text with fewer words than a shingle is one shingle. NULL and texts without
@@ -18,7 +19,7 @@ words have an empty set and are linked with nothing, not even with each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -38,9 +39,9 @@ BITMAP_WORDS = 16
 #: Shingles whose minhashes are computed at a time.
 HASHED_SHINGLES = 1 << 14
 #: Sets that are compared in one group; larger groups are dealt out in tiles.
-GROUP_LIMIT = 4096
-#: Rows that one task compares at a time, in whole groups.
-BIN_ROWS = 1 << 12
+GROUP_LIMIT = 2048
+#: Bytes that one task compares at a time, in whole groups.
+BIN_BYTES = 1 << 20
 
 _random = np.random.default_rng(85)
 MULTIPLIER = _random.integers(0, 2**64, dtype=np.uint64) | np.uint64(1)
@@ -139,43 +140,71 @@ def _groups(sets: DataFrame) -> DataFrame:
     )
 
 
-def possible_links(
-    sizes: np.ndarray, bitmaps: np.ndarray, labels: np.ndarray, percent: int, spanning: bool
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each place with later places that may be similar enough and have another label.
+def possible_links(rows: pd.DataFrame, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each place in a group with the later places that have another label and that the bitmaps don't rule out.
 
-    With ``spanning``, what a place is paired with takes its label, so that pairs
-    connect what may belong together without listing all of it.
+    The labels come along; the caller may merge some before it asks for the next place.
     """
-    labels = labels.copy()
-    for one in range(len(sizes) - 1):
+    size, labels = rows["size"].to_numpy(), rows["label"].to_numpy(copy=True)
+    maps = np.frombuffer(b"".join(rows["bitmap"]), np.uint64).reshape(-1, BITMAP_WORDS)
+    for one in range(len(rows) - 1):
         rest = one + 1 + np.flatnonzero(labels[one + 1 :] != labels[one])
-        apart = np.bitwise_count(bitmaps[rest] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)
-        apart = np.maximum(apart, np.abs(sizes[rest] - sizes[one]))
-        near = rest[(100 + percent) * apart <= (100 - percent) * (sizes[rest] + sizes[one])]
+        apart = np.bitwise_count(maps[rest] ^ maps[one]).sum(axis=1, dtype=np.int64)
+        apart = np.maximum(apart, np.abs(size[rest] - size[one]))
+        near = rest[(100 + percent) * apart <= (100 - percent) * (size[rest] + size[one])]
         if len(near):
-            yield one, near
-            if spanning:
-                labels[np.isin(labels, labels[near])] = labels[one]
-
-
-def _candidates(members: DataFrame, percent: int, spanning: bool) -> DataFrame:
-    """Distinct pairs ``a, b`` of nodes under one key that the bitmaps don't rule out."""
-    bins = max(1, members.count() // BIN_ROWS)
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["key", "node"])
-        node, size, label = (rows[name].to_numpy() for name in ("node", "size", "label"))
-        maps = np.frombuffer(b"".join(rows["bitmap"]), np.uint64).reshape(-1, BITMAP_WORDS)
-        edges = [0, *(np.flatnonzero(np.diff(rows["key"].to_numpy())) + 1), len(rows)]
-        found = [np.empty((0, 2), np.int64)]
-        for low, high in zip(edges, edges[1:]):
-            for one, near in possible_links(size[low:high], maps[low:high], label[low:high], percent, spanning):
-                found.append(np.column_stack([np.full(len(near), node[low + one]), node[low + near]]))
-        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+            yield one, near, labels
+
+
+def _merge(labels: np.ndarray, one: int, near: np.ndarray) -> None:
+    labels[np.isin(labels, labels[near])] = labels[one]
+
+
+def connecting_pairs(rows: pd.DataFrame, percent: int) -> np.ndarray:
+    """Pairs of nodes that connect all of a group that may belong together."""
+    node, found = rows["node"].to_numpy(), [np.empty((0, 2), np.int64)]
+    for one, near, labels in possible_links(rows, percent):
+        found.append(np.column_stack([np.full(len(near), node[one]), node[near]]))
+        _merge(labels, one, near)
+    return np.concatenate(found)
+
+
+def undecided(rows: pd.DataFrame, percent: int) -> np.ndarray:
+    """Key and node of those in a group that may be linked with one of another label."""
+    open_rows = np.zeros(len(rows), bool)
+    for one, near, _ in possible_links(rows, percent):
+        open_rows[one] = open_rows[near] = True
+    return rows.loc[open_rows, ["key", "node"]].to_numpy()
+
+
+def true_links(rows: pd.DataFrame, percent: int) -> np.ndarray:
+    """Pairs of nodes that are similar enough and connect the labels of a group."""
+    node, found = rows["node"].to_numpy(), [np.empty((0, 2), np.int64)]
+    sets = [np.frombuffer(one, np.uint64) for one in rows["shingles"]]
+    for one, near, labels in possible_links(rows, percent):
+        near = near[[_similar(sets[one], sets[other], percent) for other in near]]
+        found.append(np.column_stack([np.full(len(near), node[one]), node[near]]))
+        _merge(labels, one, near)
+    return np.concatenate(found)
+
+
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    place = np.searchsorted(a, b)
+    common = np.count_nonzero(a[np.minimum(place, len(a) - 1)] == b)
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
+def _by_group(members: DataFrame, row_bytes: int, act: Callable, columns: list[str], percent: int) -> DataFrame:
+    """Distinct rows of two longs that ``act`` finds in the groups, several groups at a time."""
+    bins = max(1, members.count() * row_bytes // BIN_BYTES)
+
+    def every(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [act(group, percent) for _, group in rows.sort_values(["key", "node"]).groupby("key")]
+        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=columns)
 
     binned = members.withColumn("bin", F.pmod(F.xxhash64("key"), F.lit(bins)))
-    return settled(binned.groupBy("bin").applyInPandas(compare, "a long, b long").distinct())
+    schema = ", ".join(f"{name} long" for name in columns)
+    return settled(binned.groupBy("bin").applyInPandas(every, schema).distinct())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, set_count: int, percent: int) -> DataFrame:
@@ -183,11 +212,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, set_count: int, percent: int)
 
     @F.pandas_udf("boolean")
     def similar(one: pd.Series, other: pd.Series) -> pd.Series:
-        found = []
-        for a, b in zip(one, other):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            found.append(100 * common >= percent * (len(a) + len(b) - common))
+        found = [_similar(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent) for a, b in zip(one, other)]
         return pd.Series(found, dtype=bool)
 
     joined = pairs
@@ -208,12 +233,14 @@ def _linked_nodes(documents: DataFrame, sets: DataFrame, shingle_words: int, per
     full = settled(made.join(wanted.select("set_id", "node"), "set_id").dropDuplicates(["node"]).drop("set_id"))
 
     members = settled(groups.join(full.select("node", "size", "bitmap"), "node").withColumn("label", F.col("node")))
-    links = _confirmed(_candidates(members, percent, spanning=True), full, count, percent)
+    links = _confirmed(_by_group(members, 256, connecting_pairs, ["a", "b"], percent), full, count, percent)
     joined = settled(components(links))
     names = joined.select(F.col("node").alias("of"), "component")
     labelled = members.join(names, F.col("node") == F.col("of"), "left").withColumn("label", F.coalesce("component", "node"))
-    apart = _candidates(labelled.select(*members.columns), percent, spanning=False)
-    more = _confirmed(apart.join(links, ["a", "b"], "left_anti"), full, count, percent)
+    labelled = settled(labelled.select(*members.columns))
+    still_open = _by_group(labelled, 256, undecided, ["key", "node"], percent).join(labelled, ["key", "node"])
+    whole = still_open.join(full.select("node", "shingles"), "node")
+    more = _by_group(whole, 1 << 12, true_links, ["a", "b"], percent)
     return joined if more.isEmpty() else components(links.unionByName(more))
 
 

@@ -127,7 +127,7 @@ def test_groups_equal_all_pairs(spark, documents):
 
 def test_large_groups_are_tiled(spark, monkeypatch):
     monkeypatch.setattr(minhash, "GROUP_LIMIT", 4)
-    monkeypatch.setattr(minhash, "BIN_ROWS", 8)
+    monkeypatch.setattr(minhash, "BIN_BYTES", 1 << 11)
     made = near_copies()
     found = minhash.near_duplicates(spark.createDataFrame(made, "doc_id long, text string")).collect()
     assert by_text(found) == by_text(plain_groups(made))
