@@ -20,14 +20,13 @@ from strata.plans import gold as G
 from strata.plans import gold_checks as V
 from strata.plans import profiling as B
 from strata.plans import refresh as R
-from strata.plans import reports
-from strata.plans.history import sales_with_valid_version
+from strata.plans import changes, history, identifiers, reports, sales_patterns
 from strata.plans.silver import SILVER_BUILDERS, build_silver, clean_products, clean_sales, sales_rules
 from strata.session import EXTRACT_CUTOFF, AsOf
 from strata.sources import extracts as X
 from strata.sources.csv_files import conform
 from strata.sources.schemas import SILVER_DDL
-from strata.sources.tables import read_bronze, read_bronze_table, read_extract_lines
+from strata.sources.tables import read_bronze, read_bronze_table, read_extract_lines, read_sales_loads
 from strata.sources.warehouse import Warehouse
 
 
@@ -273,6 +272,55 @@ def sales_reconciliation(spark: SparkSession, tables_dir: str, as_of: AsOf = EXT
     return reports.sales_reconciliation(cleaned, "raw_amount", G.build_star(build_silver(bronze, as_of)))
 
 
+# ------------------------------------------------------------------ sales patterns
+
+
+def sales_subtotals(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Sales by country, category and year, with every subtotal and the grand total."""
+    return sales_patterns.sales_subtotals(_star(spark, tables_dir, as_of))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of products in at least 3 orders and one in 10,000, with their lift."""
+    return sales_patterns.products_bought_together(read_bronze_table(spark, tables_dir, "crm_sales_details"))
+
+
+def product_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded sales lines whose price is far from what the product usually costs."""
+    return sales_patterns.product_price_outliers(read_sales_loads(spark, tables_dir))
+
+
+def customer_buying_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's spells of orders at most 90 days apart, and the pauses between them."""
+    sales = clean_sales(read_bronze_table(spark, tables_dir, "crm_sales_details"), stamp=False)
+    return sales_patterns.customer_buying_spells(sales, gap_days=90)
+
+
+def late_order_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each sales load changes the totals of years that were already closed."""
+    return changes.late_order_impact(read_sales_loads(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ identifiers
+
+
+def orphan_id_matches(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """Known ids within two edits of every id that matches no customer or product."""
+    return identifiers.orphan_id_matches(_silver(spark, tables_dir, as_of))
+
+
+def key_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest sets of columns that identify nearly all rows of each raw table."""
+    return identifiers.key_discovery(read_bronze(spark, tables_dir))
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each customer with its validity dates, published to silver."""
+    wh = Warehouse.shared(spark)
+    wh.commit("silver", {"customer_history": history.customer_history(read_bronze_table(spark, tables_dir, "crm_cust_info"))})
+    return wh.table("silver", "customer_history")
+
+
 # ------------------------------------------------------------------ product history
 
 
@@ -286,7 +334,7 @@ def products_never_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_history_current_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales lines with the product versions that were valid on their order date."""
     bronze = read_bronze(spark, tables_dir)
-    return sales_with_valid_version(
+    return history.sales_with_valid_version(
         clean_sales(bronze["crm_sales_details"], stamp=False), clean_products(bronze["crm_prd_info"], stamp=False)
     )
 
@@ -411,6 +459,13 @@ def extract_file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.extract_file_status(read_extract_lines(spark, tables_dir))
 
 
+def customer_extract_refresh(spark: SparkSession, tables_dir: str, as_of: AsOf = EXTRACT_CUTOFF) -> DataFrame:
+    """The customer dimension after a full load and the extract files that landed since."""
+    wh = Warehouse.shared(spark)
+    R.load_bronze_tables(wh, read_bronze(spark, tables_dir))
+    return R.customer_extract_refresh(wh, read_extract_lines(spark, tables_dir), as_of)
+
+
 def extract_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid extract lines, stored in the bronze quarantine table."""
     wh = Warehouse.shared(spark)

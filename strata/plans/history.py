@@ -1,11 +1,13 @@
-"""As-of views over the product history."""
+"""Histories: sales with the product version of their date, and the versions of a customer."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.dedupe import keep_first
 from strata.operators.joins import lookup_join
+from strata.plans.silver import CUSTOMER_KEEP_ORDER, customer_rules
 
 
 def sales_with_valid_version(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -43,3 +45,20 @@ def sales_with_valid_version(sales: DataFrame, products: DataFrame) -> DataFrame
         F.col("sls_price").alias("price"),
         F.explode_outer(valid).alias("_version"),
     ).select("*", "_version.*").drop("_version")
+
+
+def customer_history(crm_cust_info: DataFrame) -> DataFrame:
+    """Every version of a customer's names, marital status and gender, with its validity dates.
+
+    Rows without an id or a date are left out; of several rows on a date the first in the
+    order of the customer cleaning counts. A version lasts until the values change. Only
+    a customer's distinct dates meet in a window.
+    """
+    dated = crm_cust_info.where("cst_create_date IS NOT NULL")
+    daily = customer_rules(keep_first(dated, ["cst_id", "cst_create_date"], CUSTOMER_KEEP_ORDER[1:]))
+    values = ["cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
+    in_order = Window.partitionBy("cst_id").orderBy("cst_create_date")
+    version = F.struct(*values)
+    starts = daily.withColumn("before", F.lag(version).over(in_order)).where(~F.col("before").eqNullSafe(version))
+    next_start = F.lead("cst_create_date").over(in_order)
+    return starts.select("cst_id", F.col("cst_create_date").alias("valid_from"), F.date_sub(next_start, 1).alias("valid_to"), *values)

@@ -11,12 +11,15 @@ a full rebuild over everything seen so far.
   recomputes end dates, which closes earlier versions when later ones arrive.
 * Sales: each cleaned batch is appended once, recorded by batch id.
 
-Every merge is one ``Warehouse.commit`` (or ``append_batch``), so a stop during
-a merge leaves the tables as before or after that batch.
+Every merge is one ``Warehouse.update`` (or ``append_batch``), so a stop during
+a merge leaves the tables as before or after that batch, and merges that meet are
+applied one after the other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,29 +36,29 @@ PRODUCT_TABLE = "products_incremental"
 SALES_TABLE = "sales_incremental"
 
 
-def _existing(wh: Warehouse, layer: str, table: str, like: DataFrame) -> DataFrame:
-    if wh.has(layer, table):
-        return wh.table(layer, table)
-    return like.limit(0)
-
-
 def merge_customer_batch(wh: Warehouse, batch: DataFrame) -> None:
     """Upsert one batch of raw customer rows into the incremental customer table."""
-    wh.create_layers()
     raw = batch.select(*column_names(BRONZE_DDL["crm_cust_info"]))
-    state = _existing(wh, "silver", CUSTOMER_STATE, raw)
-    winners = keep_first(state.unionByName(raw), ["cst_id"], CUSTOMER_KEEP_ORDER)
-    wh.commit("silver", {CUSTOMER_STATE: winners, CUSTOMER_TABLE: customer_rules(winners)})
+
+    def merged(current: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        seen = current[CUSTOMER_STATE].unionByName(raw) if CUSTOMER_STATE in current else raw
+        winners = keep_first(seen, ["cst_id"], CUSTOMER_KEEP_ORDER)
+        return {CUSTOMER_STATE: winners, CUSTOMER_TABLE: customer_rules(winners)}
+
+    wh.update("silver", merged)
 
 
 def merge_product_batch(wh: Warehouse, batch: DataFrame, batch_id: str, as_of: AsOf = None) -> None:
     """Merge one batch of raw product versions; end dates of all versions are rebuilt."""
-    wh.create_layers()
     raw = batch.select(*column_names(BRONZE_DDL["crm_prd_info"])).withColumn("batch_id", F.lit(batch_id))
-    state = _existing(wh, "silver", PRODUCT_STATE, raw)
-    versions = state.where(F.col("batch_id") != F.lit(batch_id)).unionByName(raw)
-    cleaned = clean_products(versions.drop("batch_id"), as_of, stamp=False)
-    wh.commit("silver", {PRODUCT_STATE: versions, PRODUCT_TABLE: cleaned})
+
+    def merged(current: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        versions = raw
+        if PRODUCT_STATE in current:
+            versions = current[PRODUCT_STATE].where(F.col("batch_id") != F.lit(batch_id)).unionByName(raw)
+        return {PRODUCT_STATE: versions, PRODUCT_TABLE: clean_products(versions.drop("batch_id"), as_of, stamp=False)}
+
+    wh.update("silver", merged)
 
 
 def append_sales_batch(wh: Warehouse, batch: DataFrame, batch_id: str) -> bool:

@@ -57,7 +57,7 @@ def top_customers_by_sales(fact: DataFrame, dim_customers: Numbered, top: int =
     best = per_customer.orderBy(*ranked_order).limit(top)
     ranked = best.withColumn("sales_rank", F.row_number().over(Window.orderBy(*ranked_order)))
     ids = dim_customers.df.select(F.col("customer_key").alias("_ck"), F.col("customer_id"))
-    joined = ids.join(F.broadcast(ranked), ranked["customer_key"] == ids["_ck"], "right")
+    joined = ids.join(F.broadcast(ranked), ranked["customer_key"] == ids["_ck"])
     return joined.select(
         F.col("sales_rank").cast("int").alias("sales_rank"), "customer_key", "customer_id", "total_sales", "n_orders"
     )

@@ -27,6 +27,8 @@ BRONZE_TABLES = tuple(BRONZE_DDL)
 
 # Raw text lines of later extract files, one row per line as it arrived.
 EXTRACT_LINES_DDL = "file_name string, line_no bigint, line string, received_at timestamp_ntz"
+#: Sales lines of monthly loads, with the time at which their load arrived.
+SALES_LOADS_DDL = "loaded_at timestamp_ntz, " + BRONZE_DDL["crm_sales_details"]
 
 # Silver: cleaned tables, named like their bronze sources, stamped with the load time.
 SILVER_DDL = {

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.sources.schemas import BRONZE_DDL, EXTRACT_LINES_DDL, struct
+from strata.sources.schemas import BRONZE_DDL, EXTRACT_LINES_DDL, SALES_LOADS_DDL, struct
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -34,3 +34,8 @@ def read_bronze(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 def read_extract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_typed(spark, table_path(tables_dir, "extract_lines"), EXTRACT_LINES_DDL)
+
+
+def read_sales_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales lines with the time of the load that brought them."""
+    return read_typed(spark, table_path(tables_dir, "crm_sales_loads"), SALES_LOADS_DDL)

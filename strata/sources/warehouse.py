@@ -12,16 +12,17 @@ the same root sees the same tables:
   table. A batch that has such a file is loaded; adding one costs the same
   however many there are.
 
-The catalog has a view for each table. Views find their run through one SQL
-function per layer, which a commit replaces in one step: all tables of a commit
-change together, and a scan is pruned to the current run.
+The catalog has a view for each table. Views find their run in ``current_runs``, a
+view of one row per layer that a commit alters in place: all tables of a commit
+change together, readers never find a view missing, and a scan is pruned to the
+current run.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote, unquote
 
@@ -149,23 +150,26 @@ class Warehouse:
         commits = self.files.names(f"{self.root}/{layer}/_commits")
         return (int(commits[-1]), json.loads(self.files.read(f"{self.root}/{layer}/_commits/{commits[-1]}"))) if commits else (0, {})
 
+    def _set_view(self, layer: str, name: str, query: str) -> None:
+        """Make the view, or alter it in place, so that it never goes missing."""
+        view = f"{self.ns(layer)}.{name}"
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {query}")
+        self.spark.sql(f"ALTER VIEW {view} AS {query}")
+
     def _publish(self, layer: str) -> None:
         """Point the layer's views at the last commit."""
         number = -1
         while number != (latest := self._state(layer))[0]:
             number, state = latest
-            runs = " ".join(f"WHEN {_quote(table)} THEN {_quote(entry['run'])}" for table, entry in state.items())
-            body = f"CASE table_name {runs} END" if runs else "CAST(NULL AS STRING)"
-            self.spark.sql(f"CREATE OR REPLACE FUNCTION {self.ns(layer)}.current_run(table_name STRING) RETURNS STRING RETURN {body}")
+            runs = ", ".join(f"{_quote(entry['run'])} AS `{table}`" for table, entry in state.items())
+            self._set_view(layer, "current_runs", f"SELECT {runs or 'NULL AS none'}")
         for table, entry in state.items():
             view = f"{self.ns(layer)}.{table}"
             if self.spark.catalog.tableExists(view) and self.spark.table(view).columns == entry["columns"]:
                 continue
             columns = ", ".join(f"`{name}`" for name in entry["columns"])
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{self.root}/{layer}/{table}` "
-                f"WHERE run_id = {self.ns(layer)}.current_run({_quote(table)})"
-            )
+            run = f"(SELECT `{table}` FROM {self.ns(layer)}.current_runs)"
+            self._set_view(layer, table, f"SELECT {columns} FROM parquet.`{self.root}/{layer}/{table}` WHERE run_id = {run}")
 
     def _publish_appended(self, layer: str, table: str) -> None:
         columns = ", ".join(f"`{name}`" for name in self.table(layer, table).columns)
@@ -176,7 +180,10 @@ class Warehouse:
 
     # ------------------------------------------------------------ writing
 
-    def _commit(self, layer: str, tables: Mapping[str, DataFrame], only_missing: bool = False) -> str:
+    def _commit(
+        self, layer: str, tables: Mapping[str, DataFrame], only_missing: bool = False, seen: Mapping | None = None
+    ) -> str | None:
+        """The new run, or None if a table's run is no longer the one in ``seen``."""
         run_id = new_run_id()
         with ThreadPoolExecutor(WRITERS) as pool:
             folders = [f"{self.root}/{layer}/{table}/run_id={run_id}" for table in tables]
@@ -184,6 +191,8 @@ class Warehouse:
         written = {table: {"run": run_id, "columns": df.columns} for table, df in tables.items()}
         while True:
             number, state = self._state(layer)
+            if seen is not None and any(state.get(table) != seen.get(table) for table in tables):
+                return None
             merged = written | state if only_missing else state | written
             if self.files.put_new(f"{self.root}/{layer}/_commits/{number + 1:012d}", json.dumps(merged)):
                 return run_id
@@ -199,6 +208,19 @@ class Warehouse:
         self._publish(layer)
         return run_id
 
+    def update(self, layer: str, build: Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]]) -> None:
+        """Commit the tables that ``build`` makes from the layer's current ones.
+
+        If another commit replaces one of them meanwhile, they are built again from
+        what it left, so no update is lost.
+        """
+        self.create_layers()
+        run_id = None
+        while run_id is None:
+            seen = self._state(layer)[1]
+            run_id = self._commit(layer, build(self.tables(layer, seen, seen)), seen=seen)
+        self._publish(layer)
+
     def _batch_file(self, layer: str, table: str, batch_id: str) -> str:
         return f"{self.root}/{layer}/_batches/{table}/b-{quote(batch_id, safe='')}"
 
@@ -232,9 +254,9 @@ class Warehouse:
         """The current rows of a table."""
         return self.tables(layer, [table])[table]
 
-    def tables(self, layer: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    def tables(self, layer: str, names: Iterable[str], state: Mapping | None = None) -> dict[str, DataFrame]:
         """The current rows of several tables, all as of the same commit."""
-        state, found = self._state(layer)[1], {}
+        state, found = self._state(layer)[1] if state is None else state, {}
         for name in names:
             folder = f"{self.root}/{layer}/{name}"
             if name in state:
