@@ -257,6 +257,31 @@ def test_concurrent_commits_both_survive(spark):
     assert [spark.table(f"{wh.ns('gold')}.t{n}").count() for n in range(1, 7)] == [1, 2, 3, 4, 5, 6]
 
 
+def test_readers_never_miss_a_table_while_it_is_published(spark):
+    wh = fresh_warehouse(spark)
+    wh.commit("gold", {"t": spark.range(3)})
+    with ThreadPoolExecutor(1) as pool:
+        commits = pool.submit(lambda: [wh.commit("gold", {"t": spark.range(3)}) for _ in range(12)])
+        reads = 0
+        while not commits.done():
+            assert spark.table(f"{wh.ns('gold')}.t").count() == 3
+            reads += 1
+    assert len(commits.result()) == 12 and reads > 0
+
+
+def test_merges_that_meet_keep_all_rows(spark):
+    wh = fresh_warehouse(spark)
+    wh.create_layers()
+
+    def add(n: int) -> None:
+        new = spark.range(n, n + 1)
+        wh.update("silver", lambda current: {"t": current["t"].unionByName(new) if "t" in current else new})
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(add, range(8)))
+    assert sorted(row["id"] for row in wh.table("silver", "t").collect()) == list(range(8))
+
+
 def test_published_table_reads_current_run_only(spark):
     wh = fresh_warehouse(spark)
     wh.commit("gold", {"t": spark.range(3)})
