@@ -7,8 +7,9 @@ bound lies below its k-th best score so far; a task hands that score on from
 shard to shard, so later trees are mostly skipped.
 
 Components become the integers ``floor(scale * x)``, so scores are exact. Vectors
-that are NULL, empty or hold NULL or non-finite components take no part, and
-only vectors of equal length meet.
+that are NULL, empty or hold NULL or non-finite components take no part, nor do those
+with a NULL id, and only vectors of equal length meet. Components so large that scores
+would pass 2**53 are an error.
 """
 
 from __future__ import annotations
@@ -113,7 +114,10 @@ def quantised(vectors: DataFrame, key: str, vector: str, scale: int) -> DataFram
     usable = (F.size(components) > 0) & F.forall(
         components, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))
     )
-    scaled = F.transform(components, lambda x: F.floor(x * scale))
+    # Inner products of such components are whole numbers below 2**53, which doubles hold exactly.
+    limit = F.sqrt(F.lit(2.0**53) / F.size(components)) - 1
+    too_large = F.raise_error(F.lit("components too large for exact scores")).cast("long")
+    scaled = F.transform(components, lambda x: F.when(F.abs(x * scale) < limit, F.floor(x * scale)).otherwise(too_large))
     return vectors.where(F.coalesce(usable, F.lit(False)) & F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("id"), scaled.alias("vector")
     )

@@ -12,6 +12,7 @@ import pytest
 
 from corpus_rows import clashing, documents, no_documents, rows, words_of
 from strata.llm import minhash, queries, radix_sort, resampling, vector_codes
+from strata.llm import vectors as nearest_vectors
 
 
 def lowered(text: str | None) -> str:
@@ -193,6 +194,13 @@ def test_codes_of_odd_tables(spark):
         vector_codes.compressed(spark.createDataFrame([(1, [1e30] * 4, 1)], VECTORS))
 
 
+def test_inexact_scores_are_refused(spark):
+    large = spark.createDataFrame([(1, [3e6, 1.0], 1), (2, [3e6, 2.0], 1)], VECTORS)
+    with pytest.raises(Exception, match="too large for exact scores"):
+        nearest_vectors.nearest(large, large).collect()
+    assert nearest_vectors.nearest(large, large, scale=1).where("query_id = 1").first()["score"] == 9_000_000_000_002
+
+
 # ------------------------------------------------------------------ jobs
 
 
