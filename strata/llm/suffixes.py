@@ -6,19 +6,19 @@ places, so any passage of the wanted length has one in common with its copies.
 Suffixes whose run is unique are dropped, the rest sorted by their text and
 compared with their neighbours, and matches are extended to the left and right.
 Suffixes that match further to the left can be kept apart by others in the sorted
-order. So windows around a run that the suffix before does not share are matched by
-their digests as well.
+order. So the windows around a run that the suffix before does not share are matched
+as well: at once where all suffixes with the run lie in one partition, else by digest.
 
 Each row counts under its ``doc_id`` and text. NULL texts have no words.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,10 @@ from strata.llm.substrings import PLACES, SLICE_BYTES, Words, least_of, sections
 
 #: Words of the runs that places are chosen by.
 RUN_WORDS = 8
-SUFFIX = "key: long, place: long, after: binary, before: binary, crowded: boolean"
+#: Suffixes with the same run that are held at a time.
+GROUP_SUFFIXES = 2048
+#: Suffixes in the sample, for each partition, that the partitions' limits are taken from.
+SAMPLED_SUFFIXES = 20
 ORDER = ["after", "before", "key", "place"]
 MATCH = ["key", "start", "stop", "other"]
 
@@ -75,91 +78,145 @@ def _places(documents: DataFrame, width: int) -> DataFrame:
     return documents.select("key", "text").mapInArrow(choose, "key long, place long, run long")
 
 
-def _suffixes(documents: DataFrame, places: DataFrame, reach: int) -> DataFrame:
-    """``key, place, after, before``: up to ``reach`` words from each place on, and before
-    it in reverse, so that both sort by what is nearest. ``crowded``: more than two
-    places have the run."""
-    crowded = F.collect_set(F.when(F.col("count") > 2, F.col("place"))).alias("crowded")
-    gathered = places.groupBy("key").agg(F.collect_set("place").alias("places"), crowded)
+def _cut(text: bytes, places: np.ndarray, least_words: int) -> Iterator[tuple[bytes, bytes, int]]:
+    """From each place on ``least_words`` words, then the words before it in reverse, and the place.
+
+    The words before are those that a window may have besides the run. Each word is closed by a
+    space, so that whatever sorts between two suffixes has their common words.
+    """
+    words = text.split()
+    forward, backward = b" ".join(words) + b" ", b" ".join(reversed(words)) + b" "
+    starts = np.concatenate([[0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)])
+    stop = starts[np.minimum(places + least_words, len(words))]
+    first = starts[np.maximum(places - (least_words - RUN_WORDS), 0)]
+    size = len(forward)
+    for place, low, here, high in zip(places.tolist(), first.tolist(), starts[places].tolist(), stop.tolist()):
+        yield forward[here:high], backward[size - here : size - low], place
+
+
+def _suffixes(documents: DataFrame, places: DataFrame, least_words: int, limits: list[tuple]) -> DataFrame:
+    """``after, before, key, place`` of each place, and the ``part`` between two ``limits`` that it sorts into."""
+    gathered = places.groupBy("key").agg(F.collect_set("place").alias("places"))
     texts = documents.select("key", "text").dropDuplicates(["key"]).join(gathered.hint("merge"), "key")
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, text, found, crowded in zip(batch["key"], batch["text"], batch["places"], batch["crowded"]):
-                words = text.encode().split()
-                for some in np.array_split(found, len(found) // 1000 + 1):
-                    # Closed by a space, so that whatever sorts between two suffixes has their common words.
-                    after = [b" ".join(words[n : n + reach]) + b" " for n in some]
-                    before = [b" ".join(words[max(0, n - reach) : n][::-1]) for n in some]
-                    columns = {"key": key, "place": some, "after": after, "before": before}
-                    yield pd.DataFrame(columns | {"crowded": np.isin(some, crowded)})
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, waiting_bytes = [], 0
+
+        def table() -> pa.RecordBatch:
+            part = [bisect_right(limits, suffix) for suffix in waiting]
+            return pa.RecordBatch.from_arrays([pa.array(column) for column in (*zip(*waiting), part)], names=[*ORDER, "part"])
 
-    return texts.mapInPandas(cut, SUFFIX.replace(":", ""))
+        for batch in batches:
+            for key, text, found in zip(*(batch.column(name) for name in ("key", "text", "places"))):
+                key = key.as_py()
+                for after, before, place in _cut(text.as_py().encode(), found.values.to_numpy(), least_words):
+                    waiting.append((after, before, key, place))
+                    waiting_bytes += len(after) + len(before)
+                    if waiting_bytes >= SLICE_BYTES:
+                        yield table()
+                        waiting, waiting_bytes = [], 0
+        if waiting:
+            yield table()
 
+    return texts.mapInArrow(cut, "after binary, before binary, key long, place long, part long")
 
-def _shared(one: list[bytes], other: list[bytes]) -> int:
-    """Words that two lists have in common from the start."""
-    return next((n for n, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
 
+def _sorted_suffixes(documents: DataFrame, places: DataFrame, least_words: int) -> DataFrame:
+    """All suffixes in sorted order, dealt to partitions by limits from a sample of the texts."""
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = SAMPLED_SUFFIXES * parts / max(1, places.count())
+    sampled = F.pmod("key", F.lit(1_000_000)) < int(1_000_000 * share) + 1
+    sample = _suffixes(documents.where(sampled), places.where(sampled), least_words, []).select(*ORDER).collect()
+    ordered = sorted((bytes(row.after), bytes(row.before), row.key, row.place) for row in sample)
+    limits = [ordered[len(ordered) * n // parts] for n in range(1, parts)] if ordered else []
+    suffixes = _suffixes(documents, places, least_words, limits)
+    return suffixes.repartitionById(parts, F.col("part").cast("int")).select(*ORDER).sortWithinPartitions(*ORDER)
 
-def open_windows(
-    after: list[bytes], before: list[bytes], right: int, known: tuple[int, int], least_words: int
-) -> Iterator[tuple[int, bytes]]:
-    """Start, counted from the suffix, and digest of the windows around its run that others may share.
 
-    No other suffix has more than the first ``right`` words in common with it. Windows inside
-    ``known``, the words shared with the suffix before it to the right and left, are left to
-    the first suffix that has them.
-    """
-    lead = before[: least_words - RUN_WORDS][::-1]
-    words = lead + after
-    for start in range(min(len(lead), len(lead) + right - least_words) + 1):
-        offset = start - len(lead)
-        if offset < -known[1] or offset + least_words > known[0]:
-            yield offset, blake2b(b" ".join(words[start : start + least_words]), digest_size=16).digest()
+def shared_words(one: bytes, other: bytes) -> int:
+    """Words that two texts have in common from the start, each closed by a space."""
+    length = min(len(one), len(other))
+    differing = int.from_bytes(one[:length]) ^ int.from_bytes(other[:length])
+    return one.count(b" ", 0, length - (differing.bit_length() + 7) // 8)
 
 
-def _neighbour_matches(ordered: DataFrame, least_words: int, with_windows: bool) -> DataFrame:
-    """``key, start, stop, other``: where sorted suffixes match a neighbour for long enough.
+def _most_shared(texts: list[bytes]) -> list[int]:
+    """For each text the most words that any other one shares with it from the start."""
+    order = sorted(range(len(texts)), key=texts.__getitem__)
+    shared = [0, *(shared_words(texts[a], texts[b]) for a, b in zip(order, order[1:])), 0]
+    most = [0] * len(texts)
+    for rank, place in enumerate(order):
+        most[place] = max(shared[rank], shared[rank + 1])
+    return most
 
-    The first and last suffix of each partition come along in ``edge``, to be
-    compared across partitions. Rows with a ``window`` are open windows, without ``other``.
-    """
 
-    def table(found: list[tuple]) -> pd.DataFrame:
-        columns = {name: pd.array([row[n] for row in found], "Int64") for n, name in enumerate(MATCH)}
-        return pd.DataFrame(columns | {"edge": [row[-2] for row in found], "window": [row[-1] for row in found]})
+def group_matches(group: list[tuple], least_words: int, whole: bool) -> Iterator[tuple]:
+    """``key, start, stop, other, window`` of what sorted suffixes with one run have in common.
 
-    def windows(suffix: tuple, right: int, known: tuple[int, int]) -> Iterator[tuple]:
-        key, place, after, before, crowded = suffix
-        if with_windows and crowded:
-            for offset, digest in open_windows(after, before, right, known, least_words):
-                yield key, place + offset, place + offset + least_words, None, None, digest
+    Unless the group is ``whole``, others with the run lie elsewhere. Windows that those may
+    share come with their digest and without ``other``.
+    """
+    after, before, keys, places = zip(*group)
+    right = [0, *map(shared_words, after, after[1:]), 0]
+    left = [0, *map(shared_words, before, before[1:])]
+    for n in range(1, len(group)):
+        if right[n] + left[n] >= least_words:
+            for one, other in ((n - 1, n), (n, n - 1)):
+                yield keys[one], places[one] - left[n], places[one] + right[n], keys[other], None
+    if whole and len(group) < 3:
+        return
+    if whole:
+        most_left = _most_shared(list(before))
+    else:
+        most_left = [text.count(b" ") for text in before]
+    met = {}
+    for n, most in enumerate(most_left):
+        at_edge = not whole and n in (0, len(group) - 1)
+        most_right = after[n].count(b" ") if at_edge else max(right[n], right[n + 1])
+        if most + most_right < least_words:
+            continue
+        words = before[n].split()[:most][::-1] + after[n].split()
+        for start in range(-most, most_right - least_words + 1):
+            if -left[n] <= start and start + least_words <= right[n]:
+                continue  # the suffix before has this window too
+            window = b" ".join(words[start + most : start + most + least_words])
+            span = places[n] + start, places[n] + start + least_words
+            if not whole:
+                yield keys[n], *span, None, blake2b(window, digest_size=16).digest()
+                continue
+            key, *earlier = met.setdefault(window, (keys[n], *span))
+            if (key, *earlier) != (keys[n], *span):  # a window may hold its run twice
+                yield keys[n], *span, key, None
+                yield key, *earlier, keys[n], None
+
+
+def _matches(ordered: DataFrame, least_words: int) -> DataFrame:
+    """What ``group_matches`` finds in each run's suffixes. The first and last run of a
+    partition may go on in another one, and very common runs are taken in pieces."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, whole = [], False
+
+        def table(found: list[tuple]) -> pa.RecordBatch:
+            types = [pa.int64()] * len(MATCH) + [pa.binary()]
+            columns = zip(*found) if found else [[]] * len(types)
+            return pa.RecordBatch.from_arrays([pa.array(*column) for column in zip(columns, types)], names=[*MATCH, "window"])
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # What the first and last suffix share across partitions is not known here: nothing is ruled out.
-        before, last, known, most = None, None, (0, 0), least_words
         for batch in batches:
             found = []
-            for row in batch.itertuples(index=False):
-                here = (row.key, row.place, row.after.split(), row.before.split(), row.crowded)
-                if before is None:
-                    found.append((None, None, None, None, row._asdict(), None))
-                else:
-                    right, left = _shared(before[2], here[2]), _shared(before[3], here[3])
-                    if right + left >= least_words:
-                        found.append((before[0], before[1] - left, before[1] + right, here[0], None, None))
-                        found.append((here[0], here[1] - left, here[1] + right, before[0], None, None))
-                    found.extend(windows(before, min(len(before[2]), max(most, right)), known))
-                    known, most = (right, left), right
-                before, last = here, row
+            for suffix in zip(*(batch.column(name).to_pylist() for name in ORDER)):
+                if group and shared_words(group[-1][0], suffix[0]) < RUN_WORDS:
+                    found.extend(group_matches(group, least_words, whole))
+                    group, whole = [], True
+                elif len(group) == GROUP_SUFFIXES:
+                    yield table(list(group_matches(group, least_words, False)))
+                    group, whole = group[-1:], False
+                group.append(suffix)
             yield table(found)
-        if last is not None:
-            edge = (None, None, None, None, last._asdict(), None)
-            yield table([edge, *windows(before, len(before[2]), known)])
+        if group:
+            yield table(list(group_matches(group, least_words, False)))
 
-    schema = f"key long, start long, stop long, other long, edge struct<{SUFFIX}>, window binary"
-    return ordered.mapInPandas(compare, schema)
+    return ordered.mapInArrow(compare, "key long, start long, stop long, other long, window binary")
 
 
 def _window_matches(windows: DataFrame) -> DataFrame:
@@ -182,14 +239,10 @@ def repeated_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
     width = least_words - RUN_WORDS + 1
     places = settled(_places(keyed, width).distinct())
     repeated = settled(places.groupBy("run").count().where("count > 1"))
-    suffixes = _suffixes(keyed, places.join(repeated.hint("merge"), "run"), least_words)
-    ordered = suffixes.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
-    found = settled(_neighbour_matches(ordered, least_words, with_windows=True))
-    # Two rows a partition: few enough for one task.
-    edges = found.where("edge IS NOT NULL").select("edge.*").distinct().repartition(1).sortWithinPartitions(*ORDER)
-    neighbours = found.unionByName(_neighbour_matches(edges, least_words, with_windows=False)).where("other IS NOT NULL")
+    ordered = _sorted_suffixes(keyed, settled(places.join(repeated.hint("merge"), "run").select("key", "place")), least_words)
+    found = settled(_matches(ordered, least_words))
     windows = found.where("window IS NOT NULL").select("key", "start", "stop", "window")
-    matches = neighbours.select(*MATCH).unionByName(_window_matches(windows))
+    matches = found.where("window IS NULL").select(*MATCH).unionByName(_window_matches(windows))
 
     owners = settled(
         keyed.groupBy("key").agg(

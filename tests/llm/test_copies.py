@@ -186,7 +186,9 @@ def found_words(documents):
     return found
 
 
-def test_shared_passages(documents, no_documents, clashing):
+@pytest.mark.parametrize("held", [3, 2048])
+def test_shared_passages(documents, no_documents, clashing, monkeypatch, held):
+    monkeypatch.setattr(suffixes, "GROUP_SUFFIXES", held)
     assert found_words(clashing) == shared_words(documents.collect())
     assert suffixes.repeated_passages(no_documents).isEmpty()
 
@@ -203,6 +205,12 @@ def test_passages_with_a_common_part(spark):
     assert found_words(pairs) == {n: set(range(20, 80)) for n in range(200)}
 
 
+def test_shared_passages_on_tables(spark):
+    """Every repeated word of the test tables, by brute force."""
+    documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text")
+    assert found_words(documents) == shared_words(documents.collect())
+
+
 def test_line_templates(spark, documents, no_documents, clashing):
     names = "ann bob cid dan eve fay gus hal ian joe kim leo".split()
     texts = [f"login of {name} from host{n} was fine at {n}:00\n{'own' * n} line of {name} number {n}\n\nOk.\nPage {n}" for n, name in enumerate(names)]
