@@ -125,8 +125,12 @@ def _sorted_suffixes(documents: DataFrame, places: DataFrame, least_words: int)
     """All suffixes in sorted order, dealt to partitions by limits from a sample of the texts."""
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = SAMPLED_SUFFIXES * parts / max(1, places.count())
-    sampled = F.pmod("key", F.lit(1_000_000)) < int(1_000_000 * share) + 1
-    sample = _suffixes(documents.where(sampled), places.where(sampled), least_words, []).select(*ORDER).collect()
+    # Few places each of many texts, so that no long text sets the limits.
+    texts_share = min(1.0, 100 * share)
+    some_texts = F.pmod("key", F.lit(1_000_000)) <= int(1_000_000 * texts_share)
+    some_places = F.pmod(F.xxhash64("key", "place"), F.lit(1_000_000)) <= int(1_000_000 * share / texts_share)
+    sample = _suffixes(documents.where(some_texts), places.where(some_texts & some_places), least_words, [])
+    sample = sample.select(*ORDER).collect()
     ordered = sorted((bytes(row.after), bytes(row.before), row.key, row.place) for row in sample)
     limits = [ordered[len(ordered) * n // parts] for n in range(1, parts)] if ordered else []
     suffixes = _suffixes(documents, places, least_words, limits)
