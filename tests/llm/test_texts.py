@@ -187,3 +187,11 @@ def test_pipeline(spark, documents, no_documents, tmp_path):
         assert docs.isEmpty() == frame.isEmpty()
     frame.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).columns == [*documents.columns, "ids", "decoded"]
+
+
+def test_texts_stay_where_no_language_is_known(spark, documents):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_language(spark, unlabelled, "")
+    assert kept.columns == documents.columns
+    with_letters = [row.doc_id for row in documents.collect() if any(map(str.isalpha, row.text or ""))]
+    assert sorted(map(str, with_letters)) == sorted(str(row.doc_id) for row in kept.collect())
