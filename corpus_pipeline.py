@@ -25,9 +25,15 @@ from strata.session import run_folder
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in one of the languages that the labelled ones have."""
+    """Documents in one of the languages that the labelled ones have.
+
+    Where no language can be learned for want of labels, all texts with a letter stay.
+    """
     with_modest_batches(spark)
-    predicted = language.identified(F.col("text"), language.learn(docs))
+    trees = language.learn(docs)
+    if not trees.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = language.identified(F.col("text"), trees)
     return docs.where(predicted["lang_pred"] != language.UNKNOWN)
 
 
