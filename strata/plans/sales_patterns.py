@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.baskets import frequent_sets
 from strata.operators.joins import lookup_join
 from strata.plans.gold import Star
 from strata.plans.silver import sales_rules
@@ -21,15 +21,13 @@ def products_bought_together(sales: DataFrame, min_orders: int = 3, one_in: int
     on their own.
     """
     lines = sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
-    orders = lines.groupBy("sls_ord_num").agg(F.collect_set("sls_prd_key").alias("items"))
-    total = orders.count()
+    lines = lines.select(F.col("sls_ord_num").alias("basket"), F.col("sls_prd_key").alias("item")).distinct()
+    total = lines.select("basket").distinct().count()
     if total == 0:
         return sales.sparkSession.createDataFrame([], "products array<string>, n_orders bigint, share double, lift double")
-    least = max(min_orders, -(-total // one_in))
-    # Half an order less keeps the threshold whole after rounding.
-    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total).fit(orders).freqItemsets
-    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("product"), (F.col("freq") / total).alias("single_share"))
-    sets = found.where(F.size("items") > 1).select(F.sort_array("items").alias("products"), F.col("freq").alias("n_orders"))
+    found = frequent_sets(lines, max(min_orders, -(-total // one_in)))
+    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("product"), (F.col("n") / total).alias("single_share"))
+    sets = found.where(F.size("items") > 1).select(F.col("items").alias("products"), F.col("n").alias("n_orders"))
     priced = sets.select("*", F.explode("products").alias("product")).join(F.broadcast(single), "product")
     shares = F.sort_array(F.collect_list(F.struct("product", "single_share")))
     by_chance = F.aggregate(shares, F.lit(1.0), lambda product, part: product * part["single_share"])

@@ -48,6 +48,15 @@ def test_products_bought_together_equal_all_subsets(spark):
         assert row["share"] == row["n_orders"] / total and row["lift"] == pytest.approx(row["share"] / by_chance)
 
 
+def test_an_order_of_a_thousand_products(spark):
+    """Made-up orders: one holds every product, three others each pair of neighbours."""
+    pairs = [(f"P{n:04}", f"P{n + 1:04}") for n in range(0, 1000, 2)]
+    rows = [("all", product) for pair in pairs for product in pair]
+    rows += [(f"{pair[0]}-{copy}", product) for pair in pairs for copy in range(3 if pair[0] < "P0500" else 2) for product in pair]
+    found = sales_patterns.products_bought_together(spark.createDataFrame(rows, "sls_ord_num string, sls_prd_key string")).collect()
+    assert {tuple(row["products"]): row["n_orders"] for row in found} == {pair: 4 if pair[0] < "P0500" else 3 for pair in pairs}
+
+
 def test_no_orders_no_baskets(spark):
     assert sales_patterns.products_bought_together(spark.createDataFrame([], struct(BRONZE_DDL["crm_sales_details"]))).isEmpty()
 
