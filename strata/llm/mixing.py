@@ -191,26 +191,18 @@ def _cut(text: Column, start: Column, block_words: int) -> Column:
     return pieces(text, start)
 
 
-def placed_pieces(
-    rows: DataFrame, sizes: DataFrame, plan: list[Share], block_words: int, seed: int, texts: bool
-) -> DataFrame:
+def placed_pieces(rows: DataFrame, sizes: DataFrame, plan: list[Share], block_words: int, seed: int) -> DataFrame:
     """Every piece of a document that lies in one block, once for each slot that takes
     the block: ``shard, slot`` (NULL where none does), ``source_no, start, size,
-    document, words`` and, if wanted, the piece's ``text``."""
+    document`` (without its text) and the piece's ``text``."""
     laid = laid_out(rows, sizes, plan)
-    first = F.floor(F.col("start") / block_words)
-    if texts:
-        cut = _cut(F.col("document.text"), F.col("start"), block_words)
-        laid = laid.select("*", F.posexplode(cut).alias("n", "text")).withColumn("block", first + F.col("n")).drop("n")
-        laid = laid.withColumn("document", F.col("document").dropFields("text"))
-    else:
-        last = F.floor((F.col("start") + F.col("size") - 1) / block_words)
-        laid = laid.select("*", F.explode(F.sequence(first, last)).alias("block"))
-    begin, end = F.col("block") * block_words, (F.col("block") + 1) * block_words
-    words = F.least(F.col("start") + F.col("size"), end) - F.greatest(F.col("start"), begin)
+    cut = _cut(F.col("document.text"), F.col("start"), block_words)
+    laid = laid.select("*", F.posexplode(cut).alias("n", "text"))
+    laid = laid.withColumn("block", F.floor(F.col("start") / block_words) + F.col("n")).drop("n")
+    laid = laid.withColumn("document", F.col("document").dropFields("text"))
     # The mix grows with the sources: it must not be broadcast on an estimate.
     mix = slots(rows.sparkSession, plan, seed).hint("merge")
-    return laid.withColumn("words", words).join(mix, ["source_no", "block"], "left")
+    return laid.join(mix, ["source_no", "block"], "left")
 
 
 def words_taken(
@@ -218,14 +210,15 @@ def words_taken(
 ) -> DataFrame:
     """One row per document: ``doc_id, size, source_size, target, taken``, in words.
 
-    ``taken`` counts repeats; ``source_size`` and ``target`` are its source's.
+    ``taken`` counts the words of the document's texts in the mix, repeats included;
+    ``source_size`` and ``target`` are its source's.
     """
-    rows = settled(sized(documents, ["doc_id"]))
-    plan = shares(rows, weights, block_words, most)
-    pieces = placed_pieces(rows, rows, plan, block_words, seed, texts=False)
-    taken = F.sum(F.when(F.col("shard").isNotNull(), F.col("words")).otherwise(0)).alias("taken")
+    sizes = settled(sized(documents, ["doc_id"]))
+    plan = shares(sizes, weights, block_words, most)
+    pieces = placed_pieces(sized(documents, ["doc_id", "text"]), sizes, plan, block_words, seed)
+    taken = F.sum(F.when(F.col("shard").isNotNull(), word_count(F.col("text"))).otherwise(0)).alias("taken")
     mixed = pieces.groupBy("source_no", "start", "size", "document").agg(taken)
-    empty = rows.where("size = 0").select(
+    empty = sizes.where("size = 0").select(
         source_number(F.col("source"), plan).alias("source_no"), "size", "document.doc_id", F.lit(0).cast("long").alias("taken")
     )
     every = mixed.select("source_no", "size", "document.doc_id", "taken").unionByName(empty)
@@ -245,6 +238,6 @@ def mixed_documents(
     sizes = settled(sized(documents, ["doc_id"]))
     plan = shares(sizes, weights, block_words, most)
     rows = sized(documents, documents.columns)
-    pieces = placed_pieces(rows, sizes, plan, block_words, seed, texts=True).where("shard IS NOT NULL")
+    pieces = placed_pieces(rows, sizes, plan, block_words, seed).where("shard IS NOT NULL")
     own = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return pieces.select(*[own.get(name, F.col(f"document.`{name}`")).alias(name) for name in documents.columns])

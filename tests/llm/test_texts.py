@@ -154,6 +154,13 @@ def test_mix(documents, no_documents, clashing):
     assert mixing.words_taken(no_documents, (5, 2, 1)).isEmpty() and mixing.mixed_documents(no_documents, (1,)).isEmpty()
 
 
+def test_words_taken_are_counted_in_the_mixed_texts(documents, monkeypatch):
+    """With every text cut to one made-up word, a document gives at most one word a pass."""
+    monkeypatch.setattr(mixing, "_cut", lambda text, start, block_words: F.array(F.lit("word")))
+    found = mixing.words_taken(documents, (5, 2, 1), block_words=64).collect()
+    assert max(row.taken for row in found) <= 3 < max(row.size for row in found)
+
+
 def test_nearest_vectors(spark, monkeypatch):
     monkeypatch.setattr(vectors, "SHARD_VECTORS", 60)
     monkeypatch.setattr(vectors, "LEAF_VECTORS", 8)
