@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 from corpus_rows import clashing, documents, no_documents, words_of
+from pyspark.sql import functions as F
 
 from strata.llm import components, exact_dedup, line_templates, simhash, substrings, suffixes
 
@@ -162,6 +163,24 @@ def test_repeated_passages(documents, no_documents, clashing, monkeypatch, slice
     assert substrings.without_repeats(no_documents).isEmpty()
 
 
+def test_repeated_passages_in_many_buckets(documents, clashing, monkeypatch):
+    """Neighbouring buckets travel together, as a slice sends a part to nearly each of them."""
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0]
+    monkeypatch.setattr(substrings, "SLICE_BYTES", 1 << 14)
+    monkeypatch.setattr(substrings, "BUCKET_BYTES", max(1, 3 * size // 600))
+    packed = substrings._packed_windows(*slice_of(documents), 20, 600, 2)
+    assert len({shelf for shelf, _ in packed}) <= 300
+    expected = brute_passages(documents.collect(), 20)
+    for row in substrings.without_repeats(clashing, 20).collect():
+        assert (row.n_words, row.n_removed, row.kept_text) == expected[row.doc_id, row.text]
+
+
+def slice_of(documents):
+    texts = [" ".join(words_of(row.text)).encode() + b" " for row in documents.collect() if words_of(row.text)]
+    numbers = np.arange(len(texts))
+    return numbers, numbers, np.zeros(len(texts), np.int64), texts
+
+
 def shared_words(rows):
     """Words under a window of 50 words that stands in another place too, by document."""
     counts = Counter()
