@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
 from strata.operators import quality as Q
-from strata.operators.joins import distinct_keys, lookup_join, not_in, orphans
+from strata.operators.joins import (
+    default_hot_share,
+    distinct_keys,
+    fits_broadcast,
+    hot_keys_of_columns,
+    lookup_join,
+    not_in,
+    orphans,
+)
 from strata.operators.ordering import keys
 from strata.session import AsOf, as_of_value
 from strata.sources.schemas import SILVER_DDL, column_names, without_stamp
@@ -246,8 +254,15 @@ def orphan_counts(silver: dict[str, DataFrame]) -> DataFrame:
     sales = silver["crm_sales_details"].select("sls_prd_key", "sls_cust_id")
     products, n_products = distinct_keys(silver["crm_prd_info"], "prd_key", "_pk")
     customers, n_customers = distinct_keys(silver["crm_cust_info"], "cst_id", "_ck")
-    flagged = lookup_join(sales, products.withColumn("_has_product", F.lit(True)), "sls_prd_key", "_pk", n_products)
-    flagged = lookup_join(flagged, customers.withColumn("_has_customer", F.lit(True)), "sls_cust_id", "_ck", n_customers)
+    lookups = [
+        ("sls_prd_key", products.withColumn("_has_product", F.lit(True)), "_pk", n_products),
+        ("sls_cust_id", customers.withColumn("_has_customer", F.lit(True)), "_ck", n_customers),
+    ]
+    salted = [key for key, _, _, count in lookups if not fits_broadcast(sales, count)]
+    hot = hot_keys_of_columns(sales, salted, default_hot_share(sales)) if salted else {}
+    flagged = sales
+    for key, lookup, lookup_key, count in lookups:
+        flagged = lookup_join(flagged, lookup, key, lookup_key, count, hot=hot.get(key), few_per_key=True).drop(key)
     return flagged.agg(
         F.count_if(F.col("_has_product").isNull()).cast("bigint").alias("sales_missing_products"),
         F.count_if(F.col("_has_customer").isNull()).cast("bigint").alias("sales_missing_customers"),

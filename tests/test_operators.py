@@ -199,3 +199,32 @@ def test_hot_keys_repeat_few_lookup_rows(spark):
         assert hot and joined.count() == 4000
         copies = sum(math.ceil(2 * share * tasks) for share in hot.values())
         assert copies <= 2 * tasks + len(hot)
+
+
+def test_hot_keys_keep_their_type_and_share(spark):
+    from strata.operators.joins import hot_keys_of_columns
+
+    rows = spark.range(8000).selectExpr(
+        "CASE WHEN id % 4 = 0 THEN DATE'2024-02-29' ELSE date_add(DATE'1990-01-01', CAST(id AS int)) END AS day",
+        "CASE WHEN id % 2 = 0 THEN NULL WHEN id % 8 = 1 THEN 'a' ELSE CAST(id AS string) END AS name",
+    )
+    assert hot_keys_of_columns(rows, ["day", "name"], 0.1) == {"day": {dt.date(2024, 2, 29): 0.25}, "name": {"a": 0.125}}
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_large_tables_are_not_sorted_for_a_lookup(spark, how):
+    from strata.operators.joins import lookup_join
+
+    facts = spark.range(3000).selectExpr("CASE WHEN id % 3 = 0 THEN NULL WHEN id % 3 = 1 THEN 1 ELSE id END AS k", "id AS n")
+    lookup = spark.range(1500).selectExpr("id AS dk", "id * 2 AS d")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = lookup_join(facts, lookup, "k", "dk", 1500, how=how, few_per_key=True)
+        found = sorted(map(tuple, joined.collect()), key=repr)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plain = facts.join(lookup, facts["k"] == lookup["dk"], how).drop("dk")
+    assert found == sorted(map(tuple, plain.collect()), key=repr)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
