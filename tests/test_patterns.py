@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from strata import jobs
-from strata.operators.keys import near_keys
+from strata.operators.keys import _value_counts, near_keys
 from strata.operators.matching import closest
 from strata.plans import changes, history, identifiers, sales_patterns
 from strata.plans.refresh import add_extract_files, customer_extract_refresh, load_bronze_tables
@@ -256,3 +256,15 @@ def test_erasure_leaves_nothing_behind(spark):
     assert sales.count() == bronze["crm_sales_details"].count() and sales.where(every_fiftieth(F.col("sls_cust_id"))).isEmpty()
     assert wh.table("gold", "dim_customers").where(every_fiftieth(F.col("customer_id"))).isEmpty()
     assert {row["n_erased"] for row in identifiers.erase_customers(wh, every_fiftieth).collect()} == {0}
+
+
+def test_one_layout_serves_several_column_sets(spark):
+    """Made-up rows: a third has no order, and one order holds another third."""
+    rows = [(None if n % 3 == 0 else "A" if n % 3 == 1 else f"O{n // 4}", n % 5, None if n % 7 == 0 else n % 11) for n in range(600)]
+    table, sets = spark.createDataFrame(rows, "o string, p int, c int"), [("o", "p"), ("o", "c"), ("o", "p", "c")]
+    found = _value_counts(table, len(rows), sets, {"o": 50, "p": 5, "c": 11})
+    assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 1
+    text = [dict(zip("opc", (None if value is None else str(value) for value in row))) for row in rows]
+    expected = Counter((n, tuple(row[name] for name in columns)) for n, columns in enumerate(sets) for row in text)
+    assert {(row["set"], tuple(row["v"])): row["n"] for row in found.collect()} == expected
+    assert found.count() == len(expected)
