@@ -2,31 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup_join
 from strata.session import ensure_checkpoint_dir
 
 
-def _without_one(text: Column) -> Column:
-    """The text without each of its characters in turn."""
-    return F.transform(
-        F.sequence(F.lit(1), F.char_length(text)),
-        lambda at: F.concat(F.substring(text, F.lit(1), at - 1), F.substring(text, at + 1, F.char_length(text))),
-    )
+def deletion_variants(texts: DataFrame, column: str, variant: str, deletions: int) -> DataFrame:
+    """Each text, beside itself and all that is left of it after up to so many deletions.
 
-
-def deletion_variants(text: Column, deletions: int) -> Column:
-    """The text and all that is left of it after up to so many deletions.
-
-    Two texts within that edit distance have a variant in common.
+    Two texts within that edit distance have a variant in common. Characters are left out
+    from left to right, and of equal neighbours only the first, so few variants repeat.
     """
-    variants = F.array(text)
+    out = texts.select(column, F.col(column).alias(variant), F.lit(1).alias("_from"))
+    text, at = F.col(variant), F.col("_at")
     for _ in range(deletions):
-        shorter = F.filter(variants, lambda one: F.char_length(one) > 0)
-        variants = F.array_distinct(F.concat(variants, F.flatten(F.transform(shorter, _without_one))))
-    return variants
+        # The place behind the last character leaves the text as it is.
+        places = out.select("*", F.explode(F.sequence("_from", F.char_length(text) + 1)).alias("_at"))
+        places = places.where((at == 1) | (at > F.char_length(text)) | (F.substring(text, at, F.lit(1)) != F.substring(text, at - 1, F.lit(1))))
+        left = F.concat(F.substring(text, F.lit(1), at - 1), F.substring(text, at + 1, F.char_length(text)))
+        out = places.select(column, left.alias(variant), at.alias("_from"))
+    return out.drop("_from")
 
 
 def closest(wanted: DataFrame, known: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -34,15 +31,20 @@ def closest(wanted: DataFrame, known: DataFrame, max_distance: int = 2) -> DataF
 
     Both tables have one column of distinct texts without NULLs. Texts without a known one
     within ``max_distance`` have no row. Distances are tried in turn: only texts without
-    a closer match go on to the next, which has many more variants to join on.
+    a closer match go on to the next, which has many more variants to join on. Small tables
+    of texts have huge ones of variants, so the texts are dealt over all tasks before. As
+    texts are distinct, only so many share a variant, and none needs salting.
     """
-    ensure_checkpoint_dir(wanted.sparkSession)
-    left, known = wanted.toDF("wanted"), known.toDF("known")
+    spark = wanted.sparkSession
+    ensure_checkpoint_dir(spark)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    left, known = wanted.toDF("wanted"), known.toDF("known").repartition(tasks, "known").checkpoint()
     found = None
     for distance in range(max_distance + 1):
-        asked = left.select("wanted", F.explode(deletion_variants(F.col("wanted"), distance)).alias("variant")).checkpoint()
-        offered = known.select("known", F.explode(deletion_variants(F.col("known"), distance)).alias("offer"))
-        met = lookup_join(offered, asked, "offer", "variant", asked.count(), how="inner").select("wanted", "known").distinct()
+        asked = deletion_variants(left.repartition(tasks, "wanted"), "wanted", "variant", distance).checkpoint()
+        offered = deletion_variants(known, "known", "offer", distance)
+        met = lookup_join(offered, asked, "offer", "variant", asked.count(), how="inner", hot={}, few_per_key=True)
+        met = met.select("wanted", "known").distinct()
         matches = met.where(F.levenshtein("wanted", "known") == distance).withColumn("distance", F.lit(distance)).checkpoint()
         found = matches if found is None else found.unionByName(matches)
         left = left.join(matches.select("wanted").distinct(), "wanted", "left_anti")

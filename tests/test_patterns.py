@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from strata import jobs
 from strata.operators.keys import _value_counts, near_keys
-from strata.operators.matching import closest
+from strata.operators.matching import closest, deletion_variants
 from strata.plans import changes, history, identifiers, sales_patterns
 from strata.plans.refresh import add_extract_files, customer_extract_refresh, load_bronze_tables
 from strata.plans.silver import clean_customers, clean_sales
@@ -191,6 +191,12 @@ def test_closest_equals_all_pairs(spark):
     assert listed(found) == sorted(expected, key=repr)
 
 
+def test_deletion_variants_do_not_repeat(spark):
+    texts = spark.createDataFrame([("AABB",), ("",)], "id string")
+    found = [tuple(row) for row in deletion_variants(texts, "id", "variant", 2).collect()]
+    assert sorted(found) == [("", ""), *(("AABB", left) for left in ("AA", "AAB", "AABB", "AB", "ABB", "BB"))]
+
+
 def test_every_orphan_id_appears(spark):
     found = jobs.orphan_id_matches(spark, data_dir("odd"))
     ids = {source: {row[0] for row in found.where(F.col("source") == source).select("orphan_id").collect()} for source in ("demographics", "locations", "products")}
