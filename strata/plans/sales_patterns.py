@@ -10,6 +10,9 @@ from strata.operators.joins import lookup_join
 from strata.plans.gold import Star
 from strata.plans.silver import sales_rules
 
+# Customers whose yearly sales one task sorts, however many there are in all.
+CUSTOMERS_PER_TASK = 10_000
+
 
 def products_bought_together(sales: DataFrame, min_orders: int = 3, one_in: int = 10_000) -> DataFrame:
     """Sets of two or more products that stand together in enough orders.
@@ -91,19 +94,42 @@ def customer_buying_spells(silver_sales: DataFrame, gap_days: int = 90) -> DataF
     return totals.withColumn("pause_days", F.datediff("first_order_dt", ended))
 
 
+def mark_first_of_customer(per_customer: DataFrame, names: list[str], partitions: int) -> DataFrame:
+    """Add ``first_<grouping id>`` for every combination of the three columns ``names``.
+
+    It is 1 on one row of each customer and group of values of the combination, so its sum
+    is the number of customers. Combinations that begin alike share a sort.
+    """
+    known = F.col("customer_id").isNotNull()
+    out = per_customer.repartition(partitions, "customer_id").withColumn("first_0", known.cast("int"))
+    for start in range(len(names)):
+        order = names[start:] + names[:start]
+        for length in range(min(start, 1), len(names)):
+            kept = order[:length]
+            grouping_id = sum(1 << place for place, name in enumerate(reversed(names)) if name not in kept)
+            group = Window.partitionBy("customer_id", *kept).orderBy(*order[length:])
+            out = out.withColumn(f"first_{grouping_id}", (known & (F.row_number().over(group) == 1)).cast("int"))
+    return out
+
+
 def sales_subtotals(star: Star) -> DataFrame:
     """Sales by country, category and order year, with the subtotals of every combination.
 
     ``by_country``, ``by_category`` and ``by_year`` tell which of them a row is split by.
-    Lines are summed per customer first, so the eight combinations repeat far fewer rows.
+    Customers are marked where each combination counts them, so that lines are summed to
+    the finest groups at once and only those are repeated for the eight combinations.
     """
     dimensions = {"country": "by_country", "category": "by_category", "order_year": "by_year"}
     lines = star.lines(product=["category"], customer=["country", "customer_id"]).withColumn("order_year", F.year("order_date"))
     per_customer = lines.groupBy(*dimensions, "customer_id").agg(F.sum("sales_amount").alias("sales"), F.count("*").alias("lines"))
-    totals = per_customer.cube(*dimensions).agg(
+    marks = [f"first_{grouping_id}" for grouping_id in range(1 << len(dimensions))]
+    sums = [F.sum(name).alias(name) for name in ("sales", "lines", *marks)]
+    partitions = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), star.dim_customers.count // CUSTOMERS_PER_TASK)
+    marked = mark_first_of_customer(per_customer, list(dimensions), partitions)
+    totals = marked.groupBy(*dimensions).agg(*sums).cube(*dimensions).agg(
         *[(F.grouping(name) == 0).alias(flag) for name, flag in dimensions.items()],
         F.coalesce(F.sum("sales"), F.lit(0)).alias("total_sales"),
         F.sum("lines").alias("n_lines"),
-        F.count_distinct("customer_id").alias("n_customers"),
+        F.element_at(F.array(*[F.sum(name) for name in marks]), (F.grouping_id() + 1).cast("int")).alias("n_customers"),
     )
     return totals.select(*dimensions.values(), *dimensions, "total_sales", "n_lines", "n_customers")

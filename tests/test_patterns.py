@@ -107,6 +107,29 @@ def test_subtotals_add_up(spark):
     assert by_country == {row[0]: (row[1], row[2]) for row in expected}
 
 
+def test_customers_are_counted_once_in_every_combination(spark):
+    rows = [
+        (country, category, year, customer)
+        for customer in (1, 2, 3, None)
+        for country in ("DE", None)
+        for category in ("Tents", "Boots", None)
+        for year in (2023, 2024)
+        if ((customer or 4) + len(country or "") + len(category or "") + year) % 3
+    ]
+    names = ["country", "category", "order_year"]
+    table = spark.createDataFrame(rows, "country string, category string, order_year int, customer_id long")
+    marked = sales_patterns.mark_first_of_customer(table, names, 3).collect()
+    assert len(marked) == len(rows)
+    for grouping_id in range(8):
+        kept = [name for place, name in enumerate(names) if not grouping_id >> (2 - place) & 1]
+        customers, firsts = defaultdict(set), Counter()
+        for row in marked:
+            group = tuple(row[name] for name in kept)
+            customers[group] |= {row["customer_id"]} - {None}
+            firsts[group] += row[f"first_{grouping_id}"]
+        assert firsts == {group: len(ids) for group, ids in customers.items()}
+
+
 # ------------------------------------------------------------------ loads
 
 
