@@ -158,7 +158,7 @@ def group_matches(group: list[tuple], least_words: int, whole: bool) -> Iterator
     """``key, start, stop, other, window`` of what sorted suffixes with one run have in common.
 
     Unless the group is ``whole``, others with the run lie elsewhere. Windows that those may
-    share come with their digest and without ``other``.
+    share come with their digest and without ``other``, each window once for the group.
     """
     after, before, keys, places = zip(*group)
     right = [0, *map(shared_words, after, after[1:]), 0]
@@ -186,8 +186,9 @@ def group_matches(group: list[tuple], least_words: int, whole: bool) -> Iterator
             window = b" ".join(words[start + most : start + most + least_words])
             span = places[n] + start, places[n] + start + least_words
             if not whole:
-                yield keys[n], *span, None, blake2b(window, digest_size=16).digest()
-                continue
+                window = blake2b(window, digest_size=16).digest()
+                if window not in met:
+                    yield keys[n], *span, None, window
             key, *earlier = met.setdefault(window, (keys[n], *span))
             if (key, *earlier) != (keys[n], *span):  # a window may hold its run twice
                 yield keys[n], *span, key, None

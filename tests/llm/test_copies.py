@@ -224,6 +224,15 @@ def test_passages_with_a_common_part(spark):
     assert found_words(pairs) == {n: set(range(20, 80)) for n in range(200)}
 
 
+def test_windows_of_a_piece_travel_once():
+    """Two of three suffixes share a window that the one between them does not have."""
+    run = b"".join(b"r%d " % n for n in range(8))
+    group = [(run + after, before, key, 2) for key, (after, before) in enumerate([(b"a ", b"l k "), (b"b ", b"n m "), (b"c ", b"l k ")])]
+    found = list(suffixes.group_matches(group, 10, whole=False))
+    assert sorted(row[:4] for row in found if row[4] is None) == [(0, 0, 10, 2), (2, 0, 10, 0)]
+    assert [row[:3] for row in found if row[4] is not None] == [(0, 0, 10), (0, 1, 11), (1, 0, 10), (2, 1, 11)]
+
+
 def test_shared_passages_on_tables(spark):
     """Every repeated word of the test tables, by brute force."""
     documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text")
