@@ -4,14 +4,15 @@ Dimensions are numbered with gap-free surrogate keys in a global order
 (``number_rows``: range partitioning plus per-partition offsets, never a
 single-task window).  Numbering checkpoints each dimension, so the fact joins a
 fixed, already-counted table: the dimension side is broadcast when its exact
-row count is small; otherwise the join shuffles with hot keys (the house
-account, best-selling products) salted across tasks.
+row count is small. Otherwise best-selling products are still broadcast, and the
+join shuffles the other lines, with hot keys (the house account) salted across tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,10 @@ from pyspark.sql import functions as F
 from strata.functions.cleanse import prefer_source
 from strata.operators.history import current_rows
 from strata.operators.joins import (
+    KEY_ROW_BYTES,
     LOOKUP_ROW_BYTES,
-    default_hot_share,
+    common_keys_join,
     enrich,
-    fits_broadcast,
-    hot_keys_of_columns,
     left_lookup,
     lookup_join,
 )
@@ -100,12 +100,20 @@ def product_dimension(silver: dict[str, DataFrame]) -> Numbered:
     return Numbered(numbered.df.select(*DIM_PRODUCT_COLUMNS), numbered.count)
 
 
+def repeated_keys(dim: Numbered, key: str) -> tuple[DataFrame, int]:
+    """``_business_key``, once for each dimension row of a key with several, and how many that are."""
+    several = dim.df.groupBy(F.col(key).alias("_business_key")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    several = several.where(F.col("_business_key").isNotNull())
+    count = several.agg(F.sum("_rows")).first()[0] or 0
+    return several.select("_business_key", F.explode(F.sequence(F.lit(1), F.col("_rows"))).alias("_row")).drop("_row"), count
+
+
 def sales_lines(
     silver_sales: DataFrame,
     dim_products: Numbered,
     dim_customers: Numbered,
-    product: Sequence[str] = (),
-    customer: Sequence[str] = (),
+    product: Sequence[str] | None = (),
+    customer: Sequence[str] | None = (),
 ) -> DataFrame:
     """The fact's columns, and attributes of the product and customer if asked for.
 
@@ -113,34 +121,34 @@ def sales_lines(
     the line; a NULL or unknown key gives a NULL surrogate key. The current
     product version is used whatever the order date. Attributes come with the
     lookup that finds the surrogate key, so a line is joined to a dimension once.
-    Columns that are no longer needed are dropped before each join, which shuffles the rest.
+    With ``None`` for attributes, that surrogate key is left out too: then lines only need
+    to meet the keys that multiply them. Columns that are no longer needed are dropped
+    before each join, which shuffles the rest.
     """
-    lookups = [
-        (dim_customers, "sls_cust_id", "customer_id", ["customer_key", *customer]),
-        (dim_products, "sls_prd_key", "product_number", ["product_key", *product]),
-    ]
-    row_bytes = {key: LOOKUP_ROW_BYTES + 48 * (len(wanted) - 1) for _, key, _, wanted in lookups}
-    salted = [key for dim, key, _, _ in lookups if not fits_broadcast(silver_sales, dim.count, row_bytes[key])]
-    hot = hot_keys_of_columns(silver_sales, salted, default_hot_share(silver_sales)) if salted else {}
     lines = silver_sales.drop("dwh_created_at")
-    for dim, key, dim_key, wanted in lookups:
-        lookup = dim.df.select(F.col(dim_key).alias("_business_key"), *wanted)
-        found = lookup_join(
-            lines, lookup, key, "_business_key", dim.count, row_bytes=row_bytes[key], hot=hot.get(key), few_per_key=True
-        )
-        lines = found.drop(key)
+    for dim, key, dim_key, surrogate, wanted, join in (
+        (dim_products, "sls_prd_key", "product_number", "product_key", product, common_keys_join),
+        (dim_customers, "sls_cust_id", "customer_id", "customer_key", customer, partial(lookup_join, few_per_key=True)),
+    ):
+        if wanted is None:
+            repeated, count = repeated_keys(dim, dim_key)
+            lines = lookup_join(lines, repeated, key, "_business_key", count, row_bytes=KEY_ROW_BYTES, few_per_key=True).drop(key)
+            continue
+        lookup = dim.df.select(F.col(dim_key).alias("_business_key"), surrogate, *wanted)
+        row_bytes = LOOKUP_ROW_BYTES + 48 * len(wanted)
+        lines = join(lines, lookup, key, "_business_key", dim.count, row_bytes=row_bytes).drop(key)
     return lines.select(
         F.col("sls_ord_num").alias("order_number"),
-        "product_key",
-        "customer_key",
+        *(["product_key"] if product is not None else []),
+        *(["customer_key"] if customer is not None else []),
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("ship_date"),
         F.col("sls_due_dt").alias("due_date"),
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
-        *product,
-        *customer,
+        *(product or ()),
+        *(customer or ()),
     )
 
 
@@ -156,8 +164,8 @@ class Star:
     def fact_sales(self) -> DataFrame:
         return self.lines()
 
-    def lines(self, product: Sequence[str] = (), customer: Sequence[str] = ()) -> DataFrame:
-        """Fact rows with attributes of their product and customer."""
+    def lines(self, product: Sequence[str] | None = (), customer: Sequence[str] | None = ()) -> DataFrame:
+        """Fact rows with attributes of their product and customer; see ``sales_lines``."""
         return sales_lines(self.silver_sales, self.dim_products, self.dim_customers, product, customer)
 
     def tables(self) -> dict[str, DataFrame]:

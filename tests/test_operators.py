@@ -228,3 +228,38 @@ def test_large_tables_are_not_sorted_for_a_lookup(spark, how):
     plain = facts.join(lookup, facts["k"] == lookup["dk"], how).drop("dk")
     assert found == sorted(map(tuple, plain.collect()), key=repr)
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_common_keys_are_looked_up_apart(spark):
+    """Keys 0 and 1 hold most rows, key 1 has no match, key 2 has two; only the rarer ones fit no broadcast."""
+    from strata.operators.joins import common_keys_join
+
+    keys = [0] * 60 + [1] * 50 + list(range(2, 60)) + [None] * 3
+    df = spark.createDataFrame(list(enumerate(keys)), "line long, k long")
+    pairs = [(key, f"v{key}") for key in range(80) if key != 1] + [(0, "again"), (2, "again"), (None, "none")]
+    lookup = spark.createDataFrame(pairs, "id long, v string")
+    expected = [(line, key, v) for line, key in enumerate(keys) for v in [v for other, v in pairs if key is not None and other == key] or [None]]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for room in (4, 20, 1000, 0):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(room * 96))
+            joined = common_keys_join(df, lookup, "k", "id", len(pairs))
+            assert sorted(map(tuple, joined.collect()), key=str) == sorted(expected, key=str)
+            assert ("Union" in joined._jdf.queryExecution().toString()) == (room in (4, 20))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_unknown_keys_are_found_before_their_rows(spark):
+    from strata.operators.joins import distinct_keys, without_keys
+
+    df = spark.createDataFrame([(n, n % 50 if n % 7 else None) for n in range(200)], "line long, k long")
+    known, count = distinct_keys(spark.range(3, 400), "id")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for room in (0, 10, 1000):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(room * 64))
+            found = {row.line for row in without_keys(df, "k", known, count).collect()}
+            assert found == {n for n in range(200) if n % 7 == 0 or n % 50 < 3}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
