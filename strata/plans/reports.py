@@ -24,7 +24,7 @@ def _total(column: str) -> Column:
 
 def sales_by_category_month(star: Star) -> DataFrame:
     """Sales, quantity and line count per product category and order month."""
-    lines = star.lines(product=["category"])
+    lines = star.lines(product=["category"], customer=None)
     return lines.groupBy("category", F.trunc("order_date", "month").alias("order_month")).agg(
         F.sum("sales_amount").cast("bigint").alias("total_sales"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
@@ -34,7 +34,7 @@ def sales_by_category_month(star: Star) -> DataFrame:
 
 def sales_by_country_year(star: Star) -> DataFrame:
     """Sales, line count and distinct orders per customer country and order year."""
-    lines = star.lines(customer=["country"])
+    lines = star.lines(product=None, customer=["country"])
     return lines.groupBy("country", F.year("order_date").alias("order_year")).agg(
         F.sum("sales_amount").cast("bigint").alias("total_sales"),
         F.count(F.lit(1)).alias("n_lines"),
@@ -90,7 +90,7 @@ def product_year_performance(star: Star) -> DataFrame:
     The totals have one row per product and year, so a product's few years meet in
     the windows, never its sales lines.
     """
-    dated = star.fact_sales.where(F.col("product_key").isNotNull() & F.col("order_date").isNotNull())
+    dated = star.lines(customer=None).where(F.col("product_key").isNotNull() & F.col("order_date").isNotNull())
     yearly = dated.groupBy("product_key", F.year("order_date").alias("order_year")).agg(
         _total("sales_amount").alias("total_sales")
     )
@@ -137,7 +137,7 @@ def sales_reconciliation(silver_sales: DataFrame, raw_amount: str, star: Star) -
         _total(raw_amount).alias("bronze_amount"),
         _total("sls_sales").alias("silver_amount"),
     )
-    fact = star.fact_sales.groupBy(F.year("order_date").alias("fact_year")).agg(
+    fact = star.lines(product=None, customer=None).groupBy(F.year("order_date").alias("fact_year")).agg(
         F.count("*").alias("fact_lines"), _total("sales_amount").alias("fact_amount")
     )
     joined = lines.join(fact, F.col("order_year").eqNullSafe(F.col("fact_year")))

@@ -175,6 +175,15 @@ def test_product_years(star):
     ]
 
 
+def test_lines_without_surrogate_keys(star):
+    """A customer with two rows still doubles their lines."""
+    expected = rows(star.lines(), "order_number", "sales_amount")
+    for left_out in ({"customer": None}, {"product": None}, {"product": None, "customer": None}):
+        lines = star.lines(**left_out)
+        assert not {f"{name}_key" for name in left_out} & set(lines.columns)
+        assert rows(lines, "order_number", "sales_amount") == expected
+
+
 def test_retention(spark):
     """Customer 5 has two keys and counts once; months without an order have no row."""
     lines = [(1, 7, D(2020, 1, 31)), (2, 5, D(2020, 1, 1)), (3, 5, D(2020, 3, 2)), (3, 5, D(2020, 3, 9)), (4, 6, D(2020, 3, 1)), (1, 7, None)]
