@@ -2,8 +2,8 @@
 
 Every check returns its offending rows or values.  ``silver_check_summary``
 counts all 34 without scanning a table once per check: the row rules of a
-table are counted together in one ``count_if`` pass, both sales orphan counts
-come from one pass over sales, and checks that return the same rows
+table are counted together in one ``count_if`` pass, the latest row of each
+customer is found once for all checks, and checks that return the same rows
 (Q22/Q31, Q26/Q32) are counted once.  A
 failing check never stops the run; zero means clean, and Q9, Q21 and Q25 are
 warnings by design (see their functions).
@@ -18,17 +18,9 @@ from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
 from strata.operators import quality as Q
-from strata.operators.joins import (
-    default_hot_share,
-    distinct_keys,
-    fits_broadcast,
-    hot_keys_of_columns,
-    lookup_join,
-    not_in,
-    orphans,
-)
+from strata.operators.joins import not_in, orphans
 from strata.operators.ordering import keys
-from strata.session import AsOf, as_of_value
+from strata.session import AsOf, as_of_value, ensure_checkpoint_dir
 from strata.sources.schemas import SILVER_DDL, column_names, without_stamp
 
 FLOOR_DATE = dt.date(1900, 1, 1)
@@ -247,26 +239,18 @@ def category_blank_check(silver: dict[str, DataFrame]) -> DataFrame:
 def orphan_counts(silver: dict[str, DataFrame]) -> DataFrame:
     """Q33 and Q34 in one row: sales lines missing a product, missing a customer.
 
-    One scan of sales: left joins to the distinct product numbers and customer
-    ids (distinct keys cannot multiply lines; broadcast when few, hot keys
-    salted otherwise), then two conditional counts.
+    Lines are counted per key before the keys are compared, so lines are not shuffled.
+    (An anti join would be moved below the count.)
     """
-    sales = silver["crm_sales_details"].select("sls_prd_key", "sls_cust_id")
-    products, n_products = distinct_keys(silver["crm_prd_info"], "prd_key", "_pk")
-    customers, n_customers = distinct_keys(silver["crm_cust_info"], "cst_id", "_ck")
-    lookups = [
-        ("sls_prd_key", products.withColumn("_has_product", F.lit(True)), "_pk", n_products),
-        ("sls_cust_id", customers.withColumn("_has_customer", F.lit(True)), "_ck", n_customers),
-    ]
-    salted = [key for key, _, _, count in lookups if not fits_broadcast(sales, count)]
-    hot = hot_keys_of_columns(sales, salted, default_hot_share(sales)) if salted else {}
-    flagged = sales
-    for key, lookup, lookup_key, count in lookups:
-        flagged = lookup_join(flagged, lookup, key, lookup_key, count, hot=hot.get(key), few_per_key=True).drop(key)
-    return flagged.agg(
-        F.count_if(F.col("_has_product").isNull()).cast("bigint").alias("sales_missing_products"),
-        F.count_if(F.col("_has_customer").isNull()).cast("bigint").alias("sales_missing_customers"),
-    )
+    missing = []
+    names = ["sales_missing_products", "sales_missing_customers"]
+    parents = [("sls_prd_key", "crm_prd_info", "prd_key"), ("sls_cust_id", "crm_cust_info", "cst_id")]
+    for name, (key, parent, parent_key) in zip(names, parents):
+        lines = silver["crm_sales_details"].groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        known = silver[parent].select(F.col(parent_key).alias("_known")).distinct()
+        unknown = lines.join(known, F.col(key) == F.col("_known"), "left").where(F.col("_known").isNull())
+        missing.append(unknown.select(*[(F.col("n") if name == other else F.lit(0).cast("bigint")).alias(other) for other in names]))
+    return _union(missing).agg(*[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in names])
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -309,6 +293,8 @@ def _distinct_outside(col: str, allowed) -> Column:
 
 def silver_check_summary(silver: dict[str, DataFrame], as_of: AsOf = None) -> DataFrame:
     """(check_id, table_name, n_rows) for Q1..Q34."""
+    ensure_checkpoint_dir(silver["crm_cust_info"].sparkSession)
+    silver = {**silver, "crm_cust_info": silver["crm_cust_info"].checkpoint()}
     padding = {check_id: (table, cols) for check_id, table, cols in PADDING_CHECKS}
     row_rules = {
         "crm_cust_info": [("Q2", Q.whitespace_rule(padding["Q2"][1])), ("Q5", customer_date_rule(as_of))],
@@ -332,7 +318,7 @@ def silver_check_summary(silver: dict[str, DataFrame], as_of: AsOf = None) -> Da
     cat_orphans = product_category_orphans(silver)
     for check_id in ("Q11", "Q30"):
         parts.append(_count(cat_orphans.where(F.col("check_id") == check_id), check_id, "crm_prd_info"))
-    # One pass over sales counts both kinds of orphans; Q33 and Q34 report them as one row each.
+    # Q33 and Q34 report both numbers of orphans as one row each.
     counts = "'Q16', sales_missing_products, 'Q17', sales_missing_customers, 'Q33', 1L, 'Q34', 1L"
     parts.append(
         orphan_counts(silver)
